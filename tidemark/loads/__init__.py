@@ -1,0 +1,189 @@
+"""Incremental loads: files by modification time, rows by increasing id, latest versions.
+
+Each loader performs one run against a catalog table and keeps no state of
+its own beyond the target: the mark is recomputed from the target every run
+(except :func:`load_latest_by_arrival`, which stores its arrival mark with the
+table). Every run is one write job, so a failed run leaves target and mark
+unchanged, and repeating a run adds nothing.
+
+The ``backfill_*`` functions answer "what would the target hold after daily
+runs over this history?" in one set-based Spark job. A mark only grows, so
+the mark in force on day D is the largest cursor among rows visible before D;
+a row is loaded on its first visible day exactly when it passes that day's
+mark. This lets a new table be initialised from years of history without
+replaying each day, and lets an audit list what cursor loading missed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.functions.ordering import CHANGE_ORDER, Order
+from tidemark.operators.marks import after, read_mark, since, with_extract_date
+from tidemark.operators.versions import latest_per_key, merge, merge_newest, upsert_by_join
+from tidemark.sinks.tables import (
+    STAGING_SUFFIX, append_table, replace_table, restore_backup, save_table, stage,
+    table_exists, table_property,
+)
+from tidemark.sources.files import read_landing_zone
+
+DAY_MS = 86_400_000
+ARRIVAL_MARK = "tidemark.arrival_mark"
+
+
+# ---------------------------------------------------------------- one run each
+
+def load_new_files(spark: SparkSession, root: str, table: str, schema: StructType,
+                   stamp: str = "creation_time") -> int | None:
+    """Append landing-zone files newer than the target's largest ``stamp``; return the old mark.
+
+    No target (or an empty one) means no mark, so everything loads. Files at
+    or below the mark are skipped for good, even when they arrive later; use
+    :func:`tidemark.streaming.stream_new_files` where late files must load.
+    """
+    mark = read_mark(spark.table(table), stamp) if table_exists(spark, table) else None
+    new = read_landing_zone(spark, root, schema, after_ms=mark, file_time=stamp)
+    append_table(new, table)
+    return mark
+
+
+def load_append_only(source: DataFrame, table: str, run_date, cursor: str = "id",
+                     stamp: str = "extract_date"):
+    """Append source rows whose ``cursor`` exceeds the target's largest; stamp the run date.
+
+    The first run (no target, or an empty one) copies everything. The mark is
+    applied as a literal, so it reaches the source as a pushed-down filter.
+    Returns the mark used.
+    """
+    spark = source.sparkSession
+    mark = read_mark(spark.table(table), cursor) if table_exists(spark, table) else None
+    append_table(with_extract_date(after(source, cursor, mark), run_date, stamp), table)
+    return mark
+
+
+def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
+                cursor: str = "updated_at", order: Order = CHANGE_ORDER,
+                strategy: str = "merge"):
+    """Load the newest version per key into a current-state table; return the mark used.
+
+    Selects source rows with ``cursor >= mark`` (inclusive, to catch new rows
+    sharing the last change time), keeps the newest per key, stages them once,
+    and applies them by ``merge`` (anti join + union) or ``join`` (full outer
+    join). Each kept row replaces the target row of its key in all columns.
+    The target is replaced by a staged swap; a backup left by an interrupted
+    run is restored first.
+    """
+    spark = source.sparkSession
+    restore_backup(spark, table)
+    exists = table_exists(spark, table)
+    mark = read_mark(spark.table(table), cursor) if exists else None
+    changes = stage(latest_per_key(since(source, cursor, mark), keys, order),
+                    f"{table}{STAGING_SUFFIX}_changes")
+    if not exists:
+        save_table(changes, table)
+    else:
+        target = spark.table(table)
+        combine = merge if strategy == "merge" else upsert_by_join
+        replace_table(combine(target, changes, keys), table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}{STAGING_SUFFIX}_changes")
+    return mark
+
+
+def load_latest_by_arrival(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
+                           arrival: str = "inserted_at", order: Order = CHANGE_ORDER):
+    """Current-state load whose cursor is arrival time and whose merge compares versions per key.
+
+    The arrival mark (largest arrival among rows already applied) is stored as
+    a table property and swapped in together with the rows. Late versions are
+    never lost: a change older than the held row is ignored, a newer one wins.
+    """
+    spark = source.sparkSession
+    restore_backup(spark, table)
+    exists = table_exists(spark, table)
+    text = table_property(spark, table, ARRIVAL_MARK) if exists else None
+    adtype = source.schema[arrival].dataType
+    selected = source if text is None else source.where(
+        F.col(arrival) > F.lit(text).cast(adtype))
+    changes = stage(latest_per_key(selected, keys, order), f"{table}{STAGING_SUFFIX}_changes")
+    new_mark = changes.agg(F.max(arrival)).first()[0]
+    mark_text = text if new_mark is None else new_mark.isoformat(sep=" ")
+    props = {ARRIVAL_MARK: mark_text} if mark_text is not None else None
+    if not exists:
+        save_table(changes, table, props)
+    else:
+        replace_table(merge_newest(spark.table(table), changes, keys, order), table, props)
+    spark.sql(f"DROP TABLE IF EXISTS {table}{STAGING_SUFFIX}_changes")
+    return text
+
+
+# ------------------------------------------------------------ set-based history
+
+def _marks_by_day(days: DataFrame, cursor: str) -> DataFrame:
+    """(day, mark): the largest cursor among rows of strictly earlier days.
+
+    ``days`` has one row per day with its largest cursor; its size is the
+    number of calendar days in the history, independent of the row count.
+    """
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select("day", F.max("_day_max").over(earlier).alias("_mark"))
+
+
+def _with_day_marks(rows: DataFrame, day: Column, cursor: str) -> DataFrame:
+    dated = rows.withColumn("_day", day)
+    days = dated.groupBy(F.col("_day").alias("day")).agg(F.max(cursor).alias("_day_max"))
+    marks = _marks_by_day(days, cursor)
+    return dated.join(marks, dated["_day"] == marks["day"], "left").drop("day")
+
+
+def backfill_latest(changes: DataFrame, keys: Sequence[str] = ("id",),
+                    cursor: str = "updated_at", arrival: str = "inserted_at",
+                    order: Order = CHANGE_ORDER, before=None) -> DataFrame:
+    """The current-state table that daily :func:`load_latest` runs would hold.
+
+    One run per calendar day of ``arrival``; optional ``before`` (a date) keeps
+    only runs of earlier days. A row is applied iff on its arrival day there
+    was no mark yet or ``cursor >= mark``; the target holds the newest applied
+    row per key.
+    """
+    rows = changes if before is None else changes.where(F.to_date(arrival) < F.lit(before).cast("date"))
+    marked = _with_day_marks(rows, F.to_date(arrival), cursor)
+    applied = marked.where(F.col("_mark").isNull() | (F.col(cursor) >= F.col("_mark")))
+    return latest_per_key(applied.select(*changes.columns), keys, order)
+
+
+def append_history(source: DataFrame, cursor: str = "id", arrival: str = "inserted_at",
+                   stamp: str = "extract_date") -> DataFrame:
+    """Every source row with the run date that would append it, or NULL if never.
+
+    Daily :func:`load_append_only` runs over ``arrival``: a row is appended on
+    its first visible day iff its ``cursor`` exceeds the largest cursor of all
+    earlier days (or it is the first day). ``_mark`` holds the mark that applied.
+    """
+    marked = _with_day_marks(source, F.to_date(arrival), cursor)
+    loaded = F.col("_mark").isNull() | (F.col(cursor) > F.col("_mark"))
+    return marked.withColumn(stamp, F.when(loaded, F.col("_day"))).drop("_day")
+
+
+def file_load_history(landing: DataFrame, file_time: str = "file_time_ms",
+                      arrival: str = "arrival_ms") -> DataFrame:
+    """Every landing row with the UTC day whose file load would append it, or NULL if never.
+
+    Daily :func:`load_new_files` runs over the UTC day of ``arrival``: a file
+    loads on its arrival day iff its time is strictly above the largest file
+    time of all earlier days' arrivals (or on the first day).
+    """
+    day = F.date_from_unix_date(F.floor(F.col(arrival) / DAY_MS).cast("int"))
+    marked = _with_day_marks(landing, day, file_time)
+    loaded = F.col("_mark").isNull() | (F.col(file_time) > F.col("_mark"))
+    return marked.withColumn("_loaded_on", F.when(loaded, F.col("_day"))).drop("_day")
+
+
+def run_days(df: DataFrame, arrival: Column) -> list[dt.date]:
+    """The first and last run day of a history (two dates reach the driver)."""
+    row = df.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
+    return [row["lo"], row["hi"]]
