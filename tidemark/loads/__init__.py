@@ -27,7 +27,7 @@ from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.operators.marks import after, read_mark, since, with_extract_date
 from tidemark.operators.versions import latest_per_key, merge, merge_newest, upsert_by_join
 from tidemark.sinks.tables import (
-    STAGING_SUFFIX, append_table, replace_table, restore_backup, save_table, stage,
+    STAGING_SUFFIX, append_table, overwrite_rows, replace_table, restore_backup, save_table, stage,
     table_exists, table_property,
 )
 from tidemark.sources.files import read_landing_zone
@@ -121,6 +121,16 @@ def load_latest_by_arrival(source: DataFrame, table: str, keys: Sequence[str] =
     return text
 
 
+def reload_current_state(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
+                         order: Order = CHANGE_ORDER) -> None:
+    """Replace every row of an existing current-state table with the newest version per key.
+
+    The table keeps its name, column order and types; columns are matched by
+    name. The source must not be the table itself.
+    """
+    overwrite_rows(latest_per_key(source, keys, order), table)
+
+
 # ------------------------------------------------------------ set-based history
 
 def _marks_by_day(days: DataFrame, cursor: str) -> DataFrame:

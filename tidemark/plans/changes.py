@@ -144,3 +144,74 @@ def approx_top_changed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     cl = table(spark, base_dir, "change_log").where(F.col("id").isNotNull())
     return heavy_hitters(cl, "id", support=0.0075, epsilon=0.001, name="est")
 
+
+
+# Reference SQL (DuckDB dialect, source tables as views of the same names) that
+# states what each job returns; the tests compare the jobs with it.
+_ORDER_SQL = "updated_at DESC NULLS LAST, inserted_at DESC, value DESC NULLS LAST"
+
+LOAD_MARKS_SQL = """
+    SELECT (SELECT max(updated_at) FROM change_log) AS max_updated_at,
+           (SELECT max(inserted_at) FROM change_log) AS max_inserted_at,
+           (SELECT max(id) FROM append_source) AS max_append_id,
+           (SELECT max(file_time_ms) FROM landing_rows) AS max_file_time_ms"""
+
+CURRENT_STATE_SNAPSHOT_SQL = f"""
+    SELECT id, value, updated_at, inserted_at FROM change_log
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_ORDER_SQL}) = 1"""
+
+RANK_VERSIONS_SQL = f"""
+    SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY {_ORDER_SQL}) AS INT) AS version_rank
+    FROM change_log"""
+
+POINT_IN_TIME_STATE_SQL = f"""
+    SELECT * FROM change_log WHERE inserted_at < TIMESTAMP '2024-01-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_ORDER_SQL}) = 1"""
+
+VERSION_VALIDITY_INTERVALS_SQL = """
+    SELECT id, value, inserted_at, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+           lead(updated_at) OVER w IS NULL AS is_current
+    FROM (SELECT DISTINCT * FROM change_log WHERE id IS NOT NULL AND updated_at IS NOT NULL)
+    WINDOW w AS (PARTITION BY id ORDER BY updated_at, inserted_at, value NULLS FIRST)"""
+
+MERGE_SELECTED_COLUMNS_SQL = f"""
+    WITH t AS (SELECT id, value, updated_at FROM change_log
+               WHERE inserted_at < TIMESTAMP '2024-01-01 00:00:00'
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_ORDER_SQL}) = 1),
+    c AS (SELECT id, value, updated_at, true AS hit FROM change_log
+          WHERE inserted_at >= TIMESTAMP '2024-01-01 00:00:00'
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_ORDER_SQL}) = 1)
+    SELECT t.id, CASE WHEN c.hit THEN c.value ELSE t.value END AS value, t.updated_at
+    FROM t LEFT JOIN c ON t.id IS NOT DISTINCT FROM c.id
+    UNION ALL
+    SELECT id, value, updated_at FROM c
+    WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.id IS NOT DISTINCT FROM c.id)"""
+
+LATE_ARRIVAL_DAILY_SQL = """
+    SELECT CAST(inserted_at AS DATE) AS "day", count(*) AS "rows",
+           count(*) FILTER (WHERE inserted_at > updated_at + INTERVAL 1 HOUR) AS late_rows,
+           max(date_diff('second', updated_at, inserted_at)) AS max_lag_seconds
+    FROM change_log GROUP BY 1"""
+
+QUARANTINE_INVALID_CHANGES_SQL = """
+    SELECT *, CASE WHEN id IS NULL THEN 'null_id' ELSE 'null_updated_at' END AS reason
+    FROM change_log WHERE id IS NULL OR updated_at IS NULL"""
+
+EXACT_DUPLICATE_VERSIONS_SQL = """
+    SELECT id, value, updated_at, inserted_at, count(*) AS copies FROM change_log
+    GROUP BY ALL HAVING count(*) >= 2"""
+
+KEY_VERSION_STATS_SQL = """
+    SELECT id, count(*) AS versions, count(DISTINCT value) AS distinct_values,
+           min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at
+    FROM change_log GROUP BY id"""
+
+TOP_CHANGED_IDS_SQL = """
+    SELECT id, versions, CAST(rk AS INT) AS "rank" FROM (
+      SELECT id, count(*) AS versions, rank() OVER (ORDER BY count(*) DESC) AS rk
+      FROM change_log WHERE id IS NOT NULL GROUP BY id)
+    WHERE rk <= 20"""
+
+CHANGE_ACTIVITY_DAILY_SQL = """
+    SELECT CAST(updated_at AS DATE) AS "day", count(*) AS changes, count(DISTINCT id) AS ids
+    FROM change_log WHERE updated_at IS NOT NULL GROUP BY 1"""

@@ -1,0 +1,205 @@
+"""Structured Streaming jobs: file-stream loads, stream upserts, windowed counts, sessions.
+
+Every job takes a streaming DataFrame or a landing root, a target, and a
+checkpoint folder, and runs with ``trigger(availableNow=True)``: it processes
+everything available, commits, and stops. Run it on a schedule or switch the
+trigger to ``processingTime`` for a continuous job; restarts resume from the
+checkpoint. Sinks are exactly-once: table sinks through Spark's commit log,
+``foreachBatch`` sinks by writing each micro-batch idempotently (a retried
+batch overwrites its own output or re-applies an idempotent merge).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.functions.ordering import CHANGE_ORDER, Order
+from tidemark.functions.time import instant_to_ntz, ntz_to_instant
+from tidemark.operators.versions import latest_per_key, merge_newest
+from tidemark.sinks.tables import replace_table, restore_backup, save_table, table_exists
+
+# The file source forgets files older than this relative to the newest file it
+# has seen. Late batches can carry file times weeks older than their
+# neighbours, so the window is wide; its cost is the size of the seen-files log.
+MAX_FILE_AGE = "3650d"
+
+
+def _run(writer, checkpoint: str):
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return query
+
+
+def read_file_stream(spark: SparkSession, root: str, schema: StructType,
+                     file_time: str | None = "creation_time", batch: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing zone as a stream of files, each file read once, tracked by path.
+
+    ``file_time`` stamps each row with its file's modification time (epoch ms);
+    ``batch`` names a column holding the batch (child of the root) of the file.
+    """
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", MAX_FILE_AGE))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.parquet(root)
+    extra = []
+    if file_time:
+        extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))
+    if batch:
+        from tidemark.sources.files import qualified
+        prefix = qualified(spark, root) + "/"
+        rel = F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})")
+        extra.append(F.substring_index(rel, "/", 1).alias(batch))
+    return df.select(*schema.names, *extra)
+
+
+def read_feed(spark: SparkSession, folder: str, schema: StructType,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files (in any sub-folders) as a stream, each file read once."""
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", MAX_FILE_AGE))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Append a stream to a catalog table, exactly once across restarts; wait until done."""
+    q = _run(stream.writeStream.outputMode("append"), checkpoint).toTable(table)
+    q.awaitTermination()
+
+
+def stream_new_files(spark: SparkSession, root: str, table: str, schema: StructType,
+                     checkpoint: str, stamp: str = "creation_time") -> None:
+    """Load every landing-zone file exactly once, whatever its modification time.
+
+    Files are tracked by path in the checkpoint, so a late file with an old or
+    equal time still loads and a restart never loads a file twice. The target
+    must not be shared with :func:`tidemark.loads.load_new_files`, because a
+    streaming sink keeps its own log of committed files.
+    """
+    stream_to_table(read_file_stream(spark, root, schema, file_time=stamp), table, checkpoint)
+
+
+def _micro_batch_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Overwriting this micro-batch's own folder makes a retried batch idempotent.
+        batch.write.mode("overwrite").parquet(f"{path}/micro_batch={batch_id}")
+    return write
+
+
+def read_micro_batch_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows written by :func:`_micro_batch_writer`, without the micro-batch column."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def stream_validate(stream: DataFrame, clean_path: str, quarantine_path: str,
+                    checkpoint: str, is_valid) -> None:
+    """Route each record to a clean or a quarantine folder, each micro-batch exactly once."""
+    write_clean = _micro_batch_writer(clean_path)
+    write_bad = _micro_batch_writer(quarantine_path)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        ok = F.coalesce(is_valid, F.lit(False))
+        write_clean(batch.where(ok), batch_id)
+        write_bad(batch.where(~ok), batch_id)
+
+    q = _run(stream.writeStream.foreachBatch(route), checkpoint).start()
+    q.awaitTermination()
+
+
+def stream_upsert_latest(stream: DataFrame, table: str, checkpoint: str,
+                         keys: Sequence[str] = ("id",), order: Order = CHANGE_ORDER) -> None:
+    """Keep a current-state table up to date from a change stream, by per-key version order.
+
+    Each micro-batch is reduced to its newest row per key and merged with the
+    target so the newer version wins; an older late version never replaces a
+    newer one. The merge is idempotent, so a retried micro-batch is harmless.
+    """
+    spark = stream.sparkSession
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        restore_backup(spark, table)
+        changes = latest_per_key(batch, keys, order)
+        if not table_exists(spark, table):
+            save_table(changes, table)
+        else:
+            replace_table(merge_newest(spark.table(table), changes, keys, order), table)
+
+    q = _run(stream.writeStream.foreachBatch(upsert), checkpoint).start()
+    q.awaitTermination()
+
+
+def hourly_counts(stream: DataFrame, time_col: str, lateness: str = "1 day",
+                  size: str = "1 hour") -> DataFrame:
+    """Rows per clock window of ``time_col``; a window is emitted once ``lateness`` has passed.
+
+    ``time_col`` is a wall-clock (``TIMESTAMP_NTZ``) column; windows are
+    aligned to the clock, whatever the session time zone.
+    """
+    event = ntz_to_instant(F.col(time_col))
+    w = F.window(F.col("_event"), size)
+    return (stream.where(F.col(time_col).isNotNull())
+                  .withColumn("_event", event)
+                  .withWatermark("_event", lateness)
+                  .groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("changes"))
+                  .select(instant_to_ntz(F.col("w.start")).alias("window_start"),
+                          instant_to_ntz(F.col("w.end")).alias("window_end"), "changes"))
+
+
+def activity_sessions(stream: DataFrame, key: str, time_col: str, gap: str = "30 minutes",
+                      lateness: str = "1 day") -> DataFrame:
+    """Per key, sessions of changes separated by more than ``gap`` of silence.
+
+    A session is emitted once the watermark (``lateness`` behind the newest
+    change time) has passed its end. ``session_end`` is the last change plus
+    ``gap``, as Spark's session windows define it.
+    """
+    s = F.session_window(F.col("_event"), gap)
+    return (stream.where(F.col(time_col).isNotNull())
+                  .withColumn("_event", ntz_to_instant(F.col(time_col)))
+                  .withWatermark("_event", lateness)
+                  .groupBy(F.col(key), s.alias("s"))
+                  .agg(F.count(F.lit(1)).alias("changes"))
+                  .select(key, instant_to_ntz(F.col("s.start")).alias("session_start"),
+                          instant_to_ntz(F.col("s.end")).alias("session_end"), "changes"))
+
+
+def stream_batch_summaries(stream: DataFrame, path: str, checkpoint: str,
+                           keys: Sequence, measures: Sequence) -> None:
+    """Write a per-micro-batch aggregate to ``path``, each micro-batch exactly once."""
+    write = _micro_batch_writer(path)
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(*keys).agg(*measures), batch_id)
+
+    q = _run(stream.writeStream.foreachBatch(summarise), checkpoint).start()
+    q.awaitTermination()
+
+
+HOUR_MS = 3_600_000
+
+
+def stream_arrival_counts(stream: DataFrame, arrivals: DataFrame, path: str,
+                          checkpoint: str, batch: str = "batch",
+                          arrival: str = "arrival_ms") -> None:
+    """Record, per micro-batch, the rows landed per (arrival hour, batch).
+
+    ``stream`` carries each file's ``batch``; ``arrivals`` maps a batch to the
+    time it became visible (one row per batch, joined as a static side). Late
+    files count in the hour they arrived, not by their file time.
+    """
+    hour = (F.floor(F.col(arrival) / HOUR_MS) * HOUR_MS).cast("bigint").alias("hour_start")
+    stream_batch_summaries(stream.join(arrivals, batch), path, checkpoint,
+                           [hour, F.col(batch)], [F.count(F.lit(1)).alias("rows")])
+
+
+def arrival_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per arrival hour: distinct batches and rows, from :func:`stream_arrival_counts` output."""
+    parts = spark.read.parquet(path)
+    return parts.groupBy("hour_start").agg(F.count_distinct("batch").alias("batches"),
+                                           F.sum("rows").alias("rows"))
