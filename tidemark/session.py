@@ -10,7 +10,10 @@ location, which is shared storage by definition.
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -50,36 +53,72 @@ def fresh_database(spark: SparkSession, label: str) -> str:
 
 
 class HadoopFS:
-    """Thin access to the Hadoop FileSystem of a path, through the session's JVM.
-
-    Used for the few metadata operations the DataFrame API does not expose:
-    existence tests, renames and setting modification times. They run on the
-    driver and cost one file-system call each, independent of data size.
+    """Thin access to the file system of a path, for the few metadata operations
+    the DataFrame API does not expose: existence tests, listings, renames and
+    setting modification times. They run on the driver and cost one file-system
+    call each, independent of data size.
+
+    Paths on a distributed file system go through the Hadoop FileSystem of the
+    session's JVM. Paths on the local file system (a single machine, or a test)
+    use the operating system directly, which saves a JVM round trip per call.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark._jvm
-        self._jvm = jvm
-        conf = spark._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+        self._local = path.startswith("/") or path.startswith("file:")
+        if not self._local:
+            jvm = spark._jvm
+            self._jvm = jvm
+            conf = spark._jsc.hadoopConfiguration()
+            self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+
+    @staticmethod
+    def _os(path: str) -> str:
+        if path.startswith("file://"):
+            path = path[len("file://"):]
+        elif path.startswith("file:"):
+            path = path[len("file:"):]
+        return unquote(path)
 
     def _p(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
     def exists(self, path: str) -> bool:
+        if self._local:
+            return os.path.exists(self._os(path))
         return bool(self._fs.exists(self._p(path)))
 
     def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
+        if self._local:
+            os.makedirs(self._os(path), exist_ok=True)
+        else:
+            self._fs.mkdirs(self._p(path))
 
     def rename(self, src: str, dst: str) -> bool:
+        if self._local:
+            s, d = self._os(src), self._os(dst)
+            if os.path.exists(d):
+                return False
+            os.rename(s, d)
+            return True
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 
     def delete(self, path: str) -> bool:
+        if self._local:
+            p = self._os(path)
+            if os.path.isdir(p):
+                shutil.rmtree(p)
+            elif os.path.exists(p):
+                os.remove(p)
+            else:
+                return False
+            return True
         return bool(self._fs.delete(self._p(path), True))
 
     def list(self, path: str) -> list[tuple[str, bool]]:
         """(full path, is_directory) of the children of a folder."""
+        if self._local:
+            base = self._os(path).rstrip("/")
+            return [(f"{base}/{e.name}", e.is_dir()) for e in os.scandir(base)]
         out = []
         for status in self._fs.listStatus(self._p(path)):
             out.append((status.getPath().toString(), bool(status.isDirectory())))
@@ -87,15 +126,25 @@ class HadoopFS:
 
     def data_files(self, path: str) -> list[str]:
         """Every visible file under a path (recursively), skipping _ and . entries."""
+        if self._local:
+            base = self._os(path).rstrip("/")
+            found = []
+            for d, dirs, files in os.walk(base):
+                dirs[:] = [x for x in dirs if not x.startswith(("_", "."))]
+                found += [f"{d}/{f}" for f in files if not f.startswith(("_", "."))]
+            return sorted(found)
         found = []
         it = self._fs.listFiles(self._p(path), True)
         while it.hasNext():
-            st = it.next()
-            p = st.getPath()
-            if not any(part.startswith(("_", ".")) for part in
-                       p.toString()[len(path):].strip("/").split("/")):
-                found.append(p.toString())
+            p = it.next().getPath().toString()
+            rel = p[len(path.rstrip("/")):].strip("/").split("/")
+            if not any(part.startswith(("_", ".")) for part in rel):
+                found.append(p)
         return found
 
     def set_mtime(self, path: str, mtime_ms: int) -> None:
-        self._fs.setTimes(self._p(path), int(mtime_ms), -1)
+        if self._local:
+            seconds = int(mtime_ms) / 1000.0
+            os.utime(self._os(path), (seconds, seconds))
+        else:
+            self._fs.setTimes(self._p(path), int(mtime_ms), -1)
