@@ -143,7 +143,8 @@ def _marks_by_day(days: DataFrame, cursor: str) -> DataFrame:
     return days.select("day", F.max("_day_max").over(earlier).alias("_mark"))
 
 
-def _with_day_marks(rows: DataFrame, day: Column, cursor: str) -> DataFrame:
+def with_day_marks(rows: DataFrame, day: Column, cursor: str) -> DataFrame:
+    """Add ``_day`` (the run day of each row) and ``_mark`` (the mark in force that day)."""
     dated = rows.withColumn("_day", day)
     days = dated.groupBy(F.col("_day").alias("day")).agg(F.max(cursor).alias("_day_max"))
     marks = _marks_by_day(days, cursor)
@@ -161,7 +162,7 @@ def backfill_latest(changes: DataFrame, keys: Sequence[str] = ("id",),
     row per key.
     """
     rows = changes if before is None else changes.where(F.to_date(arrival) < F.lit(before).cast("date"))
-    marked = _with_day_marks(rows, F.to_date(arrival), cursor)
+    marked = with_day_marks(rows, F.to_date(arrival), cursor)
     applied = marked.where(F.col("_mark").isNull() | (F.col(cursor) >= F.col("_mark")))
     return latest_per_key(applied.select(*changes.columns), keys, order)
 
@@ -174,7 +175,7 @@ def append_history(source: DataFrame, cursor: str = "id", arrival: str = "insert
     its first visible day iff its ``cursor`` exceeds the largest cursor of all
     earlier days (or it is the first day). ``_mark`` holds the mark that applied.
     """
-    marked = _with_day_marks(source, F.to_date(arrival), cursor)
+    marked = with_day_marks(source, F.to_date(arrival), cursor)
     loaded = F.col("_mark").isNull() | (F.col(cursor) > F.col("_mark"))
     return marked.withColumn(stamp, F.when(loaded, F.col("_day"))).drop("_day")
 
@@ -188,7 +189,7 @@ def file_load_history(landing: DataFrame, file_time: str = "file_time_ms",
     time of all earlier days' arrivals (or on the first day).
     """
     day = F.date_from_unix_date(F.floor(F.col(arrival) / DAY_MS).cast("int"))
-    marked = _with_day_marks(landing, day, file_time)
+    marked = with_day_marks(landing, day, file_time)
     loaded = F.col("_mark").isNull() | (F.col(file_time) > F.col("_mark"))
     return marked.withColumn("_loaded_on", F.when(loaded, F.col("_day"))).drop("_day")
 

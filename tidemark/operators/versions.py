@@ -19,10 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import CHANGE_ORDER, Order, first_per_key, sort_columns
+from tidemark.functions.time import ntz_micros
 
-# Sentinel for the "no change time" bucket: below every real hour, so rows
-# without a change time sort as the oldest versions.
-_NO_TIME = "0001-01-01 00:00:00"
+# Sentinel for the "no change time" bucket: below every real bucket number, so
+# rows without a change time sort as the oldest versions.
+_NO_TIME = -(1 << 62)
+
+# Bucket widths in microseconds of wall-clock time.
+_BUCKET_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",),
@@ -50,10 +54,11 @@ def _split_key(df: DataFrame, key: str, time_col: str, granularity: str) -> Data
     one hash partitioning, so the big side is shuffled once.
     """
     kdt = df.schema[key].dataType
+    size = _BUCKET_MICROS[granularity]
+    bucket = F.floor(ntz_micros(F.col(time_col).cast("timestamp_ntz")) / F.lit(size))
     return (df.withColumn("_kn", F.col(key).isNull())
               .withColumn("_kv", F.coalesce(F.col(key), F.lit(0).cast(kdt)))
-              .withColumn("_b", F.coalesce(F.date_trunc(granularity, F.col(time_col)),
-                                           F.lit(_NO_TIME).cast(df.schema[time_col].dataType))))
+              .withColumn("_b", F.coalesce(bucket, F.lit(_NO_TIME))))
 
 
 def rank_versions(df: DataFrame, key: str = "id", order: Order = CHANGE_ORDER,

@@ -161,6 +161,21 @@ def missed_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("t.value").alias("true_value"), F.col("t.updated_at").alias("true_updated_at"))
 
 
+def load_mark_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival day: the mark of the daily latest-version load, rows seen, applied and missed.
+
+    A row is applied on its arrival day when there is no mark yet or its change
+    time is at or after the mark; otherwise that load never sees it.
+    """
+    cl = table(spark, base_dir, "change_log")
+    marked = L.with_day_marks(cl, F.to_date("inserted_at"), "updated_at")
+    applied = F.col("_mark").isNull() | (F.col("updated_at") >= F.col("_mark"))
+    return (marked.groupBy(F.col("_day").alias("day"))
+                  .agg(F.max("_mark").alias("mark"), F.count(F.lit(1)).alias("rows"),
+                       F.count(F.when(applied, 1)).alias("applied"),
+                       F.count(F.when(~F.coalesce(applied, F.lit(False)), 1)).alias("missed")))
+
+
 def missed_append_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source rows the daily id-cursor load never copies, with the mark that excluded them."""
     history = L.append_history(table(spark, base_dir, "append_source"))
@@ -339,6 +354,17 @@ MISSED_LATEST_VERSIONS_SQL = f"""
        OR t.value IS DISTINCT FROM l.value OR t.updated_at IS DISTINCT FROM l.updated_at
        OR t.inserted_at IS DISTINCT FROM l.inserted_at"""
 
+LOAD_MARK_HISTORY_SQL = """
+    WITH d AS (SELECT *, CAST(inserted_at AS DATE) AS day FROM change_log),
+    m AS (SELECT day, max(max(updated_at)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING
+                                                  AND 1 PRECEDING) AS mark
+          FROM d GROUP BY day)
+    SELECT day, max(mark) AS mark, count(*) AS "rows",
+           count(*) FILTER (WHERE mark IS NULL OR updated_at >= mark) AS applied,
+           count(*) FILTER (WHERE NOT (mark IS NULL OR coalesce(updated_at >= mark, false)))
+             AS missed
+    FROM d JOIN m USING (day) GROUP BY day"""
+
 PARALLEL_SOURCE_READ_SQL = "SELECT * FROM append_source"
 
 LANDING_BATCH_INVENTORY_SQL = """
