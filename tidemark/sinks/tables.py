@@ -131,3 +131,67 @@ def stage(df: DataFrame, table: str) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")
     df.write.format("parquet").saveAsTable(table)
     return spark.table(table)
+
+
+BUCKET = "_bucket"
+COMPLETE = "tidemark.complete"
+
+
+def key_bucket(keys, buckets: int):
+    """The hash bucket of a key (NULL keys hash like any value), 0..buckets-1."""
+    from pyspark.sql import functions as F
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _overwrite_buckets(spark: SparkSession, source: str, table: str) -> None:
+    cols = spark.table(table).columns
+    (spark.table(source).select(*cols).repartition(BUCKET).write
+          .option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+
+
+def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: int) -> None:
+    """Rewrite only the key buckets of ``table`` that ``changes`` touch.
+
+    ``table`` is partitioned by ``_bucket`` (a hash of the keys). The changes
+    are cached for the call (an executor loss recomputes them from their
+    source); the touched buckets of the target (found by partition pruning) are combined with them by ``combine(current, staged)`` into a
+    second staging table, which then replaces exactly those partitions by a
+    dynamic partition overwrite. Untouched buckets are never read or written,
+    so the cost of a small batch does not grow with the table. The driver
+    sees only the list of touched bucket numbers (at most ``buckets``).
+
+    The merged staging table is marked complete before any partition of the
+    target is replaced and dropped only afterwards, so a run interrupted while
+    replacing partitions is finished by the next call (a redo), and a run
+    interrupted earlier leaves the target untouched.
+    """
+    spark = changes.sparkSession
+    db, name = _split(table)
+    merged_name = f"{db}.{name}{STAGING_SUFFIX}_merged"
+    if table_exists(spark, merged_name):
+        if table_property(spark, merged_name, COMPLETE) == "true":
+            _overwrite_buckets(spark, merged_name, table)
+        spark.sql(f"DROP TABLE {merged_name}")
+    staged = changes.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
+    try:
+        _merge_buckets(spark, staged, table, merged_name, combine, keys, buckets)
+    finally:
+        staged.unpersist()
+
+
+def _merge_buckets(spark, staged, table, merged_name, combine, keys, buckets) -> None:
+    from pyspark.sql import functions as F
+    if not table_exists(spark, table):
+        staged.repartition(BUCKET).write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
+        return
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if touched:
+        current = spark.table(table).where(F.col(BUCKET).isin(touched))
+        cols = spark.table(table).columns
+        merged = combine(current.drop(BUCKET), staged.drop(BUCKET))
+        (merged.withColumn(BUCKET, key_bucket(keys, buckets)).select(*cols)
+               .repartition(BUCKET)
+               .write.format("parquet").partitionBy(BUCKET).saveAsTable(merged_name))
+        _set_properties(spark, merged_name, {COMPLETE: "true"})
+        _overwrite_buckets(spark, merged_name, table)
+        spark.sql(f"DROP TABLE IF EXISTS {merged_name}")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.functions.time import instant_to_ntz, ntz_to_instant
 from tidemark.operators.versions import latest_per_key, merge_newest
-from tidemark.sinks.tables import replace_table, restore_backup, save_table, table_exists
+from tidemark.sinks.tables import BUCKET, merge_into_buckets
 
 # The file source forgets files older than this relative to the newest file it
 # has seen. Late batches can carry file times weeks older than their
@@ -113,27 +113,32 @@ def stream_validate(stream: DataFrame, clean_path: str, quarantine_path: str,
 
 
 def stream_upsert_latest(stream: DataFrame, table: str, checkpoint: str,
-                         keys: Sequence[str] = ("id",), order: Order = CHANGE_ORDER) -> None:
+                         keys: Sequence[str] = ("id",), order: Order = CHANGE_ORDER,
+                         buckets: int = 16) -> None:
     """Keep a current-state table up to date from a change stream, by per-key version order.
 
     Each micro-batch is reduced to its newest row per key and merged with the
     target so the newer version wins; an older late version never replaces a
-    newer one. The merge is idempotent, so a retried micro-batch is harmless.
+    newer one. The target is partitioned into ``buckets`` key-hash buckets and
+    a micro-batch rewrites only the buckets it touches. The merge is
+    idempotent, so a retried micro-batch is harmless. Read the table through
+    :func:`current_state` to drop the bucket column.
     """
-    spark = stream.sparkSession
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        restore_backup(spark, table)
         changes = latest_per_key(batch, keys, order)
-        if not table_exists(spark, table):
-            save_table(changes, table)
-        else:
-            replace_table(merge_newest(spark.table(table), changes, keys, order), table)
+        merge_into_buckets(changes, table,
+                           lambda current, staged: merge_newest(current, staged, keys, order),
+                           list(keys), buckets)
 
     q = _run(stream.writeStream.foreachBatch(upsert), checkpoint).start()
     q.awaitTermination()
 
 
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    """A bucketed current-state table without its bucket column."""
+    return spark.table(table).drop(BUCKET)
+
+
 def hourly_counts(stream: DataFrame, time_col: str, lateness: str = "1 day",
                   size: str = "1 hour") -> DataFrame:
     """Rows per clock window of ``time_col``; a window is emitted once ``lateness`` has passed.
