@@ -144,7 +144,7 @@ class HadoopFS:
 
     def set_mtime(self, path: str, mtime_ms: int) -> None:
         if self._local:
-            seconds = int(mtime_ms) / 1000.0
-            os.utime(self._os(path), (seconds, seconds))
+            ns = int(mtime_ms) * 1_000_000
+            os.utime(self._os(path), ns=(ns, ns))
         else:
             self._fs.setTimes(self._p(path), int(mtime_ms), -1)

@@ -45,7 +45,7 @@ def read_file_stream(spark: SparkSession, root: str, schema: StructType,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(root)
+    df = _packed(reader.parquet(root))
     extra = []
     if file_time:
         extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))
@@ -64,7 +64,18 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return _packed(reader.parquet(folder))
+
+
+def _packed(df: DataFrame) -> DataFrame:
+    """Merge the scan's file splits into at most one task per core.
+
+    Landing zones hold many small files, and the file scan opens each small
+    file as its own task; merging splits (no shuffle) keeps the task count and
+    the number of files the sink writes per micro-batch near the core count.
+    Large files keep their normal splits when they already fill the cores.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -190,17 +201,18 @@ HOUR_MS = 3_600_000
 
 
 def stream_arrival_counts(stream: DataFrame, arrivals: DataFrame, path: str,
-                          checkpoint: str, batch: str = "batch",
+                          checkpoint: str, keys: Sequence[str] = ("batch", "file_time_ms"),
                           arrival: str = "arrival_ms") -> None:
     """Record, per micro-batch, the rows landed per (arrival hour, batch).
 
-    ``stream`` carries each file's ``batch``; ``arrivals`` maps a batch to the
-    time it became visible (one row per batch, joined as a static side). Late
-    files count in the hour they arrived, not by their file time.
+    ``stream`` carries each file's batch and file time; ``arrivals`` maps them
+    (``keys``) to the time the file became visible, one row per file group,
+    joined as a static side. Late files count in the hour they arrived, not by
+    their file time.
     """
     hour = (F.floor(F.col(arrival) / HOUR_MS) * HOUR_MS).cast("bigint").alias("hour_start")
-    stream_batch_summaries(stream.join(arrivals, batch), path, checkpoint,
-                           [hour, F.col(batch)], [F.count(F.lit(1)).alias("rows")])
+    stream_batch_summaries(stream.join(arrivals, list(keys)), path, checkpoint,
+                           [hour, F.col(keys[0])], [F.count(F.lit(1)).alias("rows")])
 
 
 def arrival_counts(spark: SparkSession, path: str) -> DataFrame:
