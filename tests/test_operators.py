@@ -184,3 +184,19 @@ def test_people_city_key_ignores_case_blanks_and_accent_forms(spark, tmp_path):
     got = {r["city_key"]: (r["people"], r["avg_age"])
            for r in ratings.people_by_city(spark, str(tmp_path)).collect()}
     assert got == {"brázö": (3, 35.0), None: (2, 20.0)}
+
+
+def test_hot_key_is_numbered_by_many_tasks(spark):
+    t0 = dt.datetime(2023, 1, 1)
+    # A made-up log where one key holds a third of all rows, spread over many hours.
+    hot = [(42, f"h{i}", t0 + dt.timedelta(hours=i), t0 + dt.timedelta(hours=i)) for i in range(900)]
+    cold = [(i % 300, "c", t0 + dt.timedelta(minutes=i), t0) for i in range(1800)]
+    df = spark.createDataFrame(hot + cold, CHANGE_LOG)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = rank_versions(df).withColumn("_task", F.spark_partition_id())
+        per_task = ranked.where("id = 42").groupBy("_task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < 900 * 0.5
