@@ -16,7 +16,6 @@ replaying each day, and lets an audit list what cursor loading missed.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -192,9 +191,3 @@ def file_load_history(landing: DataFrame, file_time: str = "file_time_ms",
     marked = with_day_marks(landing, day, file_time)
     loaded = F.col("_mark").isNull() | (F.col(file_time) > F.col("_mark"))
     return marked.withColumn("_loaded_on", F.when(loaded, F.col("_day"))).drop("_day")
-
-
-def run_days(df: DataFrame, arrival: Column) -> list[dt.date]:
-    """The first and last run day of a history (two dates reach the driver)."""
-    row = df.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
-    return [row["lo"], row["hi"]]
