@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals it, on the small scale and on the odd-rows tables."""
+"""Every job with expected-result SQL equals it, on the small scale and on the odd-rows tables."""
 
 import os
 
@@ -17,7 +17,7 @@ CASES = [(m, const[: -len("_SQL")].lower(), const)
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name,const", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, module, name, const):
+def test_job_matches_expected_result_sql(spark, data_dir, folder, module, name, const):
     base = os.path.join(data_dir, folder)
     got = getattr(module, name)(spark, base).toPandas()
     expected = duck(base).execute(getattr(module, const)).df()

@@ -222,7 +222,7 @@ _STATE_SQL = f"""
     c AS (SELECT * FROM change_log WHERE inserted_at >= TIMESTAMP '{SPLIT}'
           QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_ORDER_SQL}) = 1)"""
 
-# Reference SQL (DuckDB dialect, source tables as views of the same names).
+# Expected-result SQL (DuckDB dialect, source tables as views of the same names).
 TYPED_PEOPLE_SQL = "SELECT name, age, city FROM people"
 SCAN_PLAYERS_SQL = "SELECT * FROM players"
 SCAN_NEW_FILES_SQL = """

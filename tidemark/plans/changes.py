@@ -146,7 +146,7 @@ def approx_top_changed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, source tables as views of the same names) that
+# Expected-result SQL (DuckDB dialect, source tables as views of the same names) that
 # states what each job returns; the tests compare the jobs with it.
 _ORDER_SQL = "updated_at DESC NULLS LAST, inserted_at DESC, value DESC NULLS LAST"
 

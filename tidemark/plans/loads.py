@@ -279,7 +279,7 @@ def load_rating_tables(spark: SparkSession, base_dir: str, database: str | None
 
 
 
-# Reference SQL (DuckDB dialect, source tables as views of the same names) that
+# Expected-result SQL (DuckDB dialect, source tables as views of the same names) that
 # states what each job returns; the tests compare the jobs with it. For the
 # daily cursor loads, the mark in force on a day is the largest cursor among
 # rows of strictly earlier days.

@@ -293,7 +293,7 @@ def people_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("people"), F.avg(valid_age).alias("avg_age"))
 
 
-# Reference SQL (DuckDB dialect, source tables as views of the same names) that
+# Expected-result SQL (DuckDB dialect, source tables as views of the same names) that
 # states what each job returns; the tests compare the jobs with it.
 LATEST_ROWS_SQL = """
     SELECT * FROM players QUALIFY row_number() OVER (
