@@ -78,9 +78,25 @@ def _packed(df: DataFrame) -> DataFrame:
     return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Append a stream to a catalog table, exactly once across restarts; wait until done."""
-    q = _run(stream.writeStream.outputMode("append"), checkpoint).toTable(table)
+def stream_to_table(stream: DataFrame, table: str, checkpoint: str,
+                    confs: dict | None = None) -> None:
+    """Append a stream to a catalog table, exactly once across restarts; wait until done.
+
+    ``confs`` are session settings the query is started with; a started query
+    keeps its own copy of the session, so they are restored right after start.
+    """
+    spark = stream.sparkSession
+    saved = {k: spark.conf.get(k, None) for k in (confs or {})}
+    for k, v in (confs or {}).items():
+        spark.conf.set(k, v)
+    try:
+        q = _run(stream.writeStream.outputMode("append"), checkpoint).toTable(table)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     q.awaitTermination()
 
 
@@ -185,6 +201,18 @@ def activity_sessions(stream: DataFrame, key: str, time_col: str, gap: str = "30
                           instant_to_ntz(F.col("s.end")).alias("session_end"), "changes"))
 
 
+# Merge a key's sessions inside each task before the shuffle, the session-window
+# form of a map-side combine: a hot key sends one merged session per task.
+LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+
+def stream_sessions(stream: DataFrame, table: str, checkpoint: str, key: str, time_col: str,
+                    gap: str = "30 minutes", lateness: str = "1 day") -> None:
+    """Append closed activity sessions of each key to a table (see :func:`activity_sessions`)."""
+    stream_to_table(activity_sessions(stream, key, time_col, gap, lateness), table, checkpoint,
+                    LOCAL_SESSION_MERGE)
+
+
 def stream_batch_summaries(stream: DataFrame, path: str, checkpoint: str,
                            keys: Sequence, measures: Sequence) -> None:
     """Write a per-micro-batch aggregate to ``path``, each micro-batch exactly once."""
