@@ -11,6 +11,7 @@ location, which is shared storage by definition.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 import shutil
 import uuid
 from urllib.parse import unquote
@@ -18,6 +19,22 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict):
+    """Apply session settings for the duration of a block, then restore them."""
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield spark
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -144,9 +144,11 @@ def key_bucket(keys, buckets: int):
 
 
 def _overwrite_buckets(spark: SparkSession, source: str, table: str) -> None:
+    """Replace exactly the partitions present in ``source``; other partitions stay."""
+    from tidemark.session import session_conf
     cols = spark.table(table).columns
-    (spark.table(source).select(*cols).repartition(BUCKET).write
-          .option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        spark.table(source).select(*cols).repartition(BUCKET).write.insertInto(table, overwrite=True)
 
 
 def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: int) -> None:

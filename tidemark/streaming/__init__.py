@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.functions.time import instant_to_ntz, ntz_to_instant
 from tidemark.operators.versions import latest_per_key, merge_newest
+from tidemark.session import session_conf
 from tidemark.sinks.tables import BUCKET, merge_into_buckets
 
 # The file source forgets files older than this relative to the newest file it
@@ -85,18 +86,8 @@ def stream_to_table(stream: DataFrame, table: str, checkpoint: str,
     ``confs`` are session settings the query is started with; a started query
     keeps its own copy of the session, so they are restored right after start.
     """
-    spark = stream.sparkSession
-    saved = {k: spark.conf.get(k, None) for k in (confs or {})}
-    for k, v in (confs or {}).items():
-        spark.conf.set(k, v)
-    try:
+    with session_conf(stream.sparkSession, confs or {}):
         q = _run(stream.writeStream.outputMode("append"), checkpoint).toTable(table)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     q.awaitTermination()
 
 
