@@ -158,6 +158,10 @@ def test_empty_landing_root_loads_nothing(spark, db):
     L.load_new_files(spark, root, f"{db}.none", ID_VALUE)
     assert spark.table(f"{db}.none").count() == 0
     assert not HadoopFS(spark, root).exists(root)
+    empty = fresh_dir(spark, "empty")
+    HadoopFS(spark, empty).mkdirs(empty)
+    L.load_new_files(spark, empty, f"{db}.empty_root", ID_VALUE)
+    assert spark.table(f"{db}.empty_root").count() == 0
 
 
 def test_corrupt_file_fails_run_and_keeps_target(spark, db):
