@@ -81,12 +81,13 @@ class HadoopFS:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._local = path.startswith("/") or path.startswith("file:")
-        if not self._local:
-            jvm = spark._jvm
-            self._jvm = jvm
-            conf = spark._jsc.hadoopConfiguration()
-            self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+        jvm = spark._jvm
+        self._jvm = jvm
+        conf = spark._jsc.hadoopConfiguration()
+        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+        # A path without a scheme belongs to the cluster's default file system;
+        # only the "file" scheme is the local disk.
+        self._local = self._fs.getScheme() == "file"
 
     @staticmethod
     def _os(path: str) -> str:
