@@ -200,3 +200,15 @@ def test_hot_key_is_numbered_by_many_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < 900 * 0.5
+
+
+def test_validate_people_quarantines_with_reasons(spark, tmp_path):
+    from tidemark.plans import loads
+    people = spark.createDataFrame(
+        [("ann", 30, "X"), ("  ", 20, "Y"), (None, 200, None), ("bob", -1, "Z"), ("cy", 151, None),
+         ("dee", None, "W"), ("eve", 0, "V"), ("eve", 0, "V")], "name string, age int, city string")
+    people.write.parquet(f"{tmp_path}/people.parquet")
+    got = sorted(((r["name"], r["age"], r["reason"])
+                  for r in loads.validate_people(spark, str(tmp_path)).collect()), key=repr)
+    assert got == sorted([("  ", 20, "bad_name"), (None, 200, "bad_name"), ("bob", -1, "bad_age"),
+                          ("cy", 151, "bad_age")], key=repr)
