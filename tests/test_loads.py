@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import loads as L
 from tidemark.session import fresh_database, fresh_dir, HadoopFS
 from tidemark.sinks.files import land_batch
-from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX
+from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX, run_tag
 from tidemark.sources.schemas import CHANGE_LOG, ID_VALUE
 
 T = dt.datetime
@@ -80,12 +80,16 @@ def test_empty_target_means_full_load(spark, db):
 def test_interrupted_swap_is_restored(spark, db):
     target = f"{db}.swap"
     L.load_latest(change_df(spark, BATCH_1), target)
-    # Simulate a crash between the two renames: only the backup exists.
-    spark.sql(f"ALTER TABLE {target} RENAME TO {target}{BACKUP_SUFFIX}")
-    spark.createDataFrame([], CHANGE_LOG).write.saveAsTable(f"{target}{STAGING_SUFFIX}")
+    # Simulate a crash between the two renames: only the backup exists, and the
+    # staging table of that run is still there.
+    tag = run_tag()
+    spark.sql(f"ALTER TABLE {target} RENAME TO {target}{BACKUP_SUFFIX}_{tag}")
+    spark.createDataFrame([], CHANGE_LOG).write.saveAsTable(f"{target}{STAGING_SUFFIX}_{tag}")
     L.load_latest(change_df(spark, BATCH_1), target)
     assert rows_of(spark.table(target), "id", "value") == [(1, "a1"), (2, "b2"), (3, "c1")]
-    assert not spark.catalog.tableExists(f"{target}{BACKUP_SUFFIX}")
+    assert not spark.catalog.tableExists(f"{target}{BACKUP_SUFFIX}_{tag}")
+    # Another run's leftover is never dropped.
+    assert spark.catalog.tableExists(f"{target}{STAGING_SUFFIX}_{tag}")
 
 
 def test_merge_equals_join_with_ties(spark, db):

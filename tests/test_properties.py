@@ -11,7 +11,7 @@ from tidemark import loads as L
 from tidemark.operators.versions import latest_per_key
 from tidemark.plans import blocks, changes, loads, ratings
 from tidemark.session import fresh_database
-from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX
+from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX, run_tag
 from tidemark.sources.schemas import CHANGE_LOG
 
 T0 = dt.datetime(2023, 1, 1)
@@ -53,14 +53,17 @@ def test_leftovers_of_every_swap_step_are_repaired(spark):
     target = f"{db}.state"
     L.load_latest(src, target)
     # Crash after writing staging, before the first rename.
-    src.write.saveAsTable(f"{target}{STAGING_SUFFIX}")
+    src.write.saveAsTable(f"{target}{STAGING_SUFFIX}_{run_tag()}")
     L.load_latest(newer, target)
     assert [r["value"] for r in spark.table(target).collect()] == ["b"]
     # Crash after both renames, before dropping the backup.
-    src.write.saveAsTable(f"{target}{BACKUP_SUFFIX}")
+    src.write.saveAsTable(f"{target}{BACKUP_SUFFIX}_{run_tag()}")
+    L.load_latest(newer, target)
+    assert [r["value"] for r in spark.table(target).collect()] == ["b"]
+    # Crash between the renames: the target is gone, its backup is newest.
+    spark.sql(f"ALTER TABLE {target} RENAME TO {target}{BACKUP_SUFFIX}_{run_tag()}")
     L.load_latest(newer, target)
     assert [r["value"] for r in spark.table(target).collect()] == ["b"]
-    assert not spark.catalog.tableExists(f"{target}{BACKUP_SUFFIX}")
 
 
 def _plan(df):

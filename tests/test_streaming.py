@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark import streaming as S
-from tidemark.operators.versions import latest_per_key
+from tidemark.operators.versions import latest_per_key, merge_newest
 from tidemark.session import fresh_database, fresh_dir
 from tidemark.sinks.files import land_batch
 from tidemark.sources.schemas import CHANGE_LOG, ID_VALUE
@@ -138,3 +138,25 @@ def test_stream_validation_routes_every_row_once(spark):
     clean = spark.read.parquet(f"{out}/clean").select("id").collect()
     assert sorted(map(tuple, bad)) == [("batch_1", None, "x")] * 2
     assert [r[0] for r in clean] == [1]
+
+
+def test_bucket_merge_redoes_an_interrupted_overwrite(spark):
+    from tidemark.sinks import tables as T
+    db = fresh_database(spark, "redo")
+    target = f"{db}.state"
+    combine = merge_newest
+    first = spark.createDataFrame([(1, "a", T0, T0), (2, "b", T0, T0)], CHANGE_LOG)
+    T.merge_into_buckets(first, target, combine, ["id"], 4)
+    # A run that finished its merged table and then died before replacing the
+    # target's partitions: its complete staging table is left behind.
+    newer = spark.createDataFrame([(1, "a2", T0 + dt.timedelta(1), T0)], CHANGE_LOG)
+    merged = combine(spark.table(target).drop(T.BUCKET), newer) \
+        .withColumn(T.BUCKET, T.key_bucket(["id"], 4)).where("id = 1")
+    left = f"{db}.state{T.STAGING_SUFFIX}_merged_{T.run_tag()}"
+    merged.select(*spark.table(target).columns).write.partitionBy(T.BUCKET).saveAsTable(left)
+    spark.sql(f"ALTER TABLE {left} SET TBLPROPERTIES ('{T.COMPLETE}' = 'true')")
+    # The next run (with no changes of its own) finishes the interrupted one.
+    T.merge_into_buckets(spark.createDataFrame([], CHANGE_LOG), target, combine, ["id"], 4)
+    got = sorted(map(tuple, S.current_state(spark, target).select("id", "value").collect()))
+    assert got == [(1, "a2"), (2, "b")]
+    assert T.table_property(spark, left, T.APPLIED) == "true"

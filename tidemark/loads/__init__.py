@@ -26,8 +26,8 @@ from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.operators.marks import after, read_mark, since, with_extract_date
 from tidemark.operators.versions import latest_per_key, merge, merge_newest, upsert_by_join
 from tidemark.sinks.tables import (
-    STAGING_SUFFIX, append_table, overwrite_rows, replace_table, restore_backup, save_table, stage,
-    table_exists, table_property,
+    STAGING_SUFFIX, append_table, overwrite_rows, replace_table, restore_backup, run_tag,
+    save_table, stage, table_exists, table_property,
 )
 from tidemark.sources.files import read_landing_zone
 
@@ -81,15 +81,15 @@ def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
     restore_backup(spark, table)
     exists = table_exists(spark, table)
     mark = read_mark(spark.table(table), cursor) if exists else None
-    changes = stage(latest_per_key(since(source, cursor, mark), keys, order),
-                    f"{table}{STAGING_SUFFIX}_changes")
+    staged_name = f"{table}{STAGING_SUFFIX}_changes_{run_tag()}"
+    changes = stage(latest_per_key(since(source, cursor, mark), keys, order), staged_name)
     if not exists:
         save_table(changes, table)
     else:
         target = spark.table(table)
         combine = merge if strategy == "merge" else upsert_by_join
         replace_table(combine(target, changes, keys), table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}{STAGING_SUFFIX}_changes")
+    spark.sql(f"DROP TABLE IF EXISTS {staged_name}")
     return mark
 
 
@@ -108,7 +108,8 @@ def load_latest_by_arrival(source: DataFrame, table: str, keys: Sequence[str] =
     adtype = source.schema[arrival].dataType
     selected = source if text is None else source.where(
         F.col(arrival) > F.lit(text).cast(adtype))
-    changes = stage(latest_per_key(selected, keys, order), f"{table}{STAGING_SUFFIX}_changes")
+    staged_name = f"{table}{STAGING_SUFFIX}_changes_{run_tag()}"
+    changes = stage(latest_per_key(selected, keys, order), staged_name)
     new_mark = changes.agg(F.max(arrival)).first()[0]
     mark_text = text if new_mark is None else new_mark.isoformat(sep=" ")
     props = {ARRIVAL_MARK: mark_text} if mark_text is not None else None
@@ -116,7 +117,7 @@ def load_latest_by_arrival(source: DataFrame, table: str, keys: Sequence[str] =
         save_table(changes, table, props)
     else:
         replace_table(merge_newest(spark.table(table), changes, keys, order), table, props)
-    spark.sql(f"DROP TABLE IF EXISTS {table}{STAGING_SUFFIX}_changes")
+    spark.sql(f"DROP TABLE IF EXISTS {staged_name}")
     return text
 
 

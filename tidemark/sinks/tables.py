@@ -5,19 +5,35 @@ cannot overwrite a table it is reading, and a failed ``overwrite`` can leave no
 table at all. A table computed from itself is therefore replaced by a staged
 swap: write the new rows to a staging table, rename target to backup, rename
 staging to target, drop the backup. Every run first repairs an interrupted
-swap, so the sequence is recoverable (not atomic) for a single writer.
+swap (a backup whose target is missing is renamed back), so the sequence is
+recoverable (not atomic) for a single writer. Staging and backup tables carry
+a per-run tag, and a run drops only the tables it created itself; a leftover
+of a crashed run is never dropped, only restored or left for inspection.
 Table names are always qualified (``database.table``); the session's current
 database is never changed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 STAGING_SUFFIX = "__staging"
 BACKUP_SUFFIX = "__backup"
 
 
+def run_tag() -> str:
+    """A tag unique to one run that sorts by creation time."""
+    return f"{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
+
+
+def _tables_with_prefix(spark: SparkSession, db: str, prefix: str) -> list[str]:
+    names = [t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix.lower())]
+    return sorted(names)
+
+
 def _split(table: str) -> tuple[str, str]:
     if "." not in table:
         raise ValueError(f"use a qualified table name (database.table), got {table!r}")
@@ -84,31 +100,27 @@ def table_property(spark: SparkSession, table: str, key: str) -> str | None:
 
 
 def restore_backup(spark: SparkSession, table: str) -> None:
-    """Finish or undo a swap interrupted by a crash.
+    """Undo a swap interrupted between its two renames.
 
-    A backup without a target means the crash came between the two renames:
-    the backup is renamed back. A backup beside a target means the swap
-    completed and only the drop is missing. A staging table is a leftover of a
-    failed write and is dropped.
+    When the target is missing but a backup of it exists, the newest backup is
+    renamed back. Nothing is dropped: leftovers of crashed runs stay for
+    inspection.
     """
     db, name = _split(table)
-    backup = f"{db}.{name}{BACKUP_SUFFIX}"
-    staging = f"{db}.{name}{STAGING_SUFFIX}"
-    if table_exists(spark, backup):
-        if table_exists(spark, table):
-            spark.sql(f"DROP TABLE {backup}")
-        else:
-            spark.sql(f"ALTER TABLE {backup} RENAME TO {table}")
-    if table_exists(spark, staging):
-        spark.sql(f"DROP TABLE {staging}")
+    if table_exists(spark, table):
+        return
+    backups = _tables_with_prefix(spark, db, f"{name}{BACKUP_SUFFIX}_")
+    if backups:
+        spark.sql(f"ALTER TABLE {db}.{backups[-1]} RENAME TO {table}")
 
 
 def replace_table(df: DataFrame, table: str, properties: dict | None = None) -> None:
     """Replace ``table`` with ``df`` (which may read ``table``) by a staged swap."""
     spark = df.sparkSession
     db, name = _split(table)
-    staging = f"{db}.{name}{STAGING_SUFFIX}"
-    backup = f"{db}.{name}{BACKUP_SUFFIX}"
+    tag = run_tag()
+    staging = f"{db}.{name}{STAGING_SUFFIX}_{tag}"
+    backup = f"{db}.{name}{BACKUP_SUFFIX}_{tag}"
     restore_backup(spark, table)
     df.write.format("parquet").saveAsTable(staging)
     _set_properties(spark, staging, properties)
@@ -120,21 +132,20 @@ def replace_table(df: DataFrame, table: str, properties: dict | None = None) ->
 
 
 def stage(df: DataFrame, table: str) -> DataFrame:
-    """Materialise ``df`` once as a staging table and return a reader over it.
+    """Materialise ``df`` once as a new table named ``table`` and return a reader over it.
 
     Used to read a live source once per run: later steps may scan the staged
     rows several times and always see the same rows, and the planner sees the
-    staged size when it picks a join strategy.
+    staged size when it picks a join strategy. Pass a name unique to the run
+    (see :func:`run_tag`) and drop the table when the run is done.
     """
-    spark = df.sparkSession
-    if table_exists(spark, table):
-        spark.sql(f"DROP TABLE {table}")
     df.write.format("parquet").saveAsTable(table)
-    return spark.table(table)
+    return df.sparkSession.table(table)
 
 
 BUCKET = "_bucket"
 COMPLETE = "tidemark.complete"
+APPLIED = "tidemark.applied"
 
 
 def key_bucket(keys, buckets: int):
@@ -163,17 +174,20 @@ def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: i
     sees only the list of touched bucket numbers (at most ``buckets``).
 
     The merged staging table is marked complete before any partition of the
-    target is replaced and dropped only afterwards, so a run interrupted while
-    replacing partitions is finished by the next call (a redo), and a run
-    interrupted earlier leaves the target untouched.
+    target is replaced and dropped by its own run only afterwards, so a run
+    interrupted while replacing partitions is finished by the next call (a
+    redo, after which the leftover is marked applied), and a run interrupted
+    earlier leaves the target untouched.
     """
     spark = changes.sparkSession
     db, name = _split(table)
-    merged_name = f"{db}.{name}{STAGING_SUFFIX}_merged"
-    if table_exists(spark, merged_name):
-        if table_property(spark, merged_name, COMPLETE) == "true":
-            _overwrite_buckets(spark, merged_name, table)
-        spark.sql(f"DROP TABLE {merged_name}")
+    prefix = f"{name}{STAGING_SUFFIX}_merged_"
+    for left in _tables_with_prefix(spark, db, prefix):
+        done = table_property(spark, f"{db}.{left}", APPLIED) == "true"
+        if not done and table_property(spark, f"{db}.{left}", COMPLETE) == "true":
+            _overwrite_buckets(spark, f"{db}.{left}", table)
+            _set_properties(spark, f"{db}.{left}", {APPLIED: "true"})
+    merged_name = f"{db}.{prefix}{run_tag()}"
     staged = changes.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
     try:
         _merge_buckets(spark, staged, table, merged_name, combine, keys, buckets)
