@@ -242,3 +242,13 @@ def test_append_history_equals_daily_runs(spark, db):
     history = L.append_history(src).where(F.col("extract_date").isNotNull())
     assert daily == rows_of(history, "id", "value", "extract_date")
     assert [r[1] for r in daily] == ["a", "b", "c", "c-again", "d"]
+
+
+def test_batch_names_survive_a_root_with_blanks(spark):
+    from tidemark.sources.files import read_landing_zone
+    root = fresh_dir(spark, "zone with blanks")
+    land_batch(spark.createDataFrame([(1, "a")], ID_VALUE), root, "batch_1", 1700000000000)
+    land_batch(spark.createDataFrame([(2, "b")], ID_VALUE), root, "x.parquet", 1700000060000)
+    got = rows_of(read_landing_zone(spark, root, ID_VALUE, batch="batch"), "batch", "id",
+                  "creation_time")
+    assert got == [("batch_1", 1, 1700000000000), ("x.parquet", 2, 1700000060000)]

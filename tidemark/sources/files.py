@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,11 +43,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of ``path``, as it appears in ``_metadata.file_path``."""
+    """The URI-escaped absolute path of ``path`` (no scheme or authority)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
+    return fs.makeQualified(p).toUri().getRawPath().rstrip("/")
+
+
+def batch_of_file(spark: SparkSession, root: str, file_path: Column) -> Column:
+    """The child of ``root`` that holds a file: its batch folder, or the bare file itself.
+
+    ``file_path`` is ``_metadata.file_path`` (a URI); its scheme and authority
+    are dropped so the comparison does not depend on how they are spelled.
+    """
+    raw = F.regexp_extract(file_path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2)
+    rel = F.substring(raw, len(qualified(spark, root)) + 2, 1 << 30)
+    return F.substring_index(rel, "/", 1)
 
 
 def read_landing_zone(spark: SparkSession, root: str, schema: StructType,
@@ -77,9 +88,7 @@ def read_landing_zone(spark: SparkSession, root: str, schema: StructType,
     if file_time:
         extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))
     if batch:
-        prefix = qualified(spark, root) + "/"
-        rel = F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})")
-        extra.append(F.substring_index(rel, "/", 1).alias(batch))
+        extra.append(batch_of_file(spark, root, F.col("_metadata.file_path")).alias(batch))
     return df.select(*schema.names, *extra)
 
 

@@ -21,6 +21,7 @@ from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.functions.time import instant_to_ntz, ntz_to_instant
 from tidemark.operators.versions import latest_per_key, merge_newest
 from tidemark.session import session_conf
+from tidemark.sources.files import batch_of_file
 from tidemark.sinks.tables import BUCKET, merge_into_buckets
 
 # The file source forgets files older than this relative to the newest file it
@@ -51,10 +52,7 @@ def read_file_stream(spark: SparkSession, root: str, schema: StructType,
     if file_time:
         extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))
     if batch:
-        from tidemark.sources.files import qualified
-        prefix = qualified(spark, root) + "/"
-        rel = F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})")
-        extra.append(F.substring_index(rel, "/", 1).alias(batch))
+        extra.append(batch_of_file(spark, root, F.col("_metadata.file_path")).alias(batch))
     return df.select(*schema.names, *extra)
 
 
