@@ -252,3 +252,14 @@ def test_batch_names_survive_a_root_with_blanks(spark):
     got = rows_of(read_landing_zone(spark, root, ID_VALUE, batch="batch"), "batch", "id",
                   "creation_time")
     assert got == [("batch_1", 1, 1700000000000), ("x.parquet", 2, 1700000060000)]
+
+
+def test_arrival_mark_covers_every_applied_row(spark, db):
+    from tidemark.sinks.tables import table_property
+    target = f"{db}.arrival_mark"
+    # The last arrival is an old version that loses to the held row.
+    src = spark.createDataFrame([(1, "new", T(2023, 1, 2), T(2023, 1, 2, 1)),
+                                 (1, "old", T(2023, 1, 1), T(2023, 1, 3))], CHANGE_LOG)
+    L.load_latest_by_arrival(src, target)
+    assert table_property(spark, target, L.ARRIVAL_MARK) == "2023-01-03 00:00:00"
+    assert rows_of(spark.table(target), "id", "value") == [(1, "new")]

@@ -66,20 +66,24 @@ def order_key(df: DataFrame, order: Order) -> tuple[str, list[Column]]:
     raise ValueError("an ordering may not mix ascending and descending string columns")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Order,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per key: the first row under ``order``, all columns copied.
 
     NULL keys form one group each, as in GROUP BY. Rows that tie on the whole
     ordering and differ elsewhere are resolved by the remaining columns, so the
-    result does not depend on row order or partitioning.
+    result does not depend on row order or partitioning. ``extra`` maps names to
+    further aggregates over all rows of the key, computed in the same pass.
     """
     mode, fields = order_key(df, order)
     rest = [c for c in df.columns if c not in keys]
     packed = F.struct(*fields, F.struct(*[F.col(c) for c in rest]).alias("_row"))
     agg = F.max(packed) if mode == "max" else F.min(packed)
-    return (df.groupBy(*keys).agg(agg.alias("_best"))
-              .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest])
-              .select(*df.columns))
+    extra = extra or {}
+    names = list(extra)
+    return (df.groupBy(*keys).agg(agg.alias("_best"), *[c.alias(n) for n, c in extra.items()])
+              .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest], *names)
+              .select(*df.columns, *names))
 
 
 def sort_columns(order: Order) -> list[Column]:

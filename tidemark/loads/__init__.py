@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.ordering import CHANGE_ORDER, Order
+from tidemark.functions.ordering import CHANGE_ORDER, Order, first_per_key
 from tidemark.operators.marks import after, read_mark, since, with_extract_date
 from tidemark.operators.versions import latest_per_key, merge, merge_newest, upsert_by_join
 from tidemark.sinks.tables import (
@@ -109,8 +109,12 @@ def load_latest_by_arrival(source: DataFrame, table: str, keys: Sequence[str] =
     selected = source if text is None else source.where(
         F.col(arrival) > F.lit(text).cast(adtype))
     staged_name = f"{table}{STAGING_SUFFIX}_changes_{run_tag()}"
-    changes = stage(latest_per_key(selected, keys, order), staged_name)
-    new_mark = changes.agg(F.max(arrival)).first()[0]
+    # The newest row per key, plus the latest arrival among all selected rows of
+    # the key, so the new mark covers every applied row from one read.
+    newest = first_per_key(selected, list(keys), order, {"_seen": F.max(arrival)})
+    staged = stage(newest, staged_name)
+    new_mark = staged.agg(F.max("_seen")).first()[0]
+    changes = staged.drop("_seen")
     mark_text = text if new_mark is None else new_mark.isoformat(sep=" ")
     props = {ARRIVAL_MARK: mark_text} if mark_text is not None else None
     if not exists:
