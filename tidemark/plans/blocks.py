@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import marks as M
+from tidemark.operators.analytics import average_by
 from tidemark.operators import versions as V
 from tidemark.plans.common import table
 from tidemark.plans.loads import build_landing_zone
@@ -211,8 +212,8 @@ def high_water_mark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grouped_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean overall rating per club position over all rating rows."""
-    return table(spark, base_dir, "players").groupBy("club_position").agg(
-        F.avg("overall").alias("avg_overall"))
+    return average_by(table(spark, base_dir, "players"), ["club_position"], "overall",
+                      "avg_overall")
 
 
 _ORDER_SQL = "updated_at DESC NULLS LAST, inserted_at DESC, value DESC NULLS LAST"

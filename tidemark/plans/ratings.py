@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.ordering import first_per_key
 from tidemark.functions.text import city_key, position_key
 from tidemark.operators.graph import connected_components
-from tidemark.operators.marks import at_max, in_date_range
+from tidemark.operators.analytics import average_in_range, top_in_top
 from tidemark.operators.profile import count_copies
 from tidemark.operators.ranking import best_n_mean, top_k_per_group
 from tidemark.operators.sketches import approx_quantiles
@@ -79,26 +79,26 @@ def team_rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_players_of_top_teams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-rated players who play for a top-rated team, with that team's coach."""
-    p = at_max(_players(spark, base_dir), "overall").alias("p")
-    t = at_max(_teams(spark, base_dir), "overall").alias("t")
+    p = _players(spark, base_dir).alias("p")
+    t = _teams(spark, base_dir).alias("t")
     c = table(spark, base_dir, "coaches").alias("c")
-    return (p.join(t, F.col("p.club_team_id") == F.col("t.team_id"))
-             .join(c, F.col("t.coach_id") == F.col("c.coach_id"))
-             .select(F.col("t.team_name"),
-                     F.col("p.short_name").alias("player_short_name"),
-                     F.col("p.long_name").alias("player_long_name"),
-                     F.col("c.short_name").alias("coach_short_name"),
-                     F.col("c.long_name").alias("coach_long_name"),
-                     F.col("p.overall").alias("player_overall"),
-                     F.col("t.overall").alias("team_overall")))
+    rows = top_in_top(p, t, F.col("p.club_team_id") == F.col("t.team_id"), "overall", "overall",
+                      lookup=c, lookup_on=F.col("t.coach_id") == F.col("c.coach_id"))
+    return rows.select(F.col("t.team_name"),
+                       F.col("p.short_name").alias("player_short_name"),
+                       F.col("p.long_name").alias("player_long_name"),
+                       F.col("c.short_name").alias("coach_short_name"),
+                       F.col("c.long_name").alias("coach_long_name"),
+                       F.col("p.overall").alias("player_overall"),
+                       F.col("t.overall").alias("team_overall"))
 
 
 def top_players_same_edition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-rated players who play for a top-rated team in the same edition."""
-    p = at_max(_players(spark, base_dir), "overall").alias("p")
-    t = at_max(_teams(spark, base_dir), "overall").alias("t")
+    p = _players(spark, base_dir).alias("p")
+    t = _teams(spark, base_dir).alias("t")
     on = (F.col("p.club_team_id") == F.col("t.team_id")) & (F.col("p.edition") == F.col("t.edition"))
-    return p.join(t, on).select(
+    return top_in_top(p, t, on, "overall", "overall").select(
         F.col("t.team_name"),
         F.col("p.short_name").alias("player_short_name"),
         F.col("p.long_name").alias("player_long_name"),
@@ -111,8 +111,8 @@ def top_players_same_edition(spark: SparkSession, base_dir: str) -> DataFrame:
 def average_rating_by_position(spark: SparkSession, base_dir: str,
                                lo: str = "2015-01-01", hi: str = "2020-01-01") -> DataFrame:
     """Mean rating per club position (exactly as stored) over updates dated in [lo, hi]."""
-    rows = in_date_range(_players(spark, base_dir), "update_date", lo, hi)
-    return rows.groupBy("club_position").agg(F.avg("overall").alias("avg_overall"))
+    return average_in_range(_players(spark, base_dir), "update_date", lo, hi,
+                            ["club_position"], "overall", "avg_overall")
 
 
 def top_players_per_edition(spark: SparkSession, base_dir: str) -> DataFrame:
