@@ -109,3 +109,18 @@ def test_projection_reads_only_needed_columns(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     plan = _plan(ratings.average_rating_by_position(spark, base))
     assert "ReadSchema: struct<overall:int,club_position:string,update_date:date>" in plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 150)), min_size=1, max_size=30),
+       st.integers(0, 40), st.integers(41, 100), st.integers(1, 7))
+def test_range_predicates_cover_every_value_once(spark, values, lower, upper, parts):
+    from tidemark.sources.jdbc import range_predicates
+    df = spark.createDataFrame([(v,) for v in values], "id long")
+    tagged = None
+    for i, pred in enumerate(range_predicates("id", lower, upper, parts)):
+        part = df.where(pred).withColumn("_part", F.lit(i))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    assert tagged.count() == len(values)
+    assert sorted(map(repr, (r[0] for r in tagged.select("id").collect()))) == \
+        sorted(map(repr, values))
