@@ -136,7 +136,9 @@ def stream_upsert_latest(stream: DataFrame, table: str, checkpoint: str,
     Each micro-batch is reduced to its newest row per key and merged with the
     target so the newer version wins; an older late version never replaces a
     newer one. The target is partitioned into ``buckets`` key-hash buckets and
-    a micro-batch rewrites only the buckets it touches. The merge is
+    a micro-batch rewrites only the buckets it touches; size ``buckets`` so a
+    bucket holds on the order of a gigabyte (it is fixed when the table is
+    created). The merge is
     idempotent, so a retried micro-batch is harmless. Read the table through
     :func:`current_state` to drop the bucket column.
     """
