@@ -39,7 +39,7 @@ def change_df(spark, rows, arrival=T(2023, 1, 3)):
     return spark.createDataFrame([(i, v, u, arrival) for i, v, u in rows], CHANGE_LOG)
 
 
-@pytest.mark.parametrize("strategy", ["merge", "join"])
+@pytest.mark.parametrize("strategy", ["merge", "join", "buckets"])
 def test_latest_load_two_runs_and_rerun(spark, db, strategy):
     target = f"{db}.state_{strategy}"
     first = change_df(spark, BATCH_1)
@@ -53,7 +53,7 @@ def test_latest_load_two_runs_and_rerun(spark, db, strategy):
     assert rows_of(spark.table(target), "id", "value") == expected
 
 
-@pytest.mark.parametrize("strategy", ["merge", "join"])
+@pytest.mark.parametrize("strategy", ["merge", "join", "buckets"])
 def test_update_to_null_wins(spark, db, strategy):
     target = f"{db}.nulls_{strategy}"
     L.load_latest(change_df(spark, [(1, "x", T(2023, 1, 1))]), target, strategy=strategy)
@@ -202,7 +202,7 @@ HISTORY = [
 ]
 
 
-@pytest.mark.parametrize("strategy", ["merge", "join"])
+@pytest.mark.parametrize("strategy", ["merge", "join", "buckets"])
 def test_backfill_equals_daily_runs(spark, db, strategy):
     src = spark.createDataFrame(HISTORY, CHANGE_LOG)
     target = f"{db}.daily_{strategy}"

@@ -33,7 +33,7 @@ def test_cursor_ordered_batches_equal_one_load_and_merge_equals_join(spark, rows
     db = fresh_database(spark, "prop")
     hours = sorted({h for _, _, h in rows})
     bounds = hours[::max(1, len(hours) // cuts)][1:] + [None]
-    for strategy in ("merge", "join"):
+    for strategy in ("merge", "join", "buckets"):
         target = f"{db}.t_{strategy}"
         for b in bounds:
             part = src if b is None else src.where(F.col("updated_at") < T0 + dt.timedelta(hours=b))
@@ -41,6 +41,7 @@ def test_cursor_ordered_batches_equal_one_load_and_merge_equals_join(spark, rows
             L.load_latest(part, target, strategy=strategy)
     one = _rows(latest_per_key(src))
     assert _rows(spark.table(f"{db}.t_merge")) == _rows(spark.table(f"{db}.t_join")) == one
+    assert _rows(spark.table(f"{db}.t_buckets")) == one
     keys = [r[0] for r in spark.table(f"{db}.t_merge").collect()]
     assert len(keys) == len(set(keys))
 

@@ -26,8 +26,8 @@ from tidemark.functions.ordering import CHANGE_ORDER, Order, first_per_key
 from tidemark.operators.marks import after, read_mark, since, with_extract_date
 from tidemark.operators.versions import latest_per_key, merge, merge_newest, upsert_by_join
 from tidemark.sinks.tables import (
-    STAGING_SUFFIX, append_table, overwrite_rows, replace_table, restore_backup, run_tag,
-    save_table, stage, table_exists, table_property,
+    STAGING_SUFFIX, append_table, merge_into_buckets, overwrite_rows, replace_table,
+    restore_backup, run_tag, save_table, stage, table_exists, table_property,
 )
 from tidemark.sources.files import read_landing_zone
 
@@ -67,15 +67,17 @@ def load_append_only(source: DataFrame, table: str, run_date, cursor: str = "id"
 
 def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
                 cursor: str = "updated_at", order: Order = CHANGE_ORDER,
-                strategy: str = "merge"):
+                strategy: str = "merge", buckets: int = 64):
     """Load the newest version per key into a current-state table; return the mark used.
 
     Selects source rows with ``cursor >= mark`` (inclusive, to catch new rows
     sharing the last change time), keeps the newest per key, stages them once,
-    and applies them by ``merge`` (anti join + union) or ``join`` (full outer
-    join). Each kept row replaces the target row of its key in all columns.
-    The target is replaced by a staged swap; a backup left by an interrupted
-    run is restored first.
+    and applies them: ``merge`` (anti join + union) or ``join`` (full outer
+    join) rebuild the table and publish it by a staged swap, restoring a backup
+    left by an interrupted run first; ``buckets`` keeps the table in
+    ``buckets`` key-hash partitions and rewrites only the partitions the
+    changes touch (read it without the ``_bucket`` column). Each kept row
+    replaces the target row of its key in all columns.
     """
     spark = source.sparkSession
     restore_backup(spark, table)
@@ -83,7 +85,10 @@ def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
     mark = read_mark(spark.table(table), cursor) if exists else None
     staged_name = f"{table}{STAGING_SUFFIX}_changes_{run_tag()}"
     changes = stage(latest_per_key(since(source, cursor, mark), keys, order), staged_name)
-    if not exists:
+    if strategy == "buckets":
+        merge_into_buckets(changes, table, lambda current, new: merge(current, new, keys),
+                           list(keys), buckets)
+    elif not exists:
         save_table(changes, table)
     else:
         target = spark.table(table)
