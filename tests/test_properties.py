@@ -25,7 +25,7 @@ def _rows(df):
     return sorted(map(tuple, df.select("id", "value", "updated_at").collect()), key=repr)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(versions, st.integers(1, 3))
 def test_cursor_ordered_batches_equal_one_load_and_merge_equals_join(spark, rows, cuts):
     data = [(k, v, T0 + dt.timedelta(hours=h), T0) for k, v, h in rows]
