@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import scratch_root
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -51,6 +53,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, node: str = "node
     ignored. The loop on the driver only compares a count and a checksum per
     round.
     """
+    scratch_root(edges.sparkSession)  # make sure a shared checkpoint folder is set
     e = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
               .select(F.col(src).alias("u"), F.col(dst).alias("v")))
     nodes = e.select(F.col("u").alias(node)).unionByName(e.select(F.col("v").alias(node))).distinct()

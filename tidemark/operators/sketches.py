@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import scratch_root
+
 
 def approx_distinct(df: DataFrame, keys: Sequence, column: str, name: str,
                     rsd: float = 0.01) -> DataFrame:
@@ -62,6 +64,7 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.0075,
     [f - epsilon*N, f] for true count f and N rows, so every key above
     ``support + epsilon`` is listed and none below ``support`` is.
     """
+    scratch_root(df.sparkSession)  # make sure a shared checkpoint folder is set
     summaries = df.select(key).mapInPandas(
         _partition_summary(key, epsilon), "key long, count long, is_total boolean")
     # The merged summary is small (at most 1/epsilon keys per task); writing it to
