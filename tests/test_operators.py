@@ -110,7 +110,10 @@ def test_rank_versions_law_and_hot_key(spark):
 def test_latest_per_key_is_an_aggregate_not_a_window(spark):
     df = spark.createDataFrame([(1, "a", None, None)], CHANGE_LOG)
     plan = plan_of(latest_per_key(df))
-    assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+    aggregates = sum(plan.count(a) for a in ("HashAggregate", "SortAggregate"))
+    # A partial aggregate before the exchange and a final one after it: a hot
+    # key is reduced in every task before anything is shuffled.
+    assert aggregates >= 2 and "Exchange" in plan
     assert "Window" not in plan
 
 
