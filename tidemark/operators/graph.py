@@ -25,8 +25,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = _both_ways(edges)
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Duplicate links are harmless here; the Small-Star step that follows
+    # removes them in its own shuffle.
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
-                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+                .select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
