@@ -125,3 +125,28 @@ def test_range_predicates_cover_every_value_once(spark, values, lower, upper, pa
     assert tagged.count() == len(values)
     assert sorted(map(repr, (r[0] for r in tagged.select("id").collect()))) == \
         sorted(map(repr, values))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "B"])),
+                          st.one_of(st.none(), st.integers(0, 90)),
+                          st.integers(0, 3)), min_size=1, max_size=30), st.integers(1, 4))
+def test_version_ranks_match_a_sort_per_key(spark, rows, parts):
+    from tidemark.operators.versions import rank_versions
+    data = [(k, v, None if m is None else T0 + dt.timedelta(minutes=37 * m),
+             T0 + dt.timedelta(seconds=a)) for k, v, m, a in rows]
+    ranked = rank_versions(spark.createDataFrame(data, CHANGE_LOG).repartition(parts)).collect()
+
+    def newest_first(r):
+        u, i, v = r[2], r[3], r[1]
+        return ((u is not None, u or T0), i, (v is not None, v or ""))
+
+    by_key = {}
+    for r in data:
+        by_key.setdefault(r[0], []).append(r)
+    for k, group in by_key.items():
+        expected = sorted(group, key=newest_first, reverse=True)
+        got = sorted((r for r in ranked if r["id"] == k), key=lambda r: r["version_rank"])
+        assert [r["version_rank"] for r in got] == list(range(1, len(group) + 1))
+        assert [tuple(r)[:4] for r in got] == [tuple(r) for r in expected]
