@@ -17,17 +17,20 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, St
 from tidemark import loads as L
 from tidemark.functions.ordering import first_per_key
 from tidemark.operators.profile import split_valid
-from tidemark.operators.versions import latest_per_key
+from tidemark.operators.versions import latest_per_key, merge
 from tidemark.plans.common import table
 from tidemark.session import fresh_database, fresh_dir
 from tidemark.sinks.files import append_dataset, land_batch, land_batches
-from tidemark.sinks.tables import save_table
+from tidemark.sinks.tables import merge_into_buckets, save_table
 from tidemark.sources.files import read_landing_zone, read_parquet, typed_batch
 from tidemark.sources.jdbc import read_in_ranges
 from tidemark.sources.schemas import ID_VALUE, PEOPLE, RATING_TABLES
 
 DAY_MS = L.DAY_MS
 
+# Key-hash buckets of a bucketed current-state table.
+BUCKETS = 16
+
 
 def build_landing_zone(spark: SparkSession, base_dir: str, root: str | None = None) -> str:
     """Land every batch of ``landing_rows`` under a fresh root, with its file time; return the root."""
@@ -115,9 +118,13 @@ def _load_latest(spark: SparkSession, base_dir: str, strategy: str) -> DataFrame
     target = f"{fresh_database(spark, 'latest')}.current_state"
     last = _last_day(cl, F.to_date("inserted_at"))
     backfill = L.backfill_latest(cl, before=last)
-    save_table(backfill, target)
-    L.load_latest(cl, target, strategy=strategy)
-    return spark.table(target)
+    if strategy == "buckets":
+        merge_into_buckets(backfill, target, lambda current, new: merge(current, new), ["id"],
+                           BUCKETS)
+    else:
+        save_table(backfill, target)
+    L.load_latest(cl, target, strategy=strategy, buckets=BUCKETS)
+    return spark.table(target).select(*cl.columns)
 
 
 def load_latest_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,6 +137,15 @@ def load_latest_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load_latest(spark, base_dir, "join")
 
 
+def load_latest_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily current-state load kept in key-hash buckets, rewriting only touched buckets.
+
+    Same result as :func:`load_latest_merge`; the table layout lets a run on a
+    very large table rewrite only the buckets its changes fall into.
+    """
+    return _load_latest(spark, base_dir, "buckets")
+
+
 def load_latest_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-state table after daily arrival-cursor loads with per-key version merges."""
     cl = table(spark, base_dir, "change_log")
@@ -339,6 +355,8 @@ LOAD_LATEST_MERGE_SQL = f"""
 
 LOAD_LATEST_JOIN_SQL = LOAD_LATEST_MERGE_SQL
 
+LOAD_LATEST_BUCKETS_SQL = LOAD_LATEST_MERGE_SQL
+
 LOAD_LATEST_BY_ARRIVAL_SQL = _CURRENT_STATE_SQL
 
 MISSED_LATEST_VERSIONS_SQL = f"""
