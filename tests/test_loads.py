@@ -263,3 +263,13 @@ def test_arrival_mark_covers_every_applied_row(spark, db):
     L.load_latest_by_arrival(src, target)
     assert table_property(spark, target, L.ARRIVAL_MARK) == "2023-01-03 00:00:00"
     assert rows_of(spark.table(target), "id", "value") == [(1, "new")]
+
+
+def test_zone_aware_timestamp_marks_round_trip(spark, db):
+    from tidemark.operators.marks import read_mark, since
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, value string").withColumn(
+        "ts", F.timestamp_micros(F.when(F.col("id") == 1, F.lit(1_700_000_000_123_456))
+                                 .otherwise(F.lit(1_700_000_100_000_000))))
+    mark = read_mark(df.where("id = 1"), "ts")
+    assert mark == 1_700_000_000_123_456
+    assert sorted(r["id"] for r in since(df, "ts", mark).collect()) == [1, 2]

@@ -22,7 +22,13 @@ def high_water_mark(df: DataFrame, *cursors: str, names: dict | None = None) ->
 
 
 def read_mark(df: DataFrame, cursor: str):
-    """The mark of one cursor as a Python value, or None for an empty target."""
+    """The mark of one cursor as a Python value, or None for an empty target.
+
+    A zone-aware ``TIMESTAMP`` mark is returned as epoch microseconds, so the
+    driver's local zone never touches it; :func:`typed_literal` turns it back.
+    """
+    if isinstance(df.schema[cursor].dataType, TimestampType):
+        return df.agg(F.max(F.unix_micros(F.col(cursor))).alias("m")).first()["m"]
     return df.agg(F.max(cursor).alias("m")).first()["m"]
 
 
@@ -36,6 +42,8 @@ def typed_literal(value, dtype: DataType) -> Column:
     if isinstance(dtype, TimestampNTZType):
         return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(dtype, TimestampType):
+        if isinstance(value, int):
+            return F.timestamp_micros(F.lit(value))
         if value.tzinfo is None:
             value = value.astimezone()
         micros = int(value.timestamp() * 1_000_000)
