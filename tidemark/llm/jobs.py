@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, sharding
+from tidemark.llm import annsearch, editprints, mixing, packing, sharding, simhash, toxicity
 from tidemark.llm.common import staged, word_count
 
 
@@ -60,3 +60,48 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"), F.md5(text).alias("group"), word_count(text).alias("words"))
     return sharding.shard(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                                        F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents by SimHash over four-word shingles, at most four bits apart.
+
+    One row per document: doc_id, fingerprint (16 hex digits) and component_id,
+    the smallest doc_id that it hangs together with.
+    """
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    hexed = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash.component_ids(simhash.near_duplicates(docs)).select("doc_id", hexed.alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones.
+
+    One row per document: doc_id, held_out (not learnt from, by a checksum of
+    doc_id), score and predicted.
+    """
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How like each document's fingerprint is to that of an edited copy and of the next document.
+
+    The edited copy ends with the beginning of the next document (by doc_id)
+    instead of its own last quarter. One row per document: doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint (hex), near_edited and near_next.
+    """
+    compared = editprints.edited_likeness(_table(spark, folder, "documents").withColumn("doc_id", F.col("doc_id").cast("long")))
+    return compared.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings: pairs with a cosine of 0.95 or more, whatever their labels.
+
+    One row per vector: vec_id, n_links (other vectors linked to it), component_id
+    (the smallest vec_id it hangs together with) and kept (whether it is that one).
+    """
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").cast("long"), "embedding")
+    return annsearch.near_duplicates(vectors).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
