@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import annsearch, editprints, mixing, packing, sharding, simhash, toxicity
+from tidemark.llm import annsearch, compression, editprints, mixing, packing, sharding, simhash, toxicity
 from tidemark.llm.common import staged, word_count
 
 
@@ -105,3 +105,16 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").cast("long"), "embedding")
     return annsearch.near_duplicates(vectors).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a language model learnt from four fifths of them.
+
+    One row per document: doc_id, held_out (not learnt from, by a checksum of
+    doc_id), n_tokens, n_known, train_tokens, base_score (smoothed word
+    frequencies) and score (the byte model), both as log10 probabilities.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    held_out = F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 1, F.lit(False))
+    docs = _table(spark, folder, "documents").select(doc_id.alias("doc_id"), held_out.alias("held_out"), "text")
+    return compression.score(docs, compression.fit(docs.where(~F.col("held_out"))))
