@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import annsearch, compression, editprints, mixing, packing, sharding, simhash, toxicity
+from tidemark.llm import annsearch, compression, editprints, linededup, mixing, packing, pagetext, sharding, simhash, toxicity
 from tidemark.llm.common import staged, word_count
 
 
@@ -118,3 +118,19 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 1, F.lit(False))
     docs = _table(spark, folder, "documents").select(doc_id.alias("doc_id"), held_out.alias("held_out"), "text")
     return compression.score(docs, compression.fit(docs.where(~F.col("held_out"))))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page: page_id, url, text and n_chars (its code points)."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return pagetext.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that an earlier document has, give or take two characters.
+
+    One row per document: doc_id, text (what is left), n_removed (lines) and n_chars.
+    """
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    return linededup.deduplicate(docs).select("doc_id", "text", F.col("_removed").alias("n_removed"),
+                                              F.length("text").cast("long").alias("n_chars"))
