@@ -84,7 +84,7 @@ def mix(docs: DataFrame, most: float = 2.0, **options) -> DataFrame:
     copies = (queue(sized.withColumn("size", word_count(F.col("text"))), most=most, **options)
               .withColumn("_copy", F.explode(F.array(*[F.struct(
                   _due(t).alias("due"),
-                  ((F.col("queued") + t * F.col("source_size") + F.col("size")) / F.col("target")).alias("finish"),
+                  F.try_divide(F.col("queued") + t * F.col("source_size") + F.col("size"), F.col("target")).alias("finish"),
                   F.lit(t).alias("turn")) for t in turns])))
               .where((F.col("_copy.due") > 0) | ((F.col("size") == 0) & (F.col("_copy.turn") == 0))))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))

@@ -3,7 +3,7 @@
 A page is a row of tokens: its elements, told apart by their path, and its
 blocks of text, by path and wording. Over the pages of a host, each token has
 an occurrence vector: how often it occurs in each page. Tokens with equal
-vectors form a class; a class is valid if it occurs once on each of most pages,
+vectors form a class; a class is valid if it is on most pages, equally often,
 and nested if the elements around it are in valid classes too. The nested classes
 are the host's template, and what pages hold beside it are its slots.
 
@@ -129,9 +129,9 @@ def templates(pages: DataFrame) -> DataFrame:
                          F.count(F.lit(1)).alias("pages")))
     counted = staged(counted.where(F.col("pages") >= LEAST_PAGES / 2), "tokens")
     hosts = counted.where("token = 0").select("host", F.col("pages").alias("_all"))
-    once = (counted.where("token != 0").join(hosts, "host")
-                   .where((F.col("_all") >= LEAST_PAGES) & (F.col("times") == F.col("pages")) & (2 * F.col("pages") > F.col("_all"))))
-    classes = once.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"), F.collect_set("inside").alias("inside"))
+    steady = (counted.where("token != 0").join(hosts, "host")
+                   .where((F.col("_all") >= LEAST_PAGES) & (F.col("times") % F.col("pages") == 0) & (2 * F.col("pages") > F.col("_all"))))
+    classes = steady.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"), F.collect_set("inside").alias("inside"))
     # At most twice as many tokens as a page has are on most pages, so a host's template is as small as its pages.
     valid = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"), F.collect_list(F.struct("tokens", "inside")).alias("classes"))
     nested = F.filter("classes", lambda c: F.size(F.array_except(c["inside"], F.array_union("template", F.array(F.lit(_token("")))))) == 0)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import running_total, staged
 
 SIZES = ["size", "words", "rows"]
+#: How much each counts in the dot product: bytes decide, the others break near ties.
+WEIGHTS = np.array([8.0, 1.0, 1.0])
 
 
 def place(items: np.ndarray, shards: int) -> np.ndarray:
@@ -26,7 +28,7 @@ def place(items: np.ndarray, shards: int) -> np.ndarray:
     chosen = np.zeros(len(items), np.int64)
     residual = np.full((shards, items.shape[1]), 1 / shards)
     for i in np.argsort(-items.max(1), kind="stable"):
-        chosen[i] = np.argmax(residual @ items[i])
+        chosen[i] = np.argmax(residual @ (WEIGHTS * items[i]))
         residual[chosen[i]] -= items[i]
     return chosen
 
