@@ -212,7 +212,7 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
 
     def add(batches):
         trie, keys, counts = shared.value
-        for batch in batches:
+        for batch in (batch.slice(at, 512) for batch in batches for at in range(0, len(batch), 512)):
             texts = [(x.as_py() or b"").lower() for x in batch.column(len(rest)).cast(pa.binary())]
             split = [text.split() for text in texts]
             numbers: dict[bytes, int] = {}
