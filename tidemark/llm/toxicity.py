@@ -95,7 +95,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, width: int = 4, epochs: in
     return share, float(bias[1] - bias[0])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> tuple[np.ndarray, float]:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> tuple[np.ndarray, float]:
     """Fit the model on at most ``sample`` documents with a label in ``labels`` (doc_id, toxic)."""
     drawn = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -103,13 +103,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> tuple[np.ndar
     def bags(batches):
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([bag(x.as_py()).tobytes() for x in texts])],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([bag(x.as_py()) for x in texts], pa.list_(pa.int32()))],
                                              ["toxic", "bag"])
 
     drawn = staged(drawn.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "labels")
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text")
-                .mapInArrow(bags, "toxic int, bag binary").toArrow())
-    return train([np.frombuffer(x.as_py(), np.int32) for x in rows.column("bag")],
+                .mapInArrow(bags, "toxic int, bag array<int>").toArrow())
+    bags = [part for chunk in rows.column("bag").chunks if len(chunk)  # views, not copies
+            for part in np.split(chunk.values.to_numpy(), chunk.offsets.to_numpy()[1:-1])]
+    return train(bags,
                  rows.column("toxic").to_numpy().astype(np.int64))
 
 
