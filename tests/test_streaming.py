@@ -121,10 +121,11 @@ def test_file_stream_loads_each_file_once_including_late_ones(spark):
     # Late files: one older than, one equal to the file already loaded.
     land_batch(spark.createDataFrame([(3, "c")], ID_VALUE), root, "old.parquet", 1700000000000)
     land_batch(spark.createDataFrame([(4, "d")], ID_VALUE), root, "batch_2", 1700000060000)
+    land_batch(spark.createDataFrame([(5, "e")], ID_VALUE), root, "from_1970", 1000)
     S.stream_new_files(spark, root, target, ID_VALUE, ckpt)
     got = sorted(map(tuple, spark.table(target).collect()))
     assert got == [(1, "a", 1700000060000), (2, "b", 1700000060000), (3, "c", 1700000000000),
-                   (4, "d", 1700000060000)]
+                   (4, "d", 1700000060000), (5, "e", 1000)]
 
 
 def test_stream_validation_routes_every_row_once(spark):

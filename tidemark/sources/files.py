@@ -81,9 +81,6 @@ def read_landing_zone(spark: SparkSession, root: str, schema: StructType,
     df = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root))
     if after_ms is not None:
         df = df.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(after_ms)))
-    # Many small batch files would each become a task; merge splits (no shuffle)
-    # down to one task per core at most.
-    df = df.coalesce(spark.sparkContext.defaultParallelism)
     extra = []
     if file_time:
         extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))

@@ -24,10 +24,10 @@ from tidemark.session import session_conf
 from tidemark.sources.files import batch_of_file
 from tidemark.sinks.tables import BUCKET, merge_into_buckets
 
-# The file source forgets files older than this relative to the newest file it
-# has seen. Late batches can carry file times weeks older than their
-# neighbours, so the window is wide; its cost is the size of the seen-files log.
-MAX_FILE_AGE = "3650d"
+# The file source passes over files older than this relative to the newest file
+# it has seen. Copied and unpacked files can carry any time since 1970, so the
+# limit lies beyond that; its cost is the size of the seen-files log.
+MAX_FILE_AGE = "100000d"
 
 
 def _run(writer, checkpoint: str):
@@ -47,7 +47,7 @@ def read_file_stream(spark: SparkSession, root: str, schema: StructType,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = _packed(reader.parquet(root))
+    df = reader.parquet(root)
     extra = []
     if file_time:
         extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))
@@ -63,18 +63,7 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _packed(reader.parquet(folder))
-
-
-def _packed(df: DataFrame) -> DataFrame:
-    """Merge the scan's file splits into at most one task per core.
-
-    Landing zones hold many small files, and the file scan opens each small
-    file as its own task; merging splits (no shuffle) keeps the task count and
-    the number of files the sink writes per micro-batch near the core count.
-    Large files keep their normal splits when they already fill the cores.
-    """
-    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    return reader.parquet(folder)
 
 
 def stream_to_table(stream: DataFrame, table: str, checkpoint: str,
