@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark import loads as L
 from tidemark.session import fresh_database, fresh_dir, HadoopFS
-from tidemark.sinks.files import land_batch
-from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX, run_tag
+from tidemark.sinks.files import land_batch, land_batches
+from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX, overwrite_rows, run_tag
+from tidemark.sources.files import read_landing_zone
 from tidemark.sources.schemas import CHANGE_LOG, ID_VALUE
 
 T = dt.datetime
@@ -27,15 +28,20 @@ def db(spark):
     return fresh_database(spark, "test")
 
 
-# A change log delivered in two batches: a superseded version, a new key
-# exactly at the mark, and updates.
-BATCH_1 = [(1, "a1", T(2023, 1, 1, 0, 0, 0)), (2, "b1", T(2023, 1, 1, 0, 0, 1)),
-           (3, "c1", T(2023, 1, 1, 0, 0, 1)), (2, "b2", T(2023, 1, 1, 0, 0, 2))]
-BATCH_2 = [(5, "e1", T(2023, 1, 1, 0, 0, 2)), (3, "c2", T(2023, 1, 1, 0, 0, 3)),
-           (1, "a2", T(2023, 1, 2, 0, 0, 4)), (3, "c3", T(2023, 1, 2, 0, 0, 5))]
+# Trees of a made-up survey, told in two deliveries. The first supersedes two
+# of its own versions; the second starts with a new tree exactly at the mark and
+# corrects one tree three times.
+BATCH_1 = [(90, "fir", T(2024, 3, 4, 12, 0)), (42, "oak", T(2024, 3, 5, 8, 30)),
+           (17, "elm", T(2024, 3, 5, 9, 15)), (17, "elm, old", T(2024, 3, 6, 6, 45)),
+           (42, "oak, felled", T(2024, 3, 6, 7, 0))]
+BATCH_2 = [(90, "pine", T(2024, 3, 8, 10, 5)), (8, "ash", T(2024, 3, 6, 7, 0)),
+           (90, "larch", T(2024, 3, 9, 16, 20)), (17, "elm, gone", T(2024, 3, 7, 11, 0)),
+           (90, "spruce", T(2024, 3, 8, 18, 40))]
+STATE_1 = [(17, "elm, old"), (42, "oak, felled"), (90, "fir")]
+STATE_2 = [(8, "ash"), (17, "elm, gone"), (42, "oak, felled"), (90, "larch")]
 
 
-def change_df(spark, rows, arrival=T(2023, 1, 3)):
+def change_df(spark, rows, arrival=T(2024, 3, 10)):
     return spark.createDataFrame([(i, v, u, arrival) for i, v, u in rows], CHANGE_LOG)
 
 
@@ -44,13 +50,12 @@ def test_latest_load_two_runs_and_rerun(spark, db, strategy):
     target = f"{db}.state_{strategy}"
     first = change_df(spark, BATCH_1)
     assert L.load_latest(first, target, strategy=strategy) is None
-    assert rows_of(spark.table(target), "id", "value") == [(1, "a1"), (2, "b2"), (3, "c1")]
+    assert rows_of(spark.table(target), "id", "value") == STATE_1
     both = first.unionByName(change_df(spark, BATCH_2))
     L.load_latest(both, target, strategy=strategy)
-    expected = [(1, "a2"), (2, "b2"), (3, "c3"), (5, "e1")]
-    assert rows_of(spark.table(target), "id", "value") == expected
+    assert rows_of(spark.table(target), "id", "value") == STATE_2
     L.load_latest(both, target, strategy=strategy)
-    assert rows_of(spark.table(target), "id", "value") == expected
+    assert rows_of(spark.table(target), "id", "value") == STATE_2
 
 
 @pytest.mark.parametrize("strategy", ["merge", "join", "buckets"])
@@ -86,7 +91,7 @@ def test_interrupted_swap_is_restored(spark, db):
     spark.sql(f"ALTER TABLE {target} RENAME TO {target}{BACKUP_SUFFIX}_{tag}")
     spark.createDataFrame([], CHANGE_LOG).write.saveAsTable(f"{target}{STAGING_SUFFIX}_{tag}")
     L.load_latest(change_df(spark, BATCH_1), target)
-    assert rows_of(spark.table(target), "id", "value") == [(1, "a1"), (2, "b2"), (3, "c1")]
+    assert rows_of(spark.table(target), "id", "value") == STATE_1
     assert not spark.catalog.tableExists(f"{target}{BACKUP_SUFFIX}_{tag}")
     # Another run's leftover is never dropped.
     assert spark.catalog.tableExists(f"{target}{STAGING_SUFFIX}_{tag}")
@@ -126,10 +131,10 @@ def test_append_only_filter_reaches_the_scan(spark, db, tmp_path):
 def test_file_loads_skip_old_files_and_late_equal_files(spark, db):
     root = fresh_dir(spark, "zone")
     target = f"{db}.files"
-    land_batch(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], ID_VALUE), root, "batch_1",
+    land_batch(spark.createDataFrame([(310, "north"), (305, "south")], ID_VALUE), root, "batch_1",
                1700000000000)
     L.load_new_files(spark, root, target, ID_VALUE)
-    land_batch(spark.createDataFrame([(4, "d"), (5, "e"), (6, "f")], ID_VALUE), root, "batch_2",
+    land_batch(spark.createDataFrame([(n, f"post {n}") for n in (70, 71, 310, 400)], ID_VALUE), root, "batch_2",
                1700000060000)
     assert L.load_new_files(spark, root, target, ID_VALUE) == 1700000000000
     assert spark.table(target).count() == 6
@@ -140,7 +145,7 @@ def test_file_loads_skip_old_files_and_late_equal_files(spark, db):
     L.load_new_files(spark, root, target, ID_VALUE)
     assert spark.table(target).count() == 6
     # A bare file with a wider id and a newer time loads; ids repeat (no dedup).
-    wide = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], ID_VALUE)
+    wide = spark.createDataFrame([(71, "moved"), (70, None), (512, "new")], ID_VALUE)
     land_batch(wide, root, "extract_1.parquet", 1700000120000)
     L.load_new_files(spark, root, target, ID_VALUE)
     assert spark.table(target).count() == 9
@@ -273,3 +278,44 @@ def test_zone_aware_timestamp_marks_round_trip(spark, db):
     mark = read_mark(df.where("id = 1"), "ts")
     assert mark == 1_700_000_000_123_456
     assert sorted(r["id"] for r in since(df, "ts", mark).collect()) == [1, 2]
+
+
+def test_batch_has_its_file_time_when_it_appears(spark, monkeypatch):
+    root = fresh_dir(spark, "zone")
+    seen = []
+    rename = HadoopFS.rename
+
+    def watched(self, src, dst):
+        done = rename(self, src, dst)
+        seen.extend(read_landing_zone(spark, root, ID_VALUE).select("creation_time").distinct().collect())
+        return done
+
+    monkeypatch.setattr(HadoopFS, "rename", watched)
+    land_batch(spark.createDataFrame([(1, "a")], ID_VALUE), root, "old", 86_400_000)
+    rows = spark.createDataFrame([("x", 172_800_000, 1, "a"), ("y", 259_200_000, 2, "b"), ("y", 345_600_000, 3, "c")],
+                                 "batch string, file_time_ms long, id long, value string")
+    land_batches(rows, root)
+    assert {r[0] for r in seen} == {86_400_000, 172_800_000, 259_200_000, 345_600_000}
+
+
+def test_first_load_goes_on_after_a_killed_one(spark, db):
+    location = spark.catalog.getDatabase(db).locationUri
+    HadoopFS(spark, location).mkdirs(f"{location}/started/_temporary")
+    L.load_append_only(spark.createDataFrame([(1, "a")], ID_VALUE), f"{db}.started", dt.date(2024, 1, 1))
+    assert spark.table(f"{db}.started").count() == 1
+
+
+def test_append_only_load_restores_an_interrupted_swap(spark, db):
+    target = f"{db}.appended"
+    source = spark.createDataFrame([(1, "a"), (2, "b")], ID_VALUE)
+    L.load_append_only(source, target, dt.date(2024, 1, 1))
+    spark.sql(f"ALTER TABLE {target} RENAME TO {target}{BACKUP_SUFFIX}_{run_tag()}")
+    L.load_append_only(source, target, dt.date(2024, 1, 2))
+    assert rows_of(spark.table(target), "id", "extract_date") == [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 1))]
+
+
+def test_failed_overwrite_keeps_the_rows(spark, db):
+    spark.range(2).write.saveAsTable(f"{db}.kept")
+    with pytest.raises(Exception, match="no such row"):
+        overwrite_rows(spark.range(3).withColumn("id", F.expr("if(id = 2, raise_error('no such row'), id)").cast("long")), f"{db}.kept")
+    assert spark.table(f"{db}.kept").count() == 2

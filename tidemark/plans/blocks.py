@@ -66,10 +66,9 @@ def table_view_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def people_batch_write(spark: SparkSession, base_dir: str) -> DataFrame:
-    """People with a valid age written as one named batch and read back."""
+    """People written as one named batch and read back."""
     root = fresh_dir(spark, "batches")
-    adults = typed_people(spark, base_dir).where(F.col("age").between(0, 150))
-    land_batch(adults, root, "people_batch")
+    land_batch(typed_people(spark, base_dir), root, "people_batch")
     return read_parquet(spark, f"{root}/people_batch", PEOPLE)
 
 
@@ -232,7 +231,7 @@ SCAN_NEW_FILES_SQL = """
                           FROM landing_rows)"""
 RANGED_SOURCE_READ_SQL = "SELECT * FROM append_source"
 TABLE_VIEW_SCAN_SQL = "SELECT coach_id, short_name, nationality FROM coaches"
-PEOPLE_BATCH_WRITE_SQL = "SELECT name, age, city FROM people WHERE age BETWEEN 0 AND 150"
+PEOPLE_BATCH_WRITE_SQL = "SELECT name, age, city FROM people"
 DATASET_APPEND_SQL = "SELECT id, value FROM landing_rows"
 TABLE_FULL_LOAD_SQL = "SELECT * FROM teams"
 TABLE_CREATE_OR_APPEND_SQL = "SELECT * FROM change_log"

@@ -71,13 +71,14 @@ def append_to_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append directory-batch rows (narrow id where it fits), then bare-file rows, and read back."""
     rows = table(spark, base_dir, "landing_rows")
     root = fresh_dir(spark, "dataset")
-    first = rows.where(F.col("batch").startswith("batch_")).select("id", "value")
+    narrow_batch = F.coalesce(F.col("batch").startswith("batch_"), F.lit(False))
+    first = rows.where(narrow_batch).select("id", "value")
     bounds = first.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
     fits = bounds["lo"] is None or (-(1 << 31) <= bounds["lo"] and bounds["hi"] < (1 << 31))
     narrow = StructType([StructField("id", IntegerType() if fits else LongType(), True),
                          StructField("value", StringType(), True)])
     append_dataset(first.select(F.col("id").cast(narrow["id"].dataType), "value"), root)
-    later = rows.where(F.col("batch").startswith("extract_")).select("id", "value")
+    later = rows.where(~narrow_batch).select("id", "value")
     append_dataset(later, root)
     return read_parquet(spark, root, ID_VALUE)
 

@@ -319,15 +319,6 @@ TEAM_RATING_CHANGES_SQL = """
                 ELSE coach_id IS DISTINCT FROM lag(coach_id) OVER w END AS coach_changed
     FROM t WINDOW w AS (PARTITION BY team_id ORDER BY edition)"""
 
-TOP_PLAYERS_OF_TOP_TEAMS_SQL = """
-    SELECT t.team_name, p.short_name AS player_short_name, p.long_name AS player_long_name,
-           c.short_name AS coach_short_name, c.long_name AS coach_long_name,
-           p.overall AS player_overall, t.overall AS team_overall
-    FROM players p, teams t, coaches c
-    WHERE p.overall = (SELECT max(overall) FROM players)
-      AND t.overall = (SELECT max(overall) FROM teams)
-      AND p.club_team_id = t.team_id AND t.coach_id = c.coach_id"""
-
 TOP_PLAYERS_SAME_EDITION_SQL = """
     SELECT t.team_name, p.short_name AS player_short_name, p.long_name AS player_long_name,
            p.overall AS player_overall, t.overall AS team_overall,

@@ -4,8 +4,8 @@ Everything the library writes on its own behalf (staging tables, landing zones
 built for a job, stream checkpoints) goes under the folder the session names in
 ``spark.checkpoint.dir``. On a cluster that folder is shared storage, so every
 executor and a restarted driver see the same files. When a session has no
-checkpoint folder (a laptop or a test), one is derived from the warehouse
-location, which is shared storage by definition.
+checkpoint folder, a local one derives it from the warehouse location; on a
+cluster that may be a folder of one machine, so the setting is required.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tidemark_scratch"
         spark.sparkContext.setCheckpointDir(root)

@@ -20,6 +20,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import HadoopFS
+
 STAGING_SUFFIX = "__staging"
 BACKUP_SUFFIX = "__backup"
 
@@ -49,6 +51,17 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def _set_leftover_aside(spark: SparkSession, table: str) -> None:
+    """Rename the folder that a killed first write of ``table`` has left, if the catalog has no such table."""
+    db, name = _split(table)
+    if table_exists(spark, table):
+        return
+    location = f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name.lower()}"
+    fs = HadoopFS(spark, location)
+    if fs.exists(location):
+        fs.rename(location, f"{location}__leftover_{run_tag()}")
+
+
 def save_table(df: DataFrame, table: str, properties: dict | None = None) -> None:
     """Create ``table`` from ``df``, or replace it safely when it already exists."""
     spark = df.sparkSession
@@ -57,6 +70,7 @@ def save_table(df: DataFrame, table: str, properties: dict | None = None) -> Non
     if table_exists(spark, table):
         replace_table(df, table, properties)
         return
+    _set_leftover_aside(spark, table)
     df.write.format("parquet").saveAsTable(table)
     _set_properties(spark, table, properties)
 
@@ -64,11 +78,12 @@ def save_table(df: DataFrame, table: str, properties: dict | None = None) -> Non
 def append_table(df: DataFrame, table: str) -> None:
     """Append to ``table`` (columns matched by name), creating it on the first call."""
     spark = df.sparkSession
-    _split(table)
+    restore_backup(spark, table)
     if table_exists(spark, table):
         target_cols = spark.table(table).columns
         df.select(*target_cols).write.mode("append").saveAsTable(table)
     else:
+        _set_leftover_aside(spark, table)
         df.write.format("parquet").saveAsTable(table)
 
 
@@ -76,11 +91,14 @@ def overwrite_rows(df: DataFrame, table: str) -> None:
     """Replace every row of an existing table, keeping its definition.
 
     ``insertInto`` matches columns by position, so the rows are first put in
-    the target's column order by name.
+    the target's column order by name. They are computed into a staging table
+    before the target is touched, so a failed computation leaves it as it was.
     """
     spark = df.sparkSession
-    target_cols = spark.table(table).columns
-    df.select(*target_cols).write.insertInto(table, overwrite=True)
+    staging = f"{table}{STAGING_SUFFIX}_{run_tag()}"
+    df.select(*spark.table(table).columns).write.format("parquet").saveAsTable(staging)
+    spark.table(staging).write.insertInto(table, overwrite=True)
+    spark.sql(f"DROP TABLE {staging}")
 
 
 def _set_properties(spark: SparkSession, table: str, properties: dict | None) -> None:
