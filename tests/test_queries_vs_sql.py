@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from tidemark.plans import blocks, changes, loads, ratings
+from tidemark.plans import blocks, changes, corrections, growth, loads, ratings
 
 from oracle import assert_same, duck
 
-MODULES = [blocks, changes, loads, ratings]
+MODULES = [blocks, changes, corrections, growth, loads, ratings]
 CASES = [(m, const[: -len("_SQL")].lower(), const)
          for m in MODULES for const in dir(m)
          if const.endswith("_SQL") and not const.startswith("_")

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.ordering import CHANGE_ORDER, Order, first_per_key
+from tidemark.functions.ordering import CHANGE_ORDER, Order, first_per_key, order_key
+from tidemark.operators.joins import sized
 from tidemark.operators.marks import after, read_mark, since, with_extract_date
 from tidemark.operators.versions import latest_per_key, merge, merge_newest, upsert_by_join
 from tidemark.sinks.tables import (
@@ -69,7 +70,8 @@ def load_append_only(source: DataFrame, table: str, run_date, cursor: str = "id"
 
 def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
                 cursor: str = "updated_at", order: Order = CHANGE_ORDER,
-                strategy: str = "merge", buckets: int = 64):
+                strategy: str = "merge", buckets: int = 64,
+                update_columns: Sequence[str] | None = None):
     """Load the newest version per key into a current-state table; return the mark used.
 
     Selects source rows with ``cursor >= mark`` (inclusive, to catch new rows
@@ -79,8 +81,12 @@ def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
     left by an interrupted run first; ``buckets`` keeps the table in
     ``buckets`` key-hash partitions and rewrites only the partitions the
     changes touch (read it without the ``_bucket`` column). Each kept row
-    replaces the target row of its key in all columns.
+    replaces the target row of its key in all columns, or only in
+    ``update_columns``; new keys are inserted whole. The columns to update must
+    include ``cursor``, from which the next run takes its mark.
     """
+    if update_columns is not None and cursor not in update_columns:
+        raise ValueError(f"the columns to update must include the cursor {cursor!r}")
     spark = source.sparkSession
     restore_backup(spark, table)
     exists = table_exists(spark, table)
@@ -88,14 +94,14 @@ def load_latest(source: DataFrame, table: str, keys: Sequence[str] = ("id",),
     staged_name = f"{table}{STAGING_SUFFIX}_changes_{run_tag()}"
     changes = stage(latest_per_key(since(source, cursor, mark), keys, order), staged_name)
     if strategy == "buckets":
-        merge_into_buckets(changes, table, lambda current, new: merge(current, new, keys),
+        merge_into_buckets(changes, table, lambda current, new: merge(current, new, keys, update_columns),
                            list(keys), buckets)
     elif not exists:
         save_table(changes, table)
     else:
         target = spark.table(table)
         combine = merge if strategy == "merge" else upsert_by_join
-        replace_table(combine(target, changes, keys), table)
+        replace_table(combine(target, changes, keys, update_columns), table)
     spark.sql(f"DROP TABLE IF EXISTS {staged_name}")
     return mark
 
@@ -144,38 +150,41 @@ def reload_current_state(source: DataFrame, table: str, keys: Sequence[str] = ("
 
 # ------------------------------------------------------------ set-based history
 
-def _marks_by_day(days: DataFrame, cursor: str) -> DataFrame:
-    """(day, mark): the largest cursor among rows of strictly earlier days.
+def with_day_marks(rows: DataFrame, day: Column, cursor: str) -> DataFrame:
+    """Add ``_day`` (the run day of each row) and ``_mark`` (the mark in force that day).
 
-    ``days`` has one row per day with its largest cursor; its size is the
-    number of calendar days in the history, independent of the row count.
+    The mark is the largest cursor among rows of strictly earlier days. There is
+    one for each calendar day in the history, however many rows it has.
     """
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select("day", F.max("_day_max").over(earlier).alias("_mark"))
-
-
-def with_day_marks(rows: DataFrame, day: Column, cursor: str) -> DataFrame:
-    """Add ``_day`` (the run day of each row) and ``_mark`` (the mark in force that day)."""
     dated = rows.withColumn("_day", day)
     days = dated.groupBy(F.col("_day").alias("day")).agg(F.max(cursor).alias("_day_max"))
-    marks = _marks_by_day(days, cursor)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = sized(days.select("day", F.max("_day_max").over(earlier).alias("_mark")))
     return dated.join(marks, dated["_day"] == marks["day"], "left").drop("day")
 
 
 def backfill_latest(changes: DataFrame, keys: Sequence[str] = ("id",),
                     cursor: str = "updated_at", arrival: str = "inserted_at",
-                    order: Order = CHANGE_ORDER, before=None) -> DataFrame:
+                    order: Order = CHANGE_ORDER, before=None,
+                    update_columns: Sequence[str] | None = None) -> DataFrame:
     """The current-state table that daily :func:`load_latest` runs would hold.
 
     One run per calendar day of ``arrival``; optional ``before`` (a date) keeps
     only runs of earlier days. A row is applied iff on its arrival day there
     was no mark yet or ``cursor >= mark``; the target holds the newest applied
-    row per key.
+    row per key. Columns outside ``update_columns`` stay as the key's first
+    applied day brought them.
     """
     rows = changes if before is None else changes.where(F.to_date(arrival) < F.lit(before).cast("date"))
     marked = with_day_marks(rows, F.to_date(arrival), cursor)
     applied = marked.where(F.col("_mark").isNull() | (F.col(cursor) >= F.col("_mark")))
-    return latest_per_key(applied.select(*changes.columns), keys, order)
+    kept = [c for c in changes.columns if update_columns is not None and c not in (*keys, *update_columns)]
+    if not kept:
+        return latest_per_key(applied.select(*changes.columns), keys, order)
+    mode, fields = order_key(applied, (("_day", "asc"), *order))
+    entered = (F.max if mode == "max" else F.min)(F.struct(*fields, F.struct(*kept).alias("_kept")))
+    newest = first_per_key(applied.select(*changes.columns, "_day"), list(keys), order, {"_entered": entered})
+    return newest.select(*[F.col(f"_entered._kept.{c}").alias(c) if c in kept else c for c in changes.columns])
 
 
 def append_history(source: DataFrame, cursor: str = "id", arrival: str = "inserted_at",

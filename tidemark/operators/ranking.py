@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import sized
+
 
 def measure_histogram(df: DataFrame, groups: Sequence[str], measure: str) -> DataFrame:
     """(group, measure value, rows with it, rows with a strictly larger value in the group)."""
@@ -32,10 +34,10 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], measure: str, k: int,
     """
     scored = df.where(F.col(measure).isNotNull())
     hist = measure_histogram(scored, groups, measure)
-    ranks = (hist.where(F.col("_above") < k)
-                 .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
-                         F.col(measure).alias("_m"),
-                         (F.col("_above") + 1).cast("int").alias(rank)))
+    ranks = sized(hist.where(F.col("_above") < k)
+                      .select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+                              F.col(measure).alias("_m"),
+                              (F.col("_above") + 1).cast("int").alias(rank)))
     on = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
     on.append(F.col(measure) == F.col("_m"))
     return scored.join(ranks, on).select(*scored.columns, rank)

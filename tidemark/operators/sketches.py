@@ -2,23 +2,16 @@
 
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters use a mergeable frequency summary: every task counts its own
-  rows and keeps only keys above a small share of them, the summaries are
-  merged by a small aggregate, and the estimate undercounts by at most
-  ``epsilon`` times the total. One pass over the data; the summary per task
-  holds at most ``1 / epsilon`` keys.
+* heavy hitters use Spark's frequent-item summaries (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import scratch_root
-
 
 def approx_distinct(df: DataFrame, keys: Sequence, column: str, name: str,
                     rsd: float = 0.01) -> DataFrame:
@@ -38,40 +31,15 @@ def approx_quantiles(df: DataFrame, keys: Sequence, column: str,
     return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(quantiles)])
 
 
-def _partition_summary(key: str, epsilon: float):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf[key].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        kept = counts[counts > epsilon * total]
-        yield pd.DataFrame({"key": kept.index.astype("int64"),
-                            "count": kept.values.astype("int64"),
-                            "is_total": False})
-        yield pd.DataFrame({"key": [0], "count": [total], "is_total": [True]})
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.0075,
-                  epsilon: float = 0.001, name: str = "est") -> DataFrame:
+                  tracked: int = 50_000, name: str = "est") -> DataFrame:
     """Keys whose estimated share of rows exceeds ``support``, with estimated counts.
 
-    ``key`` must be a non-NULL 64-bit integer column. The estimate lies in
-    [f - epsilon*N, f] for true count f and N rows, so every key above
-    ``support + epsilon`` is listed and none below ``support`` is.
+    NULL keys are not counted. The estimate's error shrinks with the number of
+    keys that a summary tracks, to a few parts in ``tracked`` of all rows.
     """
-    scratch_root(df.sparkSession)  # make sure a shared checkpoint folder is set
-    summaries = df.select(key).mapInPandas(
-        _partition_summary(key, epsilon), "key long, count long, is_total boolean")
-    # The merged summary is small (at most 1/epsilon keys per task); writing it to
-    # the checkpoint folder lets the total and the filter read it without a
-    # second pass over the data.
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("n")).checkpoint()
-    total = merged.where("is_total").agg(F.sum("n").alias("N"))
-    return (merged.where(~F.col("is_total"))
-                  .where(F.col("n") > F.lit(support) * total.select("N").scalar())
-                  .select(F.col("key").alias(key), F.col("n").alias(name)))
+    most = int(1 / support) + 1  # no more keys can have such a share
+    rows = df.where(F.col(key).isNotNull())
+    top = rows.agg(F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_all"))
+    return (top.select(F.explode("_top").alias("_t"), "_all").where(F.col("_t.count") > support * F.col("_all"))
+               .select(F.col("_t.item").alias(key), F.col("_t.count").alias(name)))

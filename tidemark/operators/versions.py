@@ -150,22 +150,24 @@ def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str] = ("id",),
     return updated.unionByName(inserted)
 
 
-def upsert_by_join(target: DataFrame, changes: DataFrame,
-                   keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The same result as :func:`merge` with all columns, by one full outer join.
+def upsert_by_join(target: DataFrame, changes: DataFrame, keys: Sequence[str] = ("id",),
+                   update_columns: Sequence[str] | None = None) -> DataFrame:
+    """The same result as :func:`merge`, by one full outer join that reads each side once.
 
-    A presence flag picks the side: for a key present in the changes every
-    column comes from the change row, even a NULL; otherwise the target row is
+    Presence flags pick the side: for a key present in the changes the updated
+    columns come from the change row, even a NULL; otherwise the target row is
     kept. (Per-column ``coalesce`` would lose an update to NULL.)
     """
     keys = list(keys)
     cols = target.columns
-    t = target.alias("t")
+    t = target.withColumn("_held", F.lit(True)).alias("t")
     c = changes.select(*cols).withColumn("_hit", F.lit(True)).alias("c")
     joined = t.join(c, _null_safe_on("t", "c", keys), "full_outer")
-    hit = F.col("c._hit").isNotNull()
+    hit, new = F.col("c._hit").isNotNull(), F.col("t._held").isNull()
+    updated = cols if update_columns is None else update_columns
     return joined.select(*[
-        F.when(hit, F.col(f"c.{x}")).otherwise(F.col(f"t.{x}")).alias(x) for x in cols])
+        F.when(hit if x in updated else new, F.col(f"c.{x}")).otherwise(F.col(f"t.{x}")).alias(x)
+        for x in cols])
 
 
 def merge_newest(target: DataFrame, changes: DataFrame, keys: Sequence[str] = ("id",),

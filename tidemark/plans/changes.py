@@ -70,7 +70,7 @@ def merge_selected_columns(spark: SparkSession, base_dir: str, instant: str = AS
     target = V.as_of(cl, instant).select(*cols)
     arriving = cl.where(F.col("inserted_at") >= F.lit(instant).cast("timestamp_ntz"))
     changes = V.latest_per_key(arriving).select(*cols)
-    return V.merge(target, changes, ["id"], update_columns=["value"])
+    return V.upsert_by_join(target, changes, ["id"], update_columns=["value"])
 
 
 def late_arrival_daily(spark: SparkSession, base_dir: str, late_after: str = "1 hour") -> DataFrame:
@@ -141,8 +141,7 @@ def approx_distinct_ids_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_changed_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy-hitter ids (more than about 1% of rows) with approximate counts, in one pass."""
-    cl = table(spark, base_dir, "change_log").where(F.col("id").isNotNull())
-    return heavy_hitters(cl, "id", support=0.0075, epsilon=0.001, name="est")
+    return heavy_hitters(table(spark, base_dir, "change_log"), "id", support=0.0075, name="est")
 
 
 

@@ -29,9 +29,14 @@ LATEST_UPDATE = (("update_date", "desc"), ("update_no", "desc"), ("overall", "de
                  ("club_team_id", "asc"), ("club_position", "asc"))
 
 
-def latest_ratings(players: DataFrame) -> DataFrame:
-    """One row per (player_id, edition): the latest rating update, all columns copied."""
-    return first_per_key(players, ["player_id", "edition"], LATEST_UPDATE)
+def latest_ratings(players: DataFrame, *more: str) -> DataFrame:
+    """One row per (player_id, edition): the latest rating update.
+
+    It has the columns that the order compares and those in ``more``, so that no
+    others are read.
+    """
+    columns = ["player_id", "edition", *(c for c, _ in LATEST_UPDATE), *more]
+    return first_per_key(players.select(*columns), ["player_id", "edition"], LATEST_UPDATE)
 
 
 def _players(spark, base_dir):
@@ -214,7 +219,7 @@ def league_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nationality_best_eleven(spark: SparkSession, base_dir: str, n: int = 11) -> DataFrame:
     """Per nationality and edition, the mean rating of its ``n`` best players."""
-    latest = latest_ratings(_players(spark, base_dir)).where(F.col("nationality").isNotNull())
+    latest = latest_ratings(_players(spark, base_dir), "nationality").where(F.col("nationality").isNotNull())
     return best_n_mean(latest, ["nationality", "edition"], "overall", n,
                        count="players", mean="best_eleven_avg")
 

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.session import HadoopFS
+from tidemark.session import HadoopFS, session_conf
 
 STAGING_SUFFIX = "__staging"
 BACKUP_SUFFIX = "__backup"
@@ -47,6 +49,10 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
@@ -64,27 +70,30 @@ def _set_leftover_aside(spark: SparkSession, table: str) -> None:
 
 def save_table(df: DataFrame, table: str, properties: dict | None = None) -> None:
     """Create ``table`` from ``df``, or replace it safely when it already exists."""
-    spark = df.sparkSession
-    _split(table)
-    restore_backup(spark, table)
-    if table_exists(spark, table):
-        replace_table(df, table, properties)
-        return
-    _set_leftover_aside(spark, table)
-    df.write.format("parquet").saveAsTable(table)
-    _set_properties(spark, table, properties)
+    replace_table(df, table, properties)
+
 
+def append_table(df: DataFrame, table: str, new_columns: bool = False) -> None:
+    """Append to ``table`` (columns matched by name), creating it on the first call.
 
-def append_table(df: DataFrame, table: str) -> None:
-    """Append to ``table`` (columns matched by name), creating it on the first call."""
+    With ``new_columns`` the rows may have columns that the table lacks, which
+    are added to it, and lack some that it has. Either side then holds NULL.
+    """
     spark = df.sparkSession
     restore_backup(spark, table)
-    if table_exists(spark, table):
-        target_cols = spark.table(table).columns
-        df.select(*target_cols).write.mode("append").saveAsTable(table)
-    else:
+    if not table_exists(spark, table):
         _set_leftover_aside(spark, table)
         df.write.format("parquet").saveAsTable(table)
+        return
+    held = spark.table(table).schema
+    if new_columns:
+        added = [f for f in df.schema if f.name not in held.names]
+        if added:
+            types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({types})")
+            held = spark.table(table).schema
+        df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in held if f.name not in df.columns})
+    df.select(*held.names).write.mode("append").partitionBy(*_partition_columns(spark, table)).saveAsTable(table)
 
 
 def overwrite_rows(df: DataFrame, table: str) -> None:
@@ -103,18 +112,20 @@ def overwrite_rows(df: DataFrame, table: str) -> None:
 
 def _set_properties(spark: SparkSession, table: str, properties: dict | None) -> None:
     if properties:
-        items = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        items = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({items})")
 
 
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The properties that users and jobs have set on a table."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    return {r["key"]: r["value"] for r in rows if not r["key"].startswith(("spark.", "transient_"))}
+
+
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
     """A table property's value, or None when the table or property is missing."""
-    if not table_exists(spark, table):
-        return None
-    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
-        if row["key"] == key:
-            return row["value"]
-    return None
+    return table_properties(spark, table).get(key) if table_exists(spark, table) else None
 
 
 def restore_backup(spark: SparkSession, table: str) -> None:
@@ -132,18 +143,36 @@ def restore_backup(spark: SparkSession, table: str) -> None:
         spark.sql(f"ALTER TABLE {db}.{backups[-1]} RENAME TO {table}")
 
 
-def replace_table(df: DataFrame, table: str, properties: dict | None = None) -> None:
-    """Replace ``table`` with ``df`` (which may read ``table``) by a staged swap."""
+def replace_table(df: DataFrame, table: str, properties: dict | None = None,
+                  partition_by: Sequence[str] | None = None) -> None:
+    """Replace ``table`` with ``df`` (which may read ``table``) by a staged swap, or create it.
+
+    The new table keeps the old one's partition columns, unless ``partition_by``
+    names others, and its properties, updated by ``properties``. Readers never see
+    a table that is still being written, not even the first time.
+    """
     spark = df.sparkSession
     db, name = _split(table)
     tag = run_tag()
     staging = f"{db}.{name}{STAGING_SUFFIX}_{tag}"
-    backup = f"{db}.{name}{BACKUP_SUFFIX}_{tag}"
     restore_backup(spark, table)
-    df.write.format("parquet").saveAsTable(staging)
+    if table_exists(spark, table):
+        properties = table_properties(spark, table) | (properties or {})
+        if partition_by is None:
+            partition_by = _partition_columns(spark, table)
+    # A catalog may keep the old folder of each partition on a rename, so the table finds them by itself.
+    with session_conf(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        df.write.format("parquet").partitionBy(*(partition_by or [])).saveAsTable(staging)
     _set_properties(spark, staging, properties)
+    _swap_in(spark, staging, table, f"{db}.{name}{BACKUP_SUFFIX}_{tag}")
+
+
+def _swap_in(spark: SparkSession, staging: str, table: str, backup: str) -> None:
+    """Put a fully written table in the place of ``table``."""
     if table_exists(spark, table):
         spark.sql(f"ALTER TABLE {table} RENAME TO {backup}")
+    else:
+        _set_leftover_aside(spark, table)
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
     if table_exists(spark, backup):
         spark.sql(f"DROP TABLE {backup}")
@@ -168,16 +197,14 @@ APPLIED = "tidemark.applied"
 
 def key_bucket(keys, buckets: int):
     """The hash bucket of a key (NULL keys hash like any value), 0..buckets-1."""
-    from pyspark.sql import functions as F
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def _overwrite_buckets(spark: SparkSession, source: str, table: str) -> None:
     """Replace exactly the partitions present in ``source``; other partitions stay."""
-    from tidemark.session import session_conf
     cols = spark.table(table).columns
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        spark.table(source).select(*cols).repartition(BUCKET).write.insertInto(table, overwrite=True)
+        spark.table(source).select(*cols).hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
 
 
 def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: int) -> None:
@@ -188,7 +215,8 @@ def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: i
     source); the touched buckets of the target (found by partition pruning) are combined with them by ``combine(current, staged)`` into a
     second staging table, which then replaces exactly those partitions by a
     dynamic partition overwrite. Untouched buckets are never read or written,
-    so the cost of a small batch does not grow with the table. The driver
+    so the cost of a small batch does not grow with the table. Large buckets are
+    split over several writing tasks. The driver
     sees only the list of touched bucket numbers (at most ``buckets``).
 
     The merged staging table is marked complete before any partition of the
@@ -214,9 +242,8 @@ def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: i
 
 
 def _merge_buckets(spark, staged, table, merged_name, combine, keys, buckets) -> None:
-    from pyspark.sql import functions as F
     if not table_exists(spark, table):
-        staged.repartition(BUCKET).write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
+        staged.hint("rebalance", BUCKET).write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
         return
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
     if touched:
@@ -224,7 +251,7 @@ def _merge_buckets(spark, staged, table, merged_name, combine, keys, buckets) ->
         cols = spark.table(table).columns
         merged = combine(current.drop(BUCKET), staged.drop(BUCKET))
         (merged.withColumn(BUCKET, key_bucket(keys, buckets)).select(*cols)
-               .repartition(BUCKET)
+               .hint("rebalance", BUCKET)
                .write.format("parquet").partitionBy(BUCKET).saveAsTable(merged_name))
         _set_properties(spark, merged_name, {COMPLETE: "true"})
         _overwrite_buckets(spark, merged_name, table)
