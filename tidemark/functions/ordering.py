@@ -3,7 +3,7 @@
 Choosing "the newest row per key" with a window and ``row_number`` sends every
 row of a key to one task, so one hot key can hold a third of the data in a
 single sort. Encoding the ordering as a struct and taking ``max``/``min`` of it
-per key turns the choice into a hash aggregate with a map-side partial step:
+per key turns the choice into an aggregate with a map-side partial step:
 each task reduces its share of a hot key to one row before the shuffle.
 
 Spark compares structs field by field and treats NULL as smaller than any

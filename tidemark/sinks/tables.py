@@ -53,6 +53,17 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a table.
+
+    Some catalogs go on listing the partitions under the old name's folder, where
+    dropping the table would delete its successor's files. So they are listed anew.
+    """
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+    if _partition_columns(spark, new):
+        spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
@@ -140,7 +151,7 @@ def restore_backup(spark: SparkSession, table: str) -> None:
         return
     backups = _tables_with_prefix(spark, db, f"{name}{BACKUP_SUFFIX}_")
     if backups:
-        spark.sql(f"ALTER TABLE {db}.{backups[-1]} RENAME TO {table}")
+        _rename(spark, f"{db}.{backups[-1]}", table)
 
 
 def replace_table(df: DataFrame, table: str, properties: dict | None = None,
@@ -160,9 +171,7 @@ def replace_table(df: DataFrame, table: str, properties: dict | None = None,
         properties = table_properties(spark, table) | (properties or {})
         if partition_by is None:
             partition_by = _partition_columns(spark, table)
-    # A catalog may keep the old folder of each partition on a rename, so the table finds them by itself.
-    with session_conf(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
-        df.write.format("parquet").partitionBy(*(partition_by or [])).saveAsTable(staging)
+    df.write.format("parquet").partitionBy(*(partition_by or [])).saveAsTable(staging)
     _set_properties(spark, staging, properties)
     _swap_in(spark, staging, table, f"{db}.{name}{BACKUP_SUFFIX}_{tag}")
 
@@ -170,10 +179,10 @@ def replace_table(df: DataFrame, table: str, properties: dict | None = None,
 def _swap_in(spark: SparkSession, staging: str, table: str, backup: str) -> None:
     """Put a fully written table in the place of ``table``."""
     if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {table} RENAME TO {backup}")
+        _rename(spark, table, backup)
     else:
         _set_leftover_aside(spark, table)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    _rename(spark, staging, table)
     if table_exists(spark, backup):
         spark.sql(f"DROP TABLE {backup}")
 
