@@ -23,6 +23,14 @@ def test_template_of_a_site_without_articles_goes(spark):
     assert out[9] == "Welcome to our site\n\nStory 9 begins\n\nand ends 9\n\nCall us"  # a single page has no template
 
 
+def test_template_inside_articles_goes(spark):
+    page = ("<body><article id='post-{0}'><h1>Story {0}</h1><p>Begins {0}</p>{1}<p class='w-1/2'>Read our other stories</p><div class='x7'>Try our tea</div>"
+            "</article></body>")
+    rows = [(i, "https://d.example/", page.format(i, f"<p>Goes on {i}</p>" * (i % 3))) for i in range(8)]
+    out = {r["page_id"]: r["text"] for r in pagetext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out[3] == "Story 3\n\nBegins 3" and out[4] == "Story 4\n\nBegins 4\n\nGoes on 4"
+
+
 def test_near_vectors_match_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(150, 24))

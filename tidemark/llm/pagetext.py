@@ -3,14 +3,15 @@
 A page is a row of tokens: its elements, told apart by their path, and its
 blocks of text, by path and wording. Over the pages of a host, each token has
 an occurrence vector: how often it occurs in each page. Tokens with equal
-vectors form a class; a class is valid if it is on most pages, equally often,
-and nested if the elements around it are in valid classes too. The nested classes
-are the host's template, and what pages hold beside it are its slots.
+vectors inside the same element form a class; a class is valid if it is on most
+pages, equally often, and nested if the element around it is in a valid class
+too. The nested classes are the host's template, and what pages hold beside it
+are its slots.
 
-Slots in menus, headers, footers, sidebars, notices, adverts, forms, comments and
-hidden elements go, told by element, class, id and role. Inside an article or
-main element everything else is text, even where pages share it. On pages
-without one, what belongs to the template goes as well.
+The text of a page is what its article or main element holds, or the whole page
+if it has none, without the blocks of the template. Slots in menus, headers,
+footers, sidebars, notices, adverts, forms, comments and hidden elements go as
+well, told by element, class, id and role.
 
 Vectors are summed as random projections, a number for each token and host, so
 pages of one host never meet in a task. Hosts of fewer than ``LEAST_PAGES`` pages
@@ -38,6 +39,8 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
                    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[/!?][^>]*>""", re.S | re.I)
 LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: In labels, numbers differ from page to page, and a slash would look like another element.
+NUMBERS = re.compile(r"[\d/]+")
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -91,7 +94,7 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
         if name in MAIN and not own and not seen_main:
             aside, main, seen_main = False, True, True  # also after a menu that was never closed
         main = main or (name in MAIN and not own and not aside)
-        path = f"{path}/{name}{'.'.join(['', *labels])}"
+        path = f"{path}/{name}{NUMBERS.sub('0', '.'.join(['', *labels]))}"
         elements.append(path)
         stack.append((name, path, aside or own, main))
     if not stack[-1][2]:
@@ -100,6 +103,11 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
     return elements, blocks
 
 
+def body(blocks: list[tuple[str, bool, str]]) -> list[tuple[str, bool, str]]:
+    """The blocks inside an article or main element, or all if there are none."""
+    return [block for block in blocks if block[1]] or blocks
+
+
 def _token(path: str, text: str = "") -> int:
     import xxhash
 
@@ -118,8 +126,9 @@ def templates(pages: DataFrame) -> DataFrame:
                 elements, blocks = parse(page or "")
                 weight = _token(page or "") >> 32  # leaves room for sums over many pages
                 parents = {_token(path): _token(path.rpartition("/")[0]) for path in elements}
-                parents |= {_token(path, text): _token(path) for path, main, text in blocks if not main}
-                counts = Counter(map(_token, elements)) + Counter(_token(p, t) for p, main, t in blocks if not main)
+                # A block's own element, such as a paragraph, may be there any number of times.
+                parents |= {_token(path, text): _token(path.rpartition("/")[0]) for path, _, text in blocks}
+                counts = Counter(map(_token, elements)) + Counter(_token(path, text) for path, _, text in blocks)
                 rows += [(host, token, parents[token], weight * n, n) for token, n in counts.items()]
                 rows.append((host, 0, 0, 0, 1))
             yield record_batch(rows, TOKENS)
@@ -131,10 +140,10 @@ def templates(pages: DataFrame) -> DataFrame:
     hosts = counted.where("token = 0").select("host", F.col("pages").alias("_all"))
     steady = (counted.where("token != 0").join(hosts, "host")
                    .where((F.col("_all") >= LEAST_PAGES) & (F.col("times") % F.col("pages") == 0) & (2 * F.col("pages") > F.col("_all"))))
-    classes = steady.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"), F.collect_set("inside").alias("inside"))
+    classes = steady.groupBy("host", "vector", "inside").agg(F.collect_list("token").alias("tokens"))
     # At most twice as many tokens as a page has are on most pages, so a host's template is as small as its pages.
     valid = classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"), F.collect_list(F.struct("tokens", "inside")).alias("classes"))
-    nested = F.filter("classes", lambda c: F.size(F.array_except(c["inside"], F.array_union("template", F.array(F.lit(_token("")))))) == 0)
+    nested = F.filter("classes", lambda c: (c["inside"] == _token("")) | F.array_contains("template", c["inside"]))
     return valid.select("host", F.flatten(F.transform(nested, lambda c: c["tokens"])).alias("template"))
 
 
@@ -150,11 +159,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, template in zip(batch.column(len(rest)).to_pylist(), batch.column(len(rest) + 1).to_pylist()):
                 blocks, shared = parse(page or "")[1], set(template or ())
-                if any(main for _, main, _ in blocks):
-                    kept = [text for _, main, text in blocks if main]
-                else:
-                    kept = [text for path, _, text in blocks if _token(path, text) not in shared]
-                texts.append("\n\n".join(kept))
+                texts.append("\n\n".join(text for path, _, text in body(blocks) if _token(path, text) not in shared))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(rest)], pa.array(texts, pa.string())], [*rest, "text"])
 
     return joined.mapInArrow(extract, StructType([*pages.select(*rest).schema, StructField("text", StringType())]))
