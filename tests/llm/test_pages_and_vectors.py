@@ -31,6 +31,14 @@ def test_template_inside_articles_goes(spark):
     assert out[3] == "Story 3\n\nBegins 3" and out[4] == "Story 4\n\nBegins 4\n\nGoes on 4"
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><p>Welcome to our site</p><div>{0}</div></body>"
+    texts = ["The story with copies"] * 9 + [f"Story {i}" for i in range(5)]
+    rows = [(i, "https://e.example/", f"<!-- {i} -->{page.format(text)}") for i, text in enumerate(texts)]
+    out = {r["page_id"]: r["text"] for r in pagetext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == dict(enumerate(texts))
+
+
 def test_near_vectors_match_all_pairs(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(150, 24))

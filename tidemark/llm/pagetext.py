@@ -14,8 +14,9 @@ footers, sidebars, notices, adverts, forms, comments and hidden elements go as
 well, told by element, class, id and role.
 
 Vectors are summed as random projections, a number for each token and host, so
-pages of one host never meet in a task. Hosts of fewer than ``LEAST_PAGES`` pages
-have no template. Null and empty pages give an empty text; a null url counts as
+pages of one host never meet in a task. Pages with the same text count once, or an
+article that a host has many copies of would pass as its template. Hosts of fewer
+than ``LEAST_PAGES`` such pages have no template. Null and empty pages give an empty text; a null url counts as
 a host of its own.
 """
 
@@ -53,7 +54,8 @@ ASIDE_WORDS = frozenset(
     "nav navbar navigation breadcrumb breadcrumbs pagination pager footer header masthead topbar toolbar widget widgets share "
     "sharing social related recommended comment comments commentlist reply replies respond disqus complementary contentinfo".split())
 
-TOKENS = pa.schema({"host": pa.string(), "token": pa.int64(), "inside": pa.int64(), "vector": pa.int64(), "times": pa.int64()})
+#: A page is known by a hash of its text; its tokens are listed with the elements around them and how often they occur.
+PAGES = pa.schema({"host": pa.string(), "page": pa.int64(), **dict.fromkeys(("token", "inside", "times"), pa.list_(pa.int64()))})
 
 
 def parse(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
@@ -124,18 +126,20 @@ def templates(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 elements, blocks = parse(page or "")
-                weight = _token(page or "") >> 32  # leaves room for sums over many pages
                 parents = {_token(path): _token(path.rpartition("/")[0]) for path in elements}
                 # A block's own element, such as a paragraph, may be there any number of times.
                 parents |= {_token(path, text): _token(path.rpartition("/")[0]) for path, _, text in blocks}
                 counts = Counter(map(_token, elements)) + Counter(_token(path, text) for path, _, text in blocks)
-                rows += [(host, token, parents[token], weight * n, n) for token, n in counts.items()]
-                rows.append((host, 0, 0, 0, 1))
-            yield record_batch(rows, TOKENS)
-
-    counted = (pages.select("host", "html").mapInArrow(tokens, from_arrow_schema(TOKENS)).groupBy("host", "token")
-                    .agg(F.first("inside").alias("inside"), F.sum("vector").alias("vector"), F.sum("times").alias("times"),
-                         F.count(F.lit(1)).alias("pages")))
+                text = "\0".join(text for _, _, text in body(blocks))
+                rows.append((host, _token("", text), [0, *counts], [0, *map(parents.get, counts)], [1, *counts.values()]))
+            yield record_batch(rows, PAGES)
+
+    distinct = pages.select("host", "html").mapInArrow(tokens, from_arrow_schema(PAGES)).dropDuplicates(["host", "page"])
+    weight = F.shiftright("page", 32)  # leaves room for sums over many pages
+    counted = (distinct.select("host", weight.alias("weight"), F.inline(F.arrays_zip("token", "inside", "times")))
+                       .groupBy("host", "token")
+                       .agg(F.first("inside").alias("inside"), F.sum(F.col("weight") * F.col("times")).alias("vector"),
+                            F.sum("times").alias("times"), F.count(F.lit(1)).alias("pages")))
     counted = staged(counted.where(F.col("pages") >= LEAST_PAGES / 2), "tokens")
     hosts = counted.where("token = 0").select("host", F.col("pages").alias("_all"))
     steady = (counted.where("token != 0").join(hosts, "host")
