@@ -180,6 +180,14 @@ def test_language_model_is_a_distribution_and_base_matches(spark, docs):
     assert compression.score(docs, compression.fit(docs.limit(0))).where("n_known > 0").count() == 0
 
 
+def test_language_scores_use_all_sequences_of_a_large_corpus(spark, docs, monkeypatch):
+    learnt = docs.where("doc_id <= 8")
+    want = sorted(r["score"] for r in compression.score(docs, compression.fit(learnt)).collect())
+    for nodes in (300, 1):  # some sequences sent, and all joined
+        monkeypatch.setattr(compression, "NODES", nodes)
+        assert sorted(r["score"] for r in compression.score(docs, compression.fit(learnt)).collect()) == pytest.approx(want)
+
+
 def test_fingerprints_follow_edits(spark, docs):
     text = prose(5, 400)
     own = editprints.fingerprint(text)

@@ -7,9 +7,11 @@ the context has had, and a shorter context is asked, without the symbols already
 ruled out. Below the empty context all bytes left are equally likely. A text's
 score is the sum over its bytes and its end.
 
-Counts cover all training documents. The trie keeps the most frequent contexts
-and symbols, at most ``NODES`` for each length, and leaves the others to shorter
-contexts, which bounds it whatever the corpus. Beside it, a word table gives a smoothed unigram score as a
+Counts cover all training documents and all their contexts. Up to ``NODES``
+different sequences, the whole trie is sent to all tasks. Beyond that, it is cut
+into parts by the last bytes of the context, each with all that its scores depend
+on. The scores of the most frequent sequences are then sent to all tasks, and
+those of others are joined. Beside it, a word table gives a smoothed unigram score as a
 base line. The most frequent words are sent to all tasks, as many as ``words``;
 the others are joined.
 
@@ -22,6 +24,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,6 +34,8 @@ from tidemark.llm.common import staged
 
 ORDER = 5
 NODES = 1 << 21
+#: Sequences of up to so many bytes are few in any corpus; longer ones are dealt by as many last bytes of their context.
+SHORT = 3
 #: Stands before and after every text; no UTF-8 text has this byte.
 EDGE = b"\xff"
 #: Bytes looked at together: gram and position in a chunk fit into one 64-bit number.
@@ -39,6 +44,7 @@ CHUNK = 1 << 15
 GATHERED = 1 << 21
 
 COUNTS = pa.schema({"kind": pa.int32(), "key": pa.int64(), "count": pa.int64()})
+VALUES = pa.schema({"key": pa.int64(), "value": pa.float64()})
 
 
 def segments(texts: list[bytes]) -> list[tuple[list[int], np.ndarray, np.ndarray]]:
@@ -179,39 +185,67 @@ def _least_count(table: DataFrame, most: int) -> int:
 
 
 def fit(docs: DataFrame) -> tuple[Trie, DataFrame, dict[str, int]]:
-    """The trie, the word table (key, count), and the totals of a training corpus."""
+    """The trie, the table of all counts, and the totals of a training corpus.
+
+    With more than ``NODES`` different grams, the trie has short ones only.
+    """
     counts = staged(counted(docs), "counts")
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
     n = {kind: totals[kind]["n"] if kind in totals else 0 for kind in range(3)}
     grams = counts.where("kind = 1")
-    least = _least_count(grams, NODES)
+    whole = 1 not in totals or totals[1]["distinct"] <= NODES
     lengths = []
-    for length in range(1, ORDER + 2):
+    for length in range(1, (ORDER + 1 if whole else SHORT) + 1):
         cut = F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1))
-        frequent = (grams.groupBy(cut.alias("key")).agg(F.sum("count").alias("count"))
-                         .where(F.col("count") >= least).toArrow().sort_by("key"))
-        lengths.append((frequent.column("key").to_numpy(), frequent.column("count").to_numpy()))
+        found = grams.groupBy(cut.alias("key")).agg(F.sum("count").alias("count")).toArrow().sort_by("key")
+        lengths.append((found.column("key").to_numpy(), found.column("count").to_numpy()))
     distinct = totals[0]["distinct"] if 0 in totals else 0
-    return Trie(lengths), counts.where("kind = 0").select("key", "count"), {
-        "texts": n[2], "tokens": n[0] + n[2], "distinct": distinct + (n[2] > 0)}
+    return Trie(lengths), counts, {"texts": n[2], "tokens": n[0] + n[2], "distinct": distinct + (n[2] > 0)}
+
+
+def gram_values(grams: DataFrame, wanted: DataFrame, short: Broadcast, parts: int) -> DataFrame:
+    """(key, value): what ``Trie.log10`` of all ``grams`` (key, count) gives for the different keys ``wanted``.
+
+    Grams whose contexts end alike are in one of ``parts`` parts; ``short`` has the trie of short grams.
+    """
+
+    def ask(table):
+        key, count = table.column("key").to_numpy(), table.column("count").to_numpy()
+        asked, known = key[count == 0], count > 0
+        if not len(asked):
+            return VALUES.empty_table()
+        longer = [_merged([key[known] & ((1 << 8 * length) - 1)], [count[known]]) if known.any() else (key[:0], count[:0])
+                  for length in range(SHORT + 1, ORDER + 2)]
+        return pa.table([asked, Trie([*short.value.grams, *longer]).log10(asked)], schema=VALUES)
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    rows = grams.select("key", "count").union(wanted.select("key", F.lit(0).cast("long")))
+    return (rows.withColumn("_part", F.pmod(F.xxhash64(ending), F.lit(parts))).groupBy("_part")
+                .applyInArrow(ask, from_arrow_schema(VALUES)))
 
 
 def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words: int = 1 << 21) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score; ``text`` goes, other columns stay."""
-    trie, table, totals = model
+    trie, counts, totals = model
+    table, grams = (counts.where(F.col("kind") == kind).select("key", "count") for kind in (0, 1))
     least = _least_count(table, words)
     all_sent = least == 1
     frequent = table.where(F.col("count") >= least).toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (trie, frequent.column("key").to_numpy(), frequent.column("count").to_numpy()))
+    context = docs.sparkSession.sparkContext
+    whole, valued = len(trie.grams) == ORDER + 1, None
+    if not whole:
+        short, parts = context.broadcast(trie), 1 + 4 * grams.count() // NODES
+        often = gram_values(grams, grams.where(F.col("count") >= _least_count(grams, NODES)), short, parts).toArrow().sort_by("key")
+        valued = often.column("key").to_numpy(), often.column("value").to_numpy()
+    shared = context.broadcast((trie if whole else None, valued, frequent.column("key").to_numpy(), frequent.column("count").to_numpy()))
     tokens, distinct, ends = totals["tokens"], totals["distinct"], totals["texts"]
     norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
     rest = [c for c in docs.columns if c != "text"]
     added = pa.schema({"n_tokens": pa.int64(), "n_known": pa.int64(), "train_tokens": pa.int64(), "base_score": pa.float64(),
-                       "score": pa.float64(), "_rare": pa.list_(pa.int64())})
+                       "score": pa.float64(), "_rare": pa.list_(pa.int64()), "_grams": pa.list_(pa.int64())})
 
     def add(batches):
-        trie, keys, counts = shared.value
+        trie, valued, keys, counts = shared.value
         for batch in (batch.slice(at, 512) for batch in batches for at in range(0, len(batch), 512)):
             texts = [(x.as_py() or b"").lower() for x in batch.column(len(rest)).cast(pa.binary())]
             split = [text.split() for text in texts]
@@ -228,28 +262,43 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
             rare = [[] for _ in texts]
             for i in np.flatnonzero(~sure[each]):
                 rare[doc[i]].append(int(hashes[each[i]]))
-            total = np.zeros(len(texts))
+            total, left = np.zeros(len(texts)), [[] for _ in texts]
             for chunk, starts, grams in segments(texts):
                 order = np.sort((grams << np.uint64(16)) | np.arange(len(grams), dtype=np.uint64))
                 ordered = (order >> np.uint64(16)).view(np.int64)
                 fresh = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-                value = np.empty(len(grams))
-                value[(order & np.uint64(0xFFFF)).view(np.int64)] = np.repeat(
-                    trie.log10(ordered[fresh]), np.diff(fresh, append=len(grams)))
+                value, at, times = np.empty(len(grams)), (order & np.uint64(0xFFFF)).view(np.int64), np.diff(fresh, append=len(grams))
+                if trie:
+                    value[at] = np.repeat(trie.log10(ordered[fresh]), times)
+                else:
+                    there, found = Trie._find(*valued, ordered[fresh])
+                    value[at] = np.repeat(found, times)
+                    missing = np.sort(at[np.repeat(~there, times)])
+                    for i, part in zip(chunk, np.split(grams[missing].view(np.int64), np.searchsorted(missing, starts[1:]))):
+                        left[i].append(part)
                 np.add.at(total, chunk, np.add.reduceat(value, starts))
-            new = [n, known.astype(np.int64), np.full(len(texts), tokens), unigram, total, rare]
+            new = [n, known.astype(np.int64), np.full(len(texts), tokens), unigram, total, rare,
+                   [np.concatenate(parts) if parts else [] for parts in left]]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(rest)], *(pa.array(x, f.type) for x, f in zip(new, added))],
                                              [*rest, *added.names])
 
     schema = StructType([*docs.select(*rest).schema, *from_arrow_schema(added)])
     scored = docs.select(*rest, "text").mapInArrow(add, schema)
-    if all_sent:
-        return scored.drop("_rare")
+    if all_sent and whole:
+        return scored.drop("_rare", "_grams")
     scored = staged(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    count = F.coalesce("count", F.lit(0))
-    found = (scored.select("_row", F.explode("_rare").alias("key")).join(table.where(F.col("count") < least), "key", "left")
-                   .groupBy("_row").agg(F.sum(F.log10(count + 0.5) - norm).alias("_base"), F.count("count").alias("_known")))
-    return (scored.join(found, "_row", "left")
-                  .withColumns({"n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)),
-                                "base_score": F.col("base_score") + F.coalesce("_base", F.lit(0.0))})
-                  .drop("_row", "_rare", "_base", "_known"))
+    if not all_sent:
+        count = F.coalesce("count", F.lit(0))
+        found = (scored.select("_row", F.explode("_rare").alias("key")).join(table.where(F.col("count") < least), "key", "left")
+                       .groupBy("_row").agg(F.sum(F.log10(count + 0.5) - norm).alias("_base"), F.count("count").alias("_known")))
+        scored = (scored.join(found, "_row", "left")
+                        .withColumns({"n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)),
+                                      "base_score": F.col("base_score") + F.coalesce("_base", F.lit(0.0))})
+                        .drop("_base", "_known"))
+    if not whole:
+        asked = scored.select("_row", F.explode("_grams").alias("key"))
+        found = (asked.join(gram_values(grams, asked.select("key").distinct(), short, parts), "key")
+                      .groupBy("_row").agg(F.sum("value").alias("_value")))
+        scored = (scored.join(found, "_row", "left")
+                        .withColumn("score", F.col("score") + F.coalesce("_value", F.lit(0.0))).drop("_value"))
+    return scored.drop("_row", "_rare", "_grams")
