@@ -211,3 +211,10 @@ def test_toxicity_catches_unseen_spellings(spark):
     scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
     assert scores[500] > 0.5 > scores[501] and 0 <= scores[502] < 0.5
     assert toxicity.score(docs, toxicity.fit(docs, labels.limit(0))).select("toxicity").distinct().count() == 1
+
+
+def test_toxicity_learns_from_one_row_of_a_doc_id(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, prose(i, 5)) for i in range(300)] + [(2, "one two"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "train", lambda bags, labels: (len(bags), sorted(labels)))
+    assert toxicity.fit(docs, labels) == (3, [0, 0, 1])

@@ -7,7 +7,7 @@ classes; both are trained together by dual averaging, whose steps don't depend
 on how thinly a subword is spread over long texts.
 
 The model is fitted on at most ``sample`` labelled documents, the first by a
-hash of doc_id. Scoring sees every document and whole texts. Because the model
+hash of doc_id, and of rows that share a doc_id on one. Scoring sees every document and whole texts. Because the model
 is linear after the average, a word's share in the score is one number, kept
 for the next text that has the word.
 
@@ -107,7 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> tuple[np.ndar
                                              ["toxic", "bag"])
 
     drawn = staged(drawn.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "labels")
-    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text")
+    one_text = F.min_by("text", F.xxhash64("text")).alias("text")  # however many rows have the doc_id
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(one_text).select("toxic", "text")
                 .mapInArrow(bags, "toxic int, bag array<int>").toArrow())
     bags = [part for chunk in rows.column("bag").chunks if len(chunk)  # views, not copies
             for part in np.split(chunk.values.to_numpy(), chunk.offsets.to_numpy()[1:-1])]
