@@ -50,6 +50,15 @@ def test_packing_keeps_every_token_and_fills_sequences(spark, docs):
     assert packing.pack(packing.token_pieces(docs.limit(0), vocabulary_file(), 64), 64).count() == 0
 
 
+def test_special_tokens_inside_texts(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "one end  <|endoftext|> and<|endoftext|><|endoftext|>\n another <|end"
+    row = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary_file()).first()
+    assert np.frombuffer(row["tokens"], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_plan_places_each_piece_once(seed):
     counts = Counter(random.Random(seed).choices(range(1, 101), k=3000))
