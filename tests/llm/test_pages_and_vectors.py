@@ -56,6 +56,12 @@ def test_near_vectors_match_all_pairs(spark):
     assert annsearch.near_duplicates(empty).count() == 0
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, i / 100] + [0.5] * n) for i, n in enumerate((2, 2, 6, 6, 9))]
+    out = annsearch.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in out} == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (0, 4)}
+
+
 def test_pipeline_keeps_document_columns_up_to_packing(spark, tmp_path):
     words = "amber basil cedar delta ember fjord grove heron inlet jetty knoll larch".split()
     pick = np.random.default_rng(2)

@@ -8,13 +8,15 @@ is seldom over three times its length by the root of the dimensions. In a list,
 coded vector; how far a vector lies from its own code is known, so those that may
 be near are kept without loss, and their exact cosine decides.
 
-Vectors that are null, zero, hold null or non-finite components, or have another
-length than the sample's first link with nothing. Equal vectors are compared once and counted as often as they occur.
+Vectors that are null, zero, or hold null or non-finite components link with
+nothing. Each number of components is fitted and compared on its own. Equal vectors are compared once and counted as often as they occur.
 Long lists are cut into blocks, compared block by block.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,13 +91,18 @@ def near_vectors(distinct: DataFrame, cosine: float = 0.95, sample: int = 20_000
     """(vector, root, links): how many near vectors one comparison found, and one that they connect it to.
 
     ``sample`` bounds the vectors that fit centres and codebooks, and with them
-    the number of lists; ``distinct`` is read several times.
+    the number of lists, for each length; ``distinct`` is read several times.
     """
+    lengths = sorted(r[0] for r in distinct.select(F.size("values")).distinct().collect())
+    found = [_near_in_length(distinct.where(F.size("values") == n), cosine, sample, block) for n in lengths]
+    return reduce(DataFrame.union, found) if found else distinct.sparkSession.createDataFrame([], from_arrow_schema(FOUND))
+
+
+def _near_in_length(distinct: DataFrame, cosine: float, sample: int, block: int) -> DataFrame:
+    """``near_vectors`` of vectors with the same number of components, at least one."""
     spark = distinct.sparkSession
     drawn = distinct.orderBy("vector").limit(sample).select("values").toPandas()["values"]
-    if drawn.empty:
-        return spark.createDataFrame([], from_arrow_schema(FOUND))
-    points = _unit(np.stack([x for x in drawn if len(x) == len(drawn[0])]))
+    points = _unit(np.stack(drawn))
     lists = max(1, min(len(points) // 16, int(distinct.count() ** 0.5)))
     model = spark.sparkContext.broadcast(fit(points, lists))
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-6
@@ -104,8 +111,6 @@ def near_vectors(distinct: DataFrame, cosine: float = 0.95, sample: int = 20_000
         centres, books = model.value
         between = np.sqrt(squared(centres, centres)) + 1e-12
         for batch in batches:
-            fits = np.array([len(x) == centres.shape[1] for x in batch.column("values")], bool)
-            batch = batch.filter(pa.array(fits))
             if not len(batch):
                 continue
             raw = batch.column("values").flatten().to_numpy().reshape(len(batch), -1)
