@@ -6,13 +6,19 @@ such as checksums from them, for reports and comparisons.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import annsearch, compression, editprints, linededup, mixing, packing, pagetext, sharding, simhash, toxicity
-from tidemark.llm.common import staged, word_count
+from tidemark.llm import (
+    annsearch, compression, editprints, linededup, mixing, packing, pagetext, prefixtrie, sharding, simhash, toxicity, warc,
+)
+from tidemark.llm.common import record_batch, staged, word_count
+from tidemark.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +140,56 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     return linededup.deduplicate(docs).select("doc_id", "text", F.col("_removed").alias("n_removed"),
                                               F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives, pages with equal contents once, and read back.
+
+    One row per page: page_id, payload_bytes, payload_digest (base32 SHA-1),
+    record_type (response or revisit) and refers_to, the page_id of the response
+    that a revisit stands for.
+    """
+    pages = _table(spark, folder, "pages").select(F.col("page_id").cast("long").alias("id"), "url", F.col("html").alias("payload"))
+    archives = fresh_dir(spark, "archives")
+    warc.write(pages, archives)
+    page_id = lambda uri: F.substring_index(uri, ":", -1).cast("long")
+    return warc.read(spark, archives, payloads=False).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
+
+
+_DIGESTS = pa.schema([("node", pa.string()), ("ends_sha256", pa.string())])
+
+
+def _digests(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One checksum per node over its pieces, which follow each other in order."""
+    node, sha = None, None
+    for batch in pieces:
+        done = []
+        for name, ids in zip(*(batch.column(c).to_pylist() for c in ("node", "ids"))):
+            if name == node:
+                sha.update(b"," + ids.encode())
+                continue
+            if sha:
+                done.append((node, sha.hexdigest()))
+            node, sha = name, hashlib.sha256(ids.encode())
+        yield record_batch(done, _DIGESTS)
+    if sha:
+        yield record_batch([(node, sha.hexdigest())], _DIGESTS)
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The openings that conversations share, with a checksum of the conversations that end with each.
+
+    Takes rows of (conv_id, turn, role, text), and the conv_ids of conversations
+    that may have no turns. One row per opening: conv_id (the smallest that
+    starts so), depth, parent_conv_id, n_convs, n_children, n_leaves,
+    saved_tokens and ends_sha256, over the ascending conv_ids, joined by commas.
+    """
+    paths = staged(prefixtrie.conversation_paths(turns, conversations), "conversations")
+    pieces = (paths.groupBy("node", F.floor(F.col("conv_id") / 4096).alias("piece"))
+                   .agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")))
+    ends = (pieces.repartition("node").sortWithinPartitions("node", "piece").select("node", "ids")
+                  .mapInArrow(_digests, "node string, ends_sha256 string"))
+    return prefixtrie.prefix_nodes(paths).join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
