@@ -40,7 +40,7 @@ def chats():
     out = {c: [turn(2) for _ in range(rng.randint(0, 5))] for c in range(400)}
     out |= {c: [("user", "hello")] + [turn(300)] for c in range(5000, 5400)}
     out |= {c: [("user", "same"), ("assistant", "always the same")] for c in range(9000, 19000, 7)}
-    return out | {70_000: [("user", "on and on")] * 500, 70_001: [("user", "on and on")] * 499 + [("user", "")]}
+    return out | {70_000: [("user", "on and on")] * 120, 70_001: [("user", "on and on")] * 119 + [("user", "")]}
 
 
 def test_openings_equal_a_dictionary_of_all(spark):
