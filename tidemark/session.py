@@ -16,7 +16,7 @@ import shutil
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -54,6 +54,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the scratch area once and return a reader over it.
+
+    Later steps may read it several times, its lineage is cut, and the planner knows its size.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_name(label: str) -> str:
     """A new catalog identifier (database or table name) unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
