@@ -59,6 +59,16 @@ def test_special_tokens_inside_texts(spark):
     assert np.frombuffer(row["tokens"], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
 
 
+def test_long_runs_of_blanks_are_packed(spark):
+    from tokenizers import Tokenizer
+
+    text = "before" + " " * 2_000_000 + "after"
+    rows = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary_file()).orderBy("piece").collect()
+    tokenizer = Tokenizer.from_file(os.path.splitext(vocabulary_file())[0] + ".json")
+    ids = np.concatenate([np.frombuffer(r["tokens"], "<u4") for r in rows])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_plan_places_each_piece_once(seed):
     counts = Counter(random.Random(seed).choices(range(1, 101), k=3000))
@@ -173,6 +183,18 @@ def test_repeated_lines_go_from_later_documents(spark):
                    6: ("twice in one document, this", 1), None: ("no number, but a line", 1)}
 
 
+def test_lines_go_only_if_one_like_them_stays(spark):
+    # Numbered and chained lines, made up for the test: each is like the next, but the ends are not alike.
+    row = "entry {:04d} of the long made-up table"
+    texts = {i: "\n".join([row.format(i * 7 % 600), "x" * (2 * i) + "a chain of lines that grows by two"]) for i in range(90)}
+    docs = spark.createDataFrame([(i, text, "mine") for i, text in texts.items()], "doc_id long, text string, lines string")
+    kept = {r["doc_id"]: r["text"].split("\n") for r in linededup.deduplicate(docs).collect()}
+    stay = {line for lines in kept.values() for line in lines if line}
+    gone = [line for i, text in texts.items() for line in text.split("\n") if line not in kept[i]]
+    assert gone and all(any(linededup.within(line, other, 2) for other in stay) for line in gone)
+    assert not any(linededup.within(a, b, 2) for a in stay for b in stay if a < b)
+
+
 def test_language_model_is_a_distribution_and_base_matches(spark, docs):
     model = compression.fit(docs)
     for context in (b"iver ", b"zzzzz", b"\xff" * 5):
@@ -225,5 +247,5 @@ def test_toxicity_catches_unseen_spellings(spark):
 def test_toxicity_learns_from_one_row_of_a_doc_id(spark, monkeypatch):
     docs = spark.createDataFrame([(1, prose(i, 5)) for i in range(300)] + [(2, "one two"), (3, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
-    monkeypatch.setattr(toxicity, "train", lambda bags, labels: (len(bags), sorted(labels)))
+    monkeypatch.setattr(toxicity, "train", lambda bags, labels: (len(bags.texts), sorted(labels)))
     assert toxicity.fit(docs, labels) == (3, [0, 0, 1])

@@ -1,6 +1,7 @@
 """Page texts, embedding neighbours and the whole pipeline on small made-up rows."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tidemark.llm import annsearch, pagetext
@@ -15,6 +16,16 @@ def test_main_text_of_an_article(spark):
     assert out == {1: "Head & tail\n\nOne bold word more\n\nTwo", 2: "", 3: "", 4: "bare <text"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post comments-open'><p>All of it</p></article>", "All of it"),
+    ("<article><div class='entry-header'><h1>Title</h1></div><p>Text</p></article>", "Title\n\nText"),
+    ("<article><p class='related-work'>Work like this</p><div class='comment-list'>First!</div></article>", "Work like this"),
+    ("<div class='site-header'>Name</div><main><div class='header'>Title</div><p>Text</p><div class='cookie-notice'>OK?</div></main>", "Title\n\nText")])
+def test_class_names_do_not_cost_an_article_its_text(spark, page, text):
+    out = pagetext.main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")).first()
+    assert out["text"] == text
+
+
 def test_template_of_a_site_without_articles_goes(spark):
     page = "<body><div><p>Welcome to our site</p></div><div><p>Story {0} begins</p><p>and ends {0}</p></div><div><p>Call us</p></div></body>"
     rows = [(i, "https://b.example/", page.format(i)) for i in range(8)] + [(9, "https://c.example/", page.format(9))]

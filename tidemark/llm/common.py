@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import mmap
+import os
+import uuid
+
+import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +60,29 @@ def running_total(rows: DataFrame, group: str, order: Column, value: Column, nam
     return (keyed.join(starts, [group, "_piece"])
                  .withColumn(name, F.col("_start") + F.coalesce(F.sum("_value").over(within), F.lit(0)))
                  .drop("_order", "_value", "_piece", "_start"))
+
+
+class SharedArrays:
+    """Arrays that every task can read, held once on each machine.
+
+    A broadcast value is unpacked anew in each Python worker. These arrays lie in
+    a file that Spark sends to each machine, and all workers map it into memory.
+    The file goes when the session ends.
+    """
+
+    def __init__(self, context: SparkContext, arrays: list[np.ndarray]):
+        self.name, self.layout = f"arrays-{uuid.uuid4().hex}", []
+        path = os.path.join(SparkFiles.getRootDirectory(), self.name)
+        with open(path, "wb") as file:
+            for array in arrays:
+                self.layout.append((array.dtype.str, array.shape, file.tell()))
+                file.write(np.ascontiguousarray(array).tobytes())
+                file.write(bytes(-file.tell() % 8))
+            file.write(bytes(8))
+        context.addFile(path)
+
+    def load(self) -> list[np.ndarray]:
+        """The arrays, read-only."""
+        with open(SparkFiles.get(self.name), "rb") as file:
+            data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        return [np.frombuffer(data, kind, int(np.prod(shape)), start).reshape(shape) for kind, shape, start in self.layout]

@@ -21,6 +21,7 @@ ASCII letters are taken in lower case. A null text is empty: it has its end only
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.llm.common import staged
+from tidemark.llm.common import SharedArrays, staged
 
 ORDER = 5
 NODES = 1 << 21
@@ -47,14 +48,14 @@ COUNTS = pa.schema({"kind": pa.int32(), "key": pa.int64(), "count": pa.int64()})
 VALUES = pa.schema({"key": pa.int64(), "value": pa.float64()})
 
 
-def segments(texts: list[bytes]) -> list[tuple[list[int], np.ndarray, np.ndarray]]:
+def segments(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """Cut texts into chunks: (numbers of the texts, where each begins, gram at every position).
 
     A gram is a byte with the ``ORDER`` before it, as one number.
     """
-    chunks, numbers, parts, size = [], [], [], 0
+    numbers, parts, size = [], [], 0
 
-    def close():
+    def chunk():
         whole = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
         grams = np.zeros(max(len(whole) - ORDER, 0), np.uint64)
         for k in range(ORDER + 1):
@@ -64,7 +65,7 @@ def segments(texts: list[bytes]) -> list[tuple[list[int], np.ndarray, np.ndarray
         ends = np.cumsum(lengths)
         for k in range(ORDER):
             inside[ends - lengths + k] = False
-        chunks.append((list(numbers), np.r_[0, np.cumsum(lengths - ORDER)[:-1]], grams[inside[ORDER:]]))
+        return list(numbers), np.r_[0, np.cumsum(lengths - ORDER)[:-1]], grams[inside[ORDER:]]
 
     for number, text in enumerate(texts):
         marked = EDGE * ORDER + text + EDGE
@@ -73,11 +74,10 @@ def segments(texts: list[bytes]) -> list[tuple[list[int], np.ndarray, np.ndarray
             parts.append(marked[at:at + CHUNK + ORDER])
             size += len(parts[-1])
             if size >= CHUNK:
-                close()
+                yield chunk()
                 numbers, parts, size = [], [], 0
     if parts:
-        close()
-    return chunks
+        yield chunk()
 
 
 def word_keys(words) -> np.ndarray:
@@ -140,6 +140,16 @@ def counted(docs: DataFrame) -> DataFrame:
 class Trie:
     """Grams of each length with their counts, and for each context what its symbols add up to."""
 
+    @classmethod
+    def of_arrays(cls, arrays: list[np.ndarray]) -> Trie:
+        """The trie that :meth:`arrays` came from."""
+        trie, pairs = cls([]), list(zip(arrays[::2], arrays[1::2]))
+        trie.grams, trie.contexts = pairs[:len(pairs) // 2], pairs[len(pairs) // 2:]
+        return trie
+
+    def arrays(self) -> list[np.ndarray]:
+        return [array for pair in (*self.grams, *self.contexts) for array in pair]
+
     def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]]):
         """``grams``: sorted keys and counts, for one byte, two bytes, and so on."""
         self.grams, self.contexts = grams, []
@@ -232,12 +242,12 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
     all_sent = least == 1
     frequent = table.where(F.col("count") >= least).toArrow().sort_by("key")
     context = docs.sparkSession.sparkContext
-    whole, valued = len(trie.grams) == ORDER + 1, None
+    whole, valued = len(trie.grams) == ORDER + 1, []
     if not whole:
         short, parts = context.broadcast(trie), 1 + 4 * grams.count() // NODES
         often = gram_values(grams, grams.where(F.col("count") >= _least_count(grams, NODES)), short, parts).toArrow().sort_by("key")
         valued = often.column("key").to_numpy(), often.column("value").to_numpy()
-    shared = context.broadcast((trie if whole else None, valued, frequent.column("key").to_numpy(), frequent.column("count").to_numpy()))
+    shared = SharedArrays(context, [frequent.column("key").to_numpy(), frequent.column("count").to_numpy(), *(trie.arrays() if whole else valued)])
     tokens, distinct, ends = totals["tokens"], totals["distinct"], totals["texts"]
     norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
     rest = [c for c in docs.columns if c != "text"]
@@ -245,7 +255,8 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
                        "score": pa.float64(), "_rare": pa.list_(pa.int64()), "_grams": pa.list_(pa.int64())})
 
     def add(batches):
-        trie, valued, keys, counts = shared.value
+        keys, counts, *others = shared.load()
+        trie = Trie.of_arrays(others) if whole else None
         for batch in (batch.slice(at, 512) for batch in batches for at in range(0, len(batch), 512)):
             texts = [(x.as_py() or b"").lower() for x in batch.column(len(rest)).cast(pa.binary())]
             split = [text.split() for text in texts]
@@ -271,7 +282,7 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
                 if trie:
                     value[at] = np.repeat(trie.log10(ordered[fresh]), times)
                 else:
-                    there, found = Trie._find(*valued, ordered[fresh])
+                    there, found = Trie._find(*others, ordered[fresh])
                     value[at] = np.repeat(found, times)
                     missing = np.sort(at[np.repeat(~there, times)])
                     for i, part in zip(chunk, np.split(grams[missing].view(np.int64), np.searchsorted(missing, starts[1:]))):

@@ -7,9 +7,11 @@ the segment's number narrow down to a few. So every line is listed under these
 substrings, with length and segment number, and lines that share a list are
 compared by bit-parallel edit distance within the band that the threshold allows.
 
-Lines that hang together are a class. Only the document with the smallest doc_id
-(null last) of those that have a line of the class keeps it, and where one
-document repeats a line, the first stays. A line is taken without the blanks
+Lines are taken in the order of the first document that has them, by doc_id (null
+last). A line stands for all later ones that are like it, unless an earlier one
+already stands for it. Only the first document with a line keeps it and the lines
+that it stands for, and where one document repeats a line, the first stays. So every line that
+goes is within the distance of one that stays. A line is taken without the blanks
 around it; lines of fewer than ``least`` characters always stay. Rows with the
 same doc_id count as one document. Null and empty texts stay as they are.
 """
@@ -25,7 +27,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.llm.common import record_batch, staged
-from tidemark.operators.graph import connected_components
 
 LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 #: Rows of two numbers that may be broadcast, about 30 MB in memory.
@@ -86,13 +87,14 @@ def segment_keys(words: Column, edits: int) -> Column:
 
 
 def alike(found: DataFrame, edits: int, block: int = 64) -> DataFrame:
-    """(a, b): links between different lines at most ``edits`` apart, enough to connect all that are."""
+    """(a, b): links from lines to later ones at most ``edits`` apart; every line that is like an earlier one has a link from one."""
     listed = found.select("line", F.explode(segment_keys(F.col("words"), edits)).alias("list"))
     shared = staged(listed.groupBy("list").agg(F.min("line").alias("low"), F.max("line").alias("high"))
                           .where("low != high").select("list"), "lists")
     small = lambda df: F.broadcast(df) if df.count() <= SMALL else df
     members = staged(listed.join(small(shared), "list").distinct(), "members")
-    texts = found.join(small(members.select("line").distinct()), "line").dropDuplicates(["line"]).select("line", "words")
+    texts = found.join(small(members.select("line").distinct()), "line").groupBy("line").agg(
+        F.first("words").alias("words"), F.min("doc_id").alias("first"))
     # Long lists are cut into blocks, and each pair of blocks is compared on its own.
     blocks = members.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
@@ -105,29 +107,44 @@ def alike(found: DataFrame, edits: int, block: int = 64) -> DataFrame:
         links = set()
         for _, group in groupby(rows, key=lambda row: row[0]):
             waiting = [row[1:] for row in group]
-            while len(waiting) > 1:  # from each line reached to all not reached yet
-                reached = [waiting.pop()]
-                while reached and waiting:
-                    line, words = reached.pop()
-                    near = [other for other in waiting if within(words, other[1], edits)]
-                    links |= {(line, other[0]) for other in near}
-                    reached += near
-                    if near:
-                        waiting = [other for other in waiting if other not in near]
+            while waiting:
+                line, words = waiting[0]
+                near = {other[0] for other in waiting[1:] if within(words, other[1], edits)}
+                links |= {(line, other) for other in near}
+                waiting = [other for other in waiting[1:] if other[0] not in near]
             if len(links) > 10_000:
                 yield record_batch(list(links), LINKS)
                 links.clear()
         yield record_batch(list(links), LINKS)
 
-    return (units.join(texts, "line").select("unit", "line", "words").repartition("unit").sortWithinPartitions("unit")
+    in_order = F.col("first").asc_nulls_last()
+    return (units.join(texts, "line").repartition("unit").sortWithinPartitions("unit", in_order, "line").select("unit", "line", "words")
                  .mapInArrow(compare, from_arrow_schema(LINKS)))
 
 
+def stand_ins(found: DataFrame, edits: int) -> DataFrame:
+    """(_line, _class): every line that an earlier one stands for, and that one.
+
+    A line without a link from an earlier one is settled: it stays, and those it
+    links to go. Where others are left, all lines that stay so far are compared again.
+    """
+    settled, links = None, staged(alike(found, edits), "links")
+    while True:
+        first = links.select("a").distinct().join(links.select(F.col("b").alias("a")), "a", "left_anti")
+        gone = staged(links.join(first, "a").groupBy(F.col("b").alias("_line")).agg(F.min("a").alias("_class")), "gone")
+        settled = gone if settled is None else settled.unionByName(gone)
+        open_lines = links.select(F.col("b").alias("_line")).distinct().join(gone, "_line", "left_anti")
+        if open_lines.isEmpty():
+            return settled
+        linked = links.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(gone, F.col("line") == F.col("_line"), "left_anti")
+        found = staged(found.join(linked, "line", "left_semi"), "open-lines")
+        links = staged(alike(found, edits), "links")
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFrame:
     """(doc_id, lines): for each document, the lines that an earlier one has, as hashes."""
     found = lines(docs, least)
-    links = staged(alike(found, edits), "links")
-    classes = staged(connected_components(links, "a", "b", "_line", "_class"), "classes")
+    classes = stand_ins(found, edits)
     held = found.select("doc_id", "line").distinct().join(classes, F.col("line") == F.col("_line"), "left")
     held = staged(held.select("doc_id", "line", F.coalesce("_class", "line").alias("class")), "held")
     owners = (held.groupBy("class").agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("times")).where("times > 1"))
@@ -137,8 +154,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFram
 
 def deduplicate(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFrame:
     """The documents without repeated lines, and ``_removed``, how many of its lines each has lost."""
-    repeated = repeated_lines(docs.select("doc_id", "text"), edits, least).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(*docs.columns, "lines")
+    repeated = repeated_lines(docs.select("doc_id", "text"), edits, least).toDF("_doc", "_lines")
+    joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(*docs.columns, "_lines")
     names, text, width = docs.columns, docs.columns.index("text"), len(docs.columns)
 
     def cut(batches):

@@ -38,27 +38,42 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
     """Tokenize whole texts, add the end token, and cut what is longer than ``capacity``.
 
     ``vocabulary`` is a rank file of a byte-level BPE tokenizer, read on the
-    driver. Special tokens are taken from the tokenizer's JSON file of the same
-    name beside it, if there, and recognised inside texts. All pieces of a document but its first have exactly ``capacity``
+    driver. The tokenizer's JSON file of the same name beside it, if there, gives
+    the special tokens, recognised inside texts, and encodes what the faster encoder can't. All pieces of a document but its first have exactly ``capacity``
     tokens. ``tokens`` holds the ids as little-endian unsigned 32-bit numbers;
     ``start`` is the number of the document's ids before the piece.
     """
     with open(vocabulary, "rb") as file:
         lines = docs.sparkSession.sparkContext.broadcast(file.read())
-    special, tokenizer = {}, os.path.splitext(vocabulary)[0] + ".json"
+    special, tokenizer, described = {}, os.path.splitext(vocabulary)[0] + ".json", None
     if os.path.exists(tokenizer):
         with open(tokenizer, encoding="utf-8") as file:
-            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+            text = file.read()
+        special = {token["content"]: token["id"] for token in json.loads(text)["added_tokens"]}
+        described = docs.sparkSession.sparkContext.broadcast(text)
 
     def pieces(batches):
         import tiktoken
 
+        slow = []
+
+        def ids_of(text: str) -> np.ndarray:
+            try:
+                return encode(text, allowed_special="all")
+            except ValueError:  # the pattern gives up on a run of about a million blanks
+                if described is None:
+                    raise
+                from tokenizers import Tokenizer
+
+                slow[:] = slow or [Tokenizer.from_str(described.value)]
+                return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.value.splitlines())}
         encode = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(ids_of(text or ""), end_id).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield record_batch(rows, PIECES)

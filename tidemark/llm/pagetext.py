@@ -53,11 +53,25 @@ ASIDE_WORDS = frozenset(
     "notice notices alert popup modal newsletter subscribe subscription signup login search sidebar sidebars aside menu menus "
     "nav navbar navigation breadcrumb breadcrumbs pagination pager footer header masthead topbar toolbar widget widgets share "
     "sharing social related recommended comment comments commentlist reply replies respond disqus complementary contentinfo".split())
+#: Words that a class name may have beside one of these and still mean the same.
+LAYOUT_WORDS = frozenset("area bar block bottom box btn button container content form group inner item items left link links list main "
+                         "outer page panel right row section site top wrap wrapper".split())
+#: Inside an article these name its own title.
+TITLE_WORDS = frozenset(("header", "masthead"))
 
 #: A page is known by a hash of its text; its tokens are listed with the elements around them and how often they occur.
 PAGES = pa.schema({"host": pa.string(), "page": pa.int64(), **dict.fromkeys(("token", "inside", "times"), pa.list_(pa.int64()))})
 
 
+def says_aside(labels: list[str], main: bool) -> bool:
+    """Whether a class, id or role is that of something beside the main text, such as site-footer, but not related-work."""
+    for name in (name for label in labels for name in label.split()):
+        words = set(re.findall("[a-z]+", name))
+        if words & ASIDE_WORDS - (TITLE_WORDS if main else set()) and words <= ASIDE_WORDS | LAYOUT_WORDS:
+            return True
+    return False
+
+
 def parse(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
     """Paths of a page's elements, and its blocks of text: (path, whether in an article or main element, text)."""
     elements, blocks, parts = [], [], []
@@ -91,7 +105,7 @@ def parse(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
             stack.pop()
         labels = [" ".join(filter(None, m.groups()[1:])).lower() for m in LABEL.finditer(token[4])] if token[4] else []
         _, path, aside, main = stack[-1]
-        named = name not in ("html", "body") and any(ASIDE_WORDS & set(re.split(r"[^a-z]+", x)) for x in labels)
+        named = name not in ("html", "body", *MAIN) and says_aside(labels, main)
         own = name in ASIDE or named or (name == "header" and not main) or bool(token[4] and HIDDEN.search(token[4]))
         if name in MAIN and not own and not seen_main:
             aside, main, seen_main = False, True, True  # also after a menu that was never closed

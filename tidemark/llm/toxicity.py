@@ -18,6 +18,7 @@ one kind only or none, all documents get the same score.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from zlib import crc32
 
 import numpy as np
@@ -40,12 +41,34 @@ def subwords(word: bytes) -> list[int]:
     return [g % BUCKETS for g in (*grams, crc32(marked))]
 
 
-def bag(text: bytes | None) -> np.ndarray:
-    """Buckets of the subwords of all distinct words of a text."""
-    return np.array([g for word in sorted(set((text or b"").lower().split())) for g in subwords(word)], np.int32)
+def distinct_words(text: bytes | None) -> list[bytes]:
+    """The different words of a text, sorted."""
+    return sorted(set((text or b"").lower().split()))
 
 
-def train(bags: list[np.ndarray], labels: np.ndarray, width: int = 4, epochs: int = 5, rate: float = 100.0,
+class Bags:
+    """Texts as bags of the subwords of their different words.
+
+    Subwords are held once for each word, and a text as the numbers of its words.
+    """
+
+    def __init__(self, texts: Iterable[list[bytes]]):
+        numbers: dict[bytes, int] = {}
+        self.texts = [np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int32) for words in texts]
+        grams = [np.array(subwords(w), np.int32) for w in numbers]
+        self.size = np.array([len(g) for g in grams], np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.grams = np.concatenate(grams) if grams else np.zeros(0, np.int32)
+
+    def of(self, chosen: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the subwords of some texts lie in ``grams``, text by text, and how many each text has."""
+        words = np.concatenate([self.texts[i] for i in chosen])
+        size = self.size[words]
+        places = np.repeat(self.start[words] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return places, np.array([self.size[self.texts[i]].sum() for i in chosen])
+
+
+def train(bags: Bags, labels: np.ndarray, width: int = 4, epochs: int = 5, rate: float = 100.0,
           agreement: float | None = None, least: int = 5, batch: int = 64, seed: int = 0) -> tuple[np.ndarray, float]:
     """Train embeddings and softmax together; return each subword's share in the log-odds, and the bias.
 
@@ -55,26 +78,27 @@ def train(bags: list[np.ndarray], labels: np.ndarray, width: int = 4, epochs: in
     in fewer than ``least`` documents. So no document is learnt by heart. Unless
     given, ``agreement`` rises from 2.5 to 5 with the number of documents.
     """
-    agreement = agreement or min(5.0, max(2.5, len(bags) ** 0.5 / 16))
+    agreement = agreement or min(5.0, max(2.5, len(bags.texts) ** 0.5 / 16))
     random = np.random.default_rng(seed)
     seen = np.zeros(BUCKETS, np.int32)
-    for grams in bags:
-        seen[np.unique(grams)] += 1
+    for i in (i for i, words in enumerate(bags.texts) if len(words)):
+        seen[np.unique(bags.grams[bags.of([i])[0]])] += 1
     known = np.flatnonzero(seen >= least)
     place = np.full(BUCKETS, len(known), np.int32)  # the last row is for all others
     place[known] = np.arange(len(known))
+    placed = place[bags.grams]
     vectors = np.zeros((len(known) + 1, width))
     pulls, squares = np.zeros_like(vectors), np.full(len(known) + 1, 1e-30)
     softmax, bias = random.normal(0, 0.5, (width, 2)), np.log(np.bincount(labels, minlength=2) + 1.0)
     past = [np.full_like(softmax, 1e-8), np.full_like(bias, 1e-8)]
     for _ in range(epochs):
-        order = random.permutation(len(bags))
+        order = random.permutation(len(bags.texts))
         for at in range(0, len(order), batch):
-            chosen = [i for i in order[at:at + batch] if len(bags[i])]
+            chosen = [i for i in order[at:at + batch] if len(bags.texts[i])]
             if not chosen:
                 continue
-            grams = place[np.concatenate([bags[i] for i in chosen])]
-            sizes = np.array([len(bags[i]) for i in chosen])
+            places, sizes = bags.of(chosen)
+            grams = placed[places]
             text = np.add.reduceat(vectors[grams], np.r_[0, np.cumsum(sizes)[:-1]], axis=0) / sizes[:, None]
             odds = text @ softmax + bias
             wrong = np.exp(odds - odds.max(1, keepdims=True))
@@ -100,24 +124,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> tuple[np.ndar
     drawn = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
-    def bags(batches):
+    def words(batches):
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([bag(x.as_py()) for x in texts], pa.list_(pa.int32()))],
-                                             ["toxic", "bag"])
+            texts = [b" ".join(distinct_words(x.as_py())) for x in batch.column(1).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["toxic", "words"])
 
     drawn = staged(drawn.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "labels")
     one_text = F.min_by("text", F.xxhash64("text")).alias("text")  # however many rows have the doc_id
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(one_text).select("toxic", "text")
-                .mapInArrow(bags, "toxic int, bag array<int>").toArrow())
-    bags = [part for chunk in rows.column("bag").chunks if len(chunk)  # views, not copies
-            for part in np.split(chunk.values.to_numpy(), chunk.offsets.to_numpy()[1:-1])]
-    return train(bags,
-                 rows.column("toxic").to_numpy().astype(np.int64))
+                .mapInArrow(words, "toxic int, words binary").toArrow())
+    return train(Bags(x.as_py().split() for x in rows.column("words")), rows.column("toxic").to_numpy().astype(np.int64))
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """Add ``toxicity``, the probability that the text is toxic; all columns are kept."""
+def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "toxicity") -> DataFrame:
+    """Add a column ``name``, the probability that the text is toxic; all columns are kept, so none may have this name."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     column = docs.columns.index("text")
 
@@ -138,6 +158,6 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
                 odds.append(total / max(n, 1) + bias)
             scores = 1 / (1 + np.exp(-np.clip(np.array(odds), -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "toxicity"])
+                                             [*batch.schema.names, name])
 
-    return docs.mapInArrow(add, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(add, StructType([*docs.schema, StructField(name, DoubleType())]))
