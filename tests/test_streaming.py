@@ -58,23 +58,33 @@ def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
         n = 1
         for t in times[1:]:
             if t - prev > gap:
-                out.append((k, start, prev + gap, n))
+                out.append((k, start, prev, n))
                 start, n = t, 0
             prev = t
             n += 1
-        out.append((k, start, prev + gap, n))
+        out.append((k, start, prev, n))
     return sorted(out, key=repr)
 
 
 def test_sessions_match_brute_force_across_restarts(spark):
-    rows = _changes()
+    # Late changes, made up for the test: one joins two sessions, one comes before all others.
+    late = T0 + dt.timedelta(days=40)
+    rows = _changes() + [(1, "joins", T0 + dt.timedelta(minutes=515), late), (42, "first", T0 - dt.timedelta(days=9), late)]
     feed, ckpt = fresh_dir(spark, "feed"), fresh_dir(spark, "ckpt")
     target = f"{fresh_database(spark, 'sessions')}.sessions"
     for _ in _feed(spark, rows, feed):
-        S.stream_sessions(S.read_feed(spark, feed, CHANGE_LOG), target, ckpt, "id", "updated_at")
-    _heartbeat(spark, rows, feed)
-    S.stream_sessions(S.read_feed(spark, feed, CHANGE_LOG), target, ckpt, "id", "updated_at")
-    got = sorted((tuple(_to_py(v) for v in r) for r in spark.table(target).collect()), key=repr)
+        S.stream_sessions(S.read_feed(spark, feed, CHANGE_LOG), target, ckpt, "id", "updated_at", buckets=4)
+    got = sorted((tuple(_to_py(v) for v in r) for r in S.activity_sessions(spark, target).collect()), key=repr)
+    assert got == _brute_sessions(rows)
+
+
+def test_a_retried_micro_batch_counts_its_changes_once(spark):
+    rows = _changes()
+    feed, target = fresh_dir(spark, "feed"), f"{fresh_database(spark, 'sessions')}.sessions"
+    spark.createDataFrame(rows, CHANGE_LOG).write.parquet(feed)
+    for _ in range(2):  # a new checkpoint sends the same micro-batch, with the same number, again
+        S.stream_sessions(S.read_feed(spark, feed, CHANGE_LOG), target, fresh_dir(spark, "ckpt"), "id", "updated_at", buckets=4)
+    got = sorted((tuple(_to_py(v) for v in r) for r in S.activity_sessions(spark, target).collect()), key=repr)
     assert got == _brute_sessions(rows)
 
 

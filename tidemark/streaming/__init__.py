@@ -19,10 +19,11 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.functions.time import instant_to_ntz, ntz_to_instant
+from tidemark.operators.timelines import join_sessions, sessions
 from tidemark.operators.versions import latest_per_key, merge_newest
 from tidemark.session import session_conf
 from tidemark.sources.files import batch_of_file
-from tidemark.sinks.tables import BUCKET, merge_into_buckets
+from tidemark.sinks.tables import BUCKET, key_bucket, merge_into_buckets
 
 # The file source passes over files older than this relative to the newest file
 # it has seen. Copied and unpacked files can carry any time since 1970, so the
@@ -163,34 +164,61 @@ def hourly_counts(stream: DataFrame, time_col: str, lateness: str = "1 day",
                           instant_to_ntz(F.col("w.end")).alias("window_end"), "changes"))
 
 
-def activity_sessions(stream: DataFrame, key: str, time_col: str, gap: str = "30 minutes",
-                      lateness: str = "1 day") -> DataFrame:
-    """Per key, sessions of changes separated by more than ``gap`` of silence.
+APPLIED_BATCH = "_applied"
 
-    A session is emitted once the watermark (``lateness`` behind the newest
-    change time) has passed its end. ``session_end`` is the last change plus
-    ``gap``, as Spark's session windows define it.
+
+def stream_sessions(stream: DataFrame, table: str, checkpoint: str, key: str, time_col: str,
+                    gap: str = "30 minutes", buckets: int = 16) -> None:
+    """Keep a table of activity sessions: per key, changes that follow each other within ``gap``.
+
+    A late change counts however late it arrives: it extends a session, joins two
+    or opens one, as if it had come in time. The table is the state, cut into key-hash
+    buckets of which a micro-batch rewrites those it touches. Each bucket's rows carry the number of the last micro-batch
+    applied to it, so a retried micro-batch counts once. Read the table through :func:`activity_sessions`.
     """
-    s = F.session_window(F.col("_event"), gap)
-    return (stream.where(F.col(time_col).isNotNull())
-                  .withColumn("_event", ntz_to_instant(F.col(time_col)))
-                  .withWatermark("_event", lateness)
-                  .groupBy(F.col(key), s.alias("s"))
-                  .agg(F.count(F.lit(1)).alias("changes"))
-                  .select(key, instant_to_ntz(F.col("s.start")).alias("session_start"),
-                          instant_to_ntz(F.col("s.end")).alias("session_end"), "changes"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        def combine(held: DataFrame, new: DataFrame) -> DataFrame:
+            done = (held.where(F.col(APPLIED_BATCH) >= batch_id).select(key_bucket([key], buckets).alias("_b")).distinct())
+            fresh = new.withColumn("_b", key_bucket([key], buckets)).join(done, "_b", "left_anti")
+            parts = [df.select(key, "session_start", "session_end", "changes") for df in (held, fresh)]
+            return join_sessions(parts[0].unionByName(parts[1]), key, gap).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
 
+        new = sessions(batch, key, time_col, gap).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
+        merge_into_buckets(new, table, combine, [key], buckets)
 
-# Merge a key's sessions inside each task before the shuffle, the session-window
-# form of a map-side combine: a hot key sends one merged session per task.
-LOCAL_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    _run(stream.writeStream.foreachBatch(apply), checkpoint).start().awaitTermination()
 
 
-def stream_sessions(stream: DataFrame, table: str, checkpoint: str, key: str, time_col: str,
-                    gap: str = "30 minutes", lateness: str = "1 day") -> None:
-    """Append closed activity sessions of each key to a table (see :func:`activity_sessions`)."""
-    stream_to_table(activity_sessions(stream, key, time_col, gap, lateness), table, checkpoint,
-                    LOCAL_SESSION_MERGE)
+def activity_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The sessions of all changes so far, from a table kept by :func:`stream_sessions`."""
+    return spark.table(table).drop(BUCKET, APPLIED_BATCH)
+
+
+def match_within(first: DataFrame, second: DataFrame, key: str, time_col: str, take: dict[str, str],
+                 within: str = "7 days", lateness: str = "1 hour") -> DataFrame:
+    """Rows of one stream with each row of another that has the same key and comes within a span of time after it.
+
+    ``take`` maps new column names to columns of the second stream. A row that
+    nothing follows comes once, with NULLs, when its time is over in both streams; NULL keys match nothing.
+    Rows that can no longer match are forgotten. Each stream may be up to ``lateness`` out of order.
+    """
+    a = first.withColumn("_at", ntz_to_instant(F.col(time_col))).withWatermark("_at", lateness)
+    b = (second.where(F.col(key).isNotNull())
+               .select(F.col(key).alias("_key"), ntz_to_instant(F.col(time_col)).alias("_then"), *[F.col(c).alias(n) for n, c in take.items()])
+               .withWatermark("_then", lateness))
+    near = F.expr(f"{key} = _key AND _then >= _at AND _then <= _at + INTERVAL {within}")
+    return a.join(b, near, "left_outer").select(*first.columns, *take)
+
+
+def unique_rows(stream: DataFrame, time_col: str, long_text: Sequence[str] = (), remember: str = "1 day") -> DataFrame:
+    """Each different row of a stream once, forgetting rows more than ``remember`` older than the newest.
+
+    ``time_col`` must not be late by more than that. Of ``long_text`` columns, only a checksum is remembered.
+    """
+    short = [c for c in stream.columns if c not in (*long_text, time_col)]
+    marked = stream.withColumns({"_at": ntz_to_instant(F.col(time_col)), **{f"_sum_{c}": F.sha2(F.col(c), 256) for c in long_text}})
+    return (marked.withWatermark("_at", remember).dropDuplicates([*short, "_at", *[f"_sum_{c}" for c in long_text]])
+                  .select(*stream.columns))
 
 
 def stream_batch_summaries(stream: DataFrame, path: str, checkpoint: str,
