@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import loads as L
 from tidemark.session import fresh_database, fresh_dir, HadoopFS
 from tidemark.sinks.files import land_batch, land_batches
+from tidemark.sinks import tables as T
 from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX, overwrite_rows, run_tag
 from tidemark.sources.files import read_landing_zone
 from tidemark.sources.schemas import CHANGE_LOG, ID_VALUE
@@ -319,3 +320,16 @@ def test_failed_overwrite_keeps_the_rows(spark, db):
     with pytest.raises(Exception, match="no such row"):
         overwrite_rows(spark.range(3).withColumn("id", F.expr("if(id = 2, raise_error('no such row'), id)").cast("long")), f"{db}.kept")
     assert spark.table(f"{db}.kept").count() == 2
+
+
+def test_rows_being_replaced_when_a_run_breaks_off_are_put_in_by_the_next(spark):
+    target = f"{fresh_database(spark, 'replace')}.rows"
+    T.save_table(spark.createDataFrame([(1, "old")], ID_VALUE), target)
+    # What such a run leaves: an emptied table, and its rows ready in a staging table.
+    ready = f"{target}{T.REPLACING}{T.run_tag()}"
+    T.save_table(spark.createDataFrame([(1, "new"), (2, "more")], ID_VALUE), ready, {T.COMPLETE: "true"})
+    spark.table(target).limit(0).write.mode("append").saveAsTable(f"{target}_empty")
+    spark.table(f"{target}_empty").write.insertInto(target, overwrite=True)
+    for _ in range(2):
+        T.append_table(spark.createDataFrame([(3, "next")], ID_VALUE), target)
+    assert sorted(map(tuple, spark.table(target).collect())) == [(1, "new"), (2, "more"), (3, "next"), (3, "next")]

@@ -76,9 +76,9 @@ def with_file_time(df: DataFrame, name: str = "creation_time") -> DataFrame:
 
 
 def with_extract_date(df: DataFrame, run_date, name: str = "extract_date") -> DataFrame:
-    """Stamp each row with the caller's run date (not today's date)."""
-    text = run_date.isoformat() if isinstance(run_date, dt.date) else str(run_date)
-    return df.withColumn(name, F.to_date(F.lit(text)))
+    """Stamp each row with the caller's run date (not today's date); None stamps NULL."""
+    text = run_date.isoformat() if isinstance(run_date, dt.date) else run_date
+    return df.withColumn(name, F.to_date(F.lit(text).cast("string")))
 
 
 def in_date_range(df: DataFrame, column: str, lo: str, hi: str) -> DataFrame:

@@ -141,13 +141,8 @@ def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str] = ("id",),
     on = _null_safe_on("t", "c", keys)
     if update_columns is None:
         return t.join(c, on, "left_anti").select(*cols).unionByName(changes.select(*cols))
-    marked = changes.select(*cols).withColumn("_hit", F.lit(True)).alias("c")
-    updated = t.join(marked, on, "left").select(*[
-        (F.when(F.col("c._hit"), F.col(f"c.{x}")).otherwise(F.col(f"t.{x}"))
-         if x in update_columns and x not in keys else F.col(f"t.{x}")).alias(x)
-        for x in cols])
-    inserted = c.join(target.select(*keys).alias("t"), on, "left_anti").select(*cols)
-    return updated.unionByName(inserted)
+    # Every target row meets its change, so one join does for updates and inserts.
+    return upsert_by_join(target, changes, keys, update_columns)
 
 
 def upsert_by_join(target: DataFrame, changes: DataFrame, keys: Sequence[str] = ("id",),

@@ -26,6 +26,11 @@ from tidemark.session import HadoopFS, session_conf
 
 STAGING_SUFFIX = "__staging"
 BACKUP_SUFFIX = "__backup"
+#: Staging tables whose rows replace those of a table.
+REPLACING = f"{STAGING_SUFFIX}_rows_"
+#: Properties of a staging table: it is fully written, and its rows are in the target.
+COMPLETE = "tidemark.complete"
+APPLIED = "tidemark.applied"
 
 
 def run_tag() -> str:
@@ -113,14 +118,27 @@ def overwrite_rows(df: DataFrame, table: str) -> None:
     ``insertInto`` matches columns by position, so the rows are first put in
     the target's column order by name. They are computed into a staging table
     before the target is touched, so a failed computation leaves it as it was.
+    If replacing the rows itself breaks off, the next run on the table finishes it.
     """
     spark = df.sparkSession
-    staging = f"{table}{STAGING_SUFFIX}_{run_tag()}"
+    staging = f"{table}{REPLACING}{run_tag()}"
     df.select(*spark.table(table).columns).write.format("parquet").saveAsTable(staging)
+    _set_properties(spark, staging, {COMPLETE: "true"})
     spark.table(staging).write.insertInto(table, overwrite=True)
     spark.sql(f"DROP TABLE {staging}")
 
 
+def _finish_overwrite(spark: SparkSession, table: str) -> None:
+    """Put in the newest rows that a broken :func:`overwrite_rows` had ready; its staging table stays, marked as applied."""
+    db, name = _split(table)
+    ready = [left for left in _tables_with_prefix(spark, db, f"{name}{REPLACING}")
+             if (p := table_properties(spark, f"{db}.{left}")).get(COMPLETE) == "true" and APPLIED not in p]
+    if ready:
+        spark.table(f"{db}.{ready[-1]}").write.insertInto(table, overwrite=True)
+    for left in ready:
+        _set_properties(spark, f"{db}.{left}", {APPLIED: "true"})
+
+
 def _set_properties(spark: SparkSession, table: str, properties: dict | None) -> None:
     if properties:
         quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -143,11 +161,12 @@ def restore_backup(spark: SparkSession, table: str) -> None:
     """Undo a swap interrupted between its two renames.
 
     When the target is missing but a backup of it exists, the newest backup is
-    renamed back. Nothing is dropped: leftovers of crashed runs stay for
-    inspection.
+    renamed back. Rows that were being replaced when a run broke off are put in.
+    Nothing is dropped: leftovers of crashed runs stay for inspection.
     """
     db, name = _split(table)
     if table_exists(spark, table):
+        _finish_overwrite(spark, table)
         return
     backups = _tables_with_prefix(spark, db, f"{name}{BACKUP_SUFFIX}_")
     if backups:
@@ -200,8 +219,6 @@ def stage(df: DataFrame, table: str) -> DataFrame:
 
 
 BUCKET = "_bucket"
-COMPLETE = "tidemark.complete"
-APPLIED = "tidemark.applied"
 
 
 def key_bucket(keys, buckets: int):

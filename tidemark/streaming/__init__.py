@@ -21,7 +21,7 @@ from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.functions.time import instant_to_ntz, ntz_to_instant
 from tidemark.operators.timelines import join_sessions, sessions
 from tidemark.operators.versions import latest_per_key, merge_newest
-from tidemark.session import session_conf
+from tidemark.session import HadoopFS, session_conf
 from tidemark.sources.files import batch_of_file
 from tidemark.sinks.tables import BUCKET, key_bucket, merge_into_buckets
 
@@ -44,11 +44,8 @@ def read_file_stream(spark: SparkSession, root: str, schema: StructType,
     ``file_time`` stamps each row with its file's modification time (epoch ms);
     ``batch`` names a column holding the batch (child of the root) of the file.
     """
-    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-              .option("maxFileAge", MAX_FILE_AGE))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(root)
+    HadoopFS(spark, root).mkdirs(root)  # nothing may have landed yet
+    df = read_feed(spark, root, schema, max_files_per_trigger)
     extra = []
     if file_time:
         extra.append(F.unix_millis(F.col("_metadata.file_modification_time")).alias(file_time))
@@ -100,6 +97,7 @@ def _micro_batch_writer(path: str):
 
 def read_micro_batch_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written by :func:`_micro_batch_writer`, without the micro-batch column."""
+    HadoopFS(spark, path).mkdirs(path)  # no micro-batch may have come yet
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -253,6 +251,6 @@ def stream_arrival_counts(stream: DataFrame, arrivals: DataFrame, path: str,
 
 def arrival_counts(spark: SparkSession, path: str) -> DataFrame:
     """Per arrival hour: distinct batches and rows, from :func:`stream_arrival_counts` output."""
-    parts = spark.read.parquet(path)
+    parts = read_micro_batch_output(spark, path, StructType.fromDDL("hour_start long, batch string, rows long"))
     return parts.groupBy("hour_start").agg(F.count_distinct("batch").alias("batches"),
                                            F.sum("rows").alias("rows"))
