@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from tidemark.plans import blocks, careers, changes, corrections, growth, histories, loads, ratings
+from tidemark.plans import blocks, careers, changes, corrections, growth, histories, loads, ratings, seasons
 
 from oracle import assert_same, duck
 
-MODULES = [blocks, careers, changes, corrections, growth, histories, loads, ratings]
+MODULES = [blocks, careers, changes, corrections, growth, histories, loads, ratings, seasons]
 CASES = [(m, const[: -len("_SQL")].lower(), const)
          for m in MODULES for const in dir(m)
          if const.endswith("_SQL") and not const.startswith("_")

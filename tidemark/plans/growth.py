@@ -1,4 +1,4 @@
-"""How ratings develop: players' growth under each coach, and forecasts of the next edition."""
+"""How ratings develop, and what players are worth: growth under each coach, forecasts, estimates of values."""
 
 from __future__ import annotations
 
@@ -75,6 +75,45 @@ def forecast_player_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         "player_id", "last_overall", (F.col("last_overall") + F.nanvl("prediction", F.lit(0.0))).alias("predicted_overall"))
 
 
+def values_by_edition(players: DataFrame) -> DataFrame:
+    """Each player's latest update per edition with the largest value given for that update."""
+    update = ["player_id", "edition", "update_date", "update_no"]
+    columns = [*update, *(c for c, _ in LATEST_UPDATE if c not in update), "potential", "age"]
+    newest, ties = LATEST_UPDATE[:2], LATEST_UPDATE[2:]
+    updates = first_per_key(players.select(*columns, "value_eur"), update, ties, {"_value": F.max("value_eur")})
+    return first_per_key(updates.drop("value_eur").withColumnRenamed("_value", "value_eur"), ["player_id", "edition"], newest)
+
+
+def estimate_market_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each player of the newest edition should be worth, next to the value given for them.
+
+    Values grow by a factor, not by a sum, with each point of rating. So a linear
+    regression learns their logarithm from rating, room to improve and age in all
+    earlier editions. Values of 0 are not learned from. No value of the newest
+    edition is used, and no estimate exceeds the largest value learned from.
+    """
+    players = table(spark, base_dir, "players")
+    newest = players.agg(F.max("edition")).first()[0]
+    rated = values_by_edition(players)
+    asked = rated.where(F.col("edition") == F.lit(newest))
+    learned = rated.where((F.col("edition") < F.lit(newest)) & (F.col("value_eur") > 0))
+    known, rating, room, age, most = learned.agg(F.count(F.lit(1)), F.avg("overall"), F.avg(F.col("potential") - F.col("overall")),
+                                                 F.avg("age"), F.max("value_eur")).first()
+    if not known:
+        return asked.select("player_id", "value_eur", F.lit(0.0).alias("estimated_value"))
+    usual = lambda column, value: F.coalesce(column.cast("double"), F.lit(value or 0.0))
+
+    def described(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_rating": usual(F.col("overall"), rating), "_age": usual(F.col("age"), age),
+                                 "_room": usual(F.col("potential") - F.col("overall"), room)})
+        rows = rows.withColumns({"_rating_square": F.col("_rating") ** 2, "_age_square": F.col("_age") ** 2})
+        return VectorAssembler(inputCols=["_rating", "_rating_square", "_room", "_age", "_age_square"], outputCol="features").transform(rows)
+
+    model = LinearRegression(labelCol="_log", regParam=1e-6, solver="normal").fit(described(learned).withColumn("_log", F.log("value_eur")))
+    value = F.exp(F.least("prediction", F.log(F.lit(float(most)))))
+    return model.transform(described(asked)).select("player_id", "value_eur", F.nanvl(value, F.lit(0.0)).alias("estimated_value"))
+
+
 COACH_PLAYER_GROWTH_SQL = """
     WITH latest AS (
         SELECT *, max(age) OVER (PARTITION BY player_id, edition) AS oldest FROM players

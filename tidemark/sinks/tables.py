@@ -31,6 +31,8 @@ REPLACING = f"{STAGING_SUFFIX}_rows_"
 #: Properties of a staging table: it is fully written, and its rows are in the target.
 COMPLETE = "tidemark.complete"
 APPLIED = "tidemark.applied"
+#: Property of a staging table whose rows replace those of one partition: column and value.
+PARTITION = "tidemark.partition"
 
 
 def run_tag() -> str:
@@ -112,8 +114,10 @@ def append_table(df: DataFrame, table: str, new_columns: bool = False) -> None:
     df.select(*held.names).write.mode("append").partitionBy(*_partition_columns(spark, table)).saveAsTable(table)
 
 
-def overwrite_rows(df: DataFrame, table: str) -> None:
-    """Replace every row of an existing table, keeping its definition.
+def overwrite_rows(df: DataFrame, table: str, partition: tuple[str, object] | None = None) -> None:
+    """Replace every row of an existing table, or of one ``partition`` (column, value), keeping its definition.
+
+    Of ``df``, all rows then go to that partition. The other partitions are neither read nor written.
 
     ``insertInto`` matches columns by position, so the rows are first put in
     the target's column order by name. They are computed into a staging table
@@ -123,19 +127,29 @@ def overwrite_rows(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     staging = f"{table}{REPLACING}{run_tag()}"
     df.select(*spark.table(table).columns).write.format("parquet").saveAsTable(staging)
-    _set_properties(spark, staging, {COMPLETE: "true"})
-    spark.table(staging).write.insertInto(table, overwrite=True)
+    _set_properties(spark, staging, {COMPLETE: "true"} | ({PARTITION: f"{partition[0]}={partition[1]}"} if partition else {}))
+    _put_in(spark, staging, table)
     spark.sql(f"DROP TABLE {staging}")
 
 
+def _put_in(spark: SparkSession, staging: str, table: str) -> None:
+    """Replace the rows of ``table``, or of the partition that the staging table is for, by the staged rows."""
+    column, _, value = table_properties(spark, staging).get(PARTITION, "").partition("=")
+    if not column:
+        spark.table(staging).write.insertInto(table, overwrite=True)
+        return
+    names = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != column)
+    quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{quoted}') SELECT {names} FROM {staging}")
+
+
 def _finish_overwrite(spark: SparkSession, table: str) -> None:
-    """Put in the newest rows that a broken :func:`overwrite_rows` had ready; its staging table stays, marked as applied."""
+    """Put in the rows that broken calls of :func:`overwrite_rows` had ready; their staging tables stay, marked as applied."""
     db, name = _split(table)
     ready = [left for left in _tables_with_prefix(spark, db, f"{name}{REPLACING}")
              if (p := table_properties(spark, f"{db}.{left}")).get(COMPLETE) == "true" and APPLIED not in p]
-    if ready:
-        spark.table(f"{db}.{ready[-1]}").write.insertInto(table, overwrite=True)
     for left in ready:
+        _put_in(spark, f"{db}.{left}", table)
         _set_properties(spark, f"{db}.{left}", {APPLIED: "true"})
 
 
