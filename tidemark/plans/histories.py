@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import timelines as T
+from tidemark.operators.bitemporal import known_intervals
 from tidemark.operators.levels import level_shifts
 from tidemark.operators.versions import validity_intervals
 from tidemark.plans.common import table
@@ -21,6 +22,11 @@ def rows_with_version_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
                         {"version_value": "value", "version_updated_at": "updated_at"})
 
 
+def bitemporal_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each version of an id was valid, and when that was known, so that past reports can be made again."""
+    return known_intervals(table(spark, base_dir, "change_log"))
+
+
 def shared_value_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods in which several ids held the same value at once, for values that should belong to one id at a time."""
     return T.shared_periods(validity_intervals(table(spark, base_dir, "change_log")), "id", "value")
@@ -44,6 +50,18 @@ ROWS_WITH_VERSION_IN_FORCE_SQL = """
     QUALIFY row_number() OVER (PARTITION BY a.n ORDER BY c.updated_at DESC NULLS LAST, c.inserted_at DESC NULLS LAST,
                                c.value DESC NULLS LAST) = 1"""
 
+BITEMPORAL_CHANGE_HISTORY_SQL = """
+    WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at, inserted_at, value NULLS FIRST) AS n
+                      FROM (SELECT DISTINCT * FROM change_log WHERE id IS NOT NULL AND updated_at IS NOT NULL)),
+    moments AS (SELECT DISTINCT id AS of, inserted_at AS k FROM numbered),
+    known AS (SELECT id, n, updated_at, k, lead(updated_at) OVER (PARTITION BY id, k ORDER BY n) AS valid_to
+              FROM numbered JOIN moments ON of = id AND inserted_at <= k),
+    spans AS (SELECT * FROM known WINDOW w AS (PARTITION BY id, n ORDER BY k)
+              QUALIFY lag(k) OVER w IS NULL OR lag(valid_to) OVER w IS DISTINCT FROM valid_to)
+    SELECT s.id, v.value, s.updated_at AS valid_from, s.valid_to, s.k AS known_from,
+           lead(s.k) OVER (PARTITION BY s.id, s.n ORDER BY s.k) AS known_to
+    FROM spans s JOIN numbered v ON v.id = s.id AND v.n = s.n"""
+
 SHARED_VALUE_PERIODS_SQL = """
     WITH held AS (
       SELECT * FROM (
