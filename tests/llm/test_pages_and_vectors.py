@@ -67,6 +67,19 @@ def test_near_vectors_match_all_pairs(spark):
     assert annsearch.near_duplicates(empty).count() == 0
 
 
+def test_links_count_for_both_vectors(spark):
+    # Two clusters with one vector close to the border between them, which probes both; the vectors of the other cluster don't.
+    angles = np.r_[[-0.26] * 20, [0.3] * 20, 0.045]
+    points = np.zeros((len(angles), 64))
+    points[:, 0], points[:, 1] = np.cos(angles), np.sin(angles)
+    points[:, 2:] += np.random.default_rng(5).normal(size=(len(angles), 62)) * 0.001
+    rows = [(i, v.tolist()) for i, v in enumerate(points.astype(np.float32))]
+    out = {r["vec_id"]: r for r in annsearch.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [out[i]["n_links"] for i in range(len(rows))] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+    assert {r["component_id"] for r in out.values()} == {0}
+
+
 def test_vectors_of_each_length_are_compared(spark):
     rows = [(i, [1.0, i / 100] + [0.5] * n) for i, n in enumerate((2, 2, 6, 6, 9))]
     out = annsearch.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()

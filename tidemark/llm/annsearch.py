@@ -3,7 +3,7 @@
 A bounded sample fits the coarse centres and, on what they leave over, a small
 codebook for each part of the vector. Every distinct vector is then listed under
 its nearest centre with the codes of its residual. As a query it probes its own
-list and each whose border is close: a near vector's step towards any one border
+list and each whose border is close (a link counts for both vectors, even if only one probes the other's list): a near vector's step towards any one border
 is seldom over three times its length by the root of the dimensions. In a list, table look-ups give the distance between the query and each
 coded vector; how far a vector lies from its own code is known, so those that may
 be near are kept without loss, and their exact cosine decides.
@@ -26,8 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tidemark.llm.common import staged
 from tidemark.operators.graph import connected_components
 
-PLACED = pa.schema({"vector": pa.int64(), "copies": pa.int64(), "values": pa.list_(pa.float32()), "list": pa.int32(),
-                    "codes": pa.binary(), "error": pa.float64(), "query": pa.bool_()})
+PLACED = pa.schema({"vector": pa.int64(), "copies": pa.int64(), "values": pa.list_(pa.float32()), "home": pa.int32(),
+                    "list": pa.int32(), "codes": pa.binary(), "error": pa.float64(), "query": pa.bool_()})
 FOUND = pa.schema({"vector": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
@@ -58,6 +58,13 @@ def fit(sample: np.ndarray, lists: int, parts: int = 8, codes: int = 64) -> tupl
     return centres, [kmeans(part, codes) for part in np.array_split(rest, min(parts, sample.shape[1]), axis=1)]
 
 
+def to_border(units: np.ndarray, centres: np.ndarray, own, other) -> np.ndarray:
+    """How far each vector is from the border between its own centre's region and another one's."""
+    step = centres[own] - centres[other]
+    middle = (centres[own] + centres[other]) / 2
+    return ((units - middle) * step).sum(1) / (np.sqrt((step ** 2).sum(-1)) + 1e-12)
+
+
 def connected(near: np.ndarray) -> np.ndarray:
     """The smallest position that each hangs together with; ``near`` is a symmetric matrix."""
     label = np.arange(len(near))
@@ -106,6 +113,7 @@ def _near_in_length(distinct: DataFrame, cosine: float, sample: int, block: int)
     lists = max(1, min(len(points) // 16, int(distinct.count() ** 0.5)))
     model = spark.sparkContext.broadcast(fit(points, lists))
     reach = float(np.sqrt(2 - 2 * cosine)) + 1e-6
+    margin = 3 * reach / points.shape[1] ** 0.5
 
     def place(batches):
         centres, books = model.value
@@ -124,14 +132,16 @@ def _near_in_length(distinct: DataFrame, cosine: float, sample: int, block: int)
                 codes.append(nearest(part, book))
                 error += ((part - book[codes[-1]]) ** 2).sum(1)
             codes = np.stack(codes, 1).astype(np.uint8)
-            asks, probed = np.nonzero(border <= 3 * reach / centres.shape[1] ** 0.5)
+            asks, probed = np.nonzero(border <= margin + 1e-6)
+            probes = (probed == own[asks]) | (to_border(units[asks], centres, own[asks], probed) <= margin)
+            asks, probed = asks[probes], probed[probes]
             rows = np.r_[np.arange(len(own)), asks]
             n = len(own)
             flat = pa.array(raw[rows].ravel(), pa.float32())
             yield pa.RecordBatch.from_arrays([
                 batch.column("vector").take(pa.array(rows)), batch.column("copies").take(pa.array(rows)),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * raw.shape[1], pa.int32()), flat),
-                pa.array(np.r_[own, probed], pa.int32()),
+                pa.array(np.r_[own, own[asks]], pa.int32()), pa.array(np.r_[own, probed], pa.int32()),
                 pa.array([c.tobytes() for c in codes] + [None] * len(asks), pa.binary()),
                 pa.array(np.r_[np.sqrt(error), np.zeros(len(asks))]),
                 pa.array(np.arange(len(rows)) >= n)], schema=PLACED)
@@ -157,8 +167,15 @@ def _near_in_length(distinct: DataFrame, cosine: float, sample: int, block: int)
         seen, at = np.unique(np.r_[keys[q], keys[e]], return_inverse=True)
         near = np.zeros((len(seen), len(seen)), bool)
         near[at[:len(q)], at[len(q):]] = near[at[len(q):], at[:len(q)]] = True
-        links = np.bincount(at[:len(q)], copies[e], len(seen)).astype(np.int64)
-        return pa.table([seen, seen[connected(near)], links], schema=FOUND)
+        links = np.bincount(at[:len(q)], copies[e], len(seen))
+        # An entry that does not probe its partner's list would not find this link itself.
+        here, homes = table.column("list")[0].as_py(), table.column("home").to_numpy()[q]
+        for home in np.setdiff1d(homes, [here]):
+            unaware = to_border(units[entries], centres, here, home) > margin
+            given = np.flatnonzero(homes == home)
+            given = given[unaware[np.searchsorted(entries, e[given])]]
+            links += np.bincount(at[len(q) + given], copies[q[given]], len(seen))
+        return pa.table([seen, seen[connected(near)], links.astype(np.int64)], schema=FOUND)
 
     placed = staged(distinct.mapInArrow(place, from_arrow_schema(PLACED)), "lists")
     cuts = placed.groupBy("list").agg(*[F.ceil(F.count_if(which) / block).cast("int").alias(name)
