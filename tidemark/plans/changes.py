@@ -88,8 +88,8 @@ def quarantine_invalid_changes(spark: SparkSession, base_dir: str,
                                database: str | None = None) -> DataFrame:
     """Write valid change rows to a clean table and the rest to a quarantine; return the quarantine.
 
-    A row is valid with a non-NULL id and change time. Both tables are written
-    from one scan; the reason is 'null_id' or else 'null_updated_at'.
+    A row is valid with a non-NULL id and change time. The reason is 'null_id' or
+    else 'null_updated_at'. Each table is written by its own scan of the log.
     """
     cl = table(spark, base_dir, "change_log")
     valid, bad = split_valid(cl, [("null_id", F.col("id").isNull()),
