@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -141,6 +142,21 @@ def test_simhash_groups_match_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in marked} == label
 
 
+def test_few_position_sets_cover_every_choice():
+    sets = simhash.position_sets(4)
+    assert len(sets) <= 24
+    assert all(any(set(s) <= set(x) for s in sets) for x in combinations(range(8), 4))
+
+
+def test_links_are_found_wherever_the_bits_differ(spark):
+    places = list(combinations(range(8), 4))
+    prints = [(n * 0x9E3779B97F4A7C15) % (1 << 62) for n in range(1, 71)]
+    near = [p ^ sum(1 << (8 * k + 3) for k in at) for p, at in zip(prints, places)]
+    frame = spark.createDataFrame([(p,) for p in prints + near], "fingerprint long")
+    found = {frozenset(r) for r in simhash.near_fingerprints(frame).collect()}
+    assert found >= {frozenset(pair) for pair in zip(prints, near)}
+
+
 def test_blocks_of_long_lists_connect_everything(spark):
     prints = [(1 << a) | (1 << b) for a in range(12) for b in range(a)]
     frame = spark.createDataFrame([(p,) for p in prints], "fingerprint long")

@@ -1,10 +1,11 @@
 """SimHash near-duplicates through an index of byte positions.
 
 A 64-bit fingerprint has eight bytes. Two fingerprints that differ in at most d
-bits agree in at least 8 - d byte positions. The index therefore lists every
-fingerprint under each choice of 8 - d positions and the bytes there; pairs
-that meet are tallied (how many positions agree), kept if they reach the
-guaranteed minimum, and verified by the bits that differ.
+bits agree in at least 8 - d byte positions. The index lists every fingerprint
+under a few sets of 7 - d positions and the bytes there, chosen so that any
+8 - d positions hold one of the sets. Pairs that meet are tallied (how many
+positions agree), kept if they reach the guaranteed minimum, and verified by
+the bits that differ.
 
 Equal fingerprints are one entry. An entry list that has grown long is cut into
 blocks, and each pair of blocks is compared on its own, so no task holds more
@@ -20,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
@@ -82,6 +83,15 @@ def connect(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
+def position_sets(least: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions, one smaller than ``least``, such that any ``least`` of the eight positions hold one of them."""
+    missing, sets = [set(x) for x in combinations(range(8), least)], []
+    while missing:
+        sets.append(max(combinations(range(8), max(least - 1, 1)), key=lambda s: sum(x.issuperset(s) for x in missing)))
+        missing = [x for x in missing if not x.issuperset(sets[-1])]
+    return sets
+
+
 def near_fingerprints(prints: DataFrame, distance: int = 4, block: int = 2048) -> DataFrame:
     """(a, b): links between distinct fingerprints at most ``distance`` bits apart.
 
@@ -90,15 +100,14 @@ def near_fingerprints(prints: DataFrame, distance: int = 4, block: int = 2048) -
     """
     least = 8 - distance
     byte = [0xFF << (8 * k) for k in range(8)]
-    masks = [sum(byte[k] for k in chosen) for chosen in combinations(range(8), least)]
+    masks = [sum(byte[k] for k in chosen) for chosen in position_sets(least)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     lists = [F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m))) for k, m in enumerate(signed)]
-    index = prints.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
-    blocks = F.ceil(F.col("count") / block).cast("int")
-    shared = index.groupBy("list").count().where("count > 1").select("list", blocks.alias("blocks"))
-    own, other = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int"), F.col("other")
-    units = (index.join(shared, "list")
-                  .select("list", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    members = F.count(F.lit(1)).over(Window.partitionBy("list"))
+    index = prints.select("fingerprint", F.explode(F.array(*lists)).alias("list")).withColumn("members", members).where("members > 1")
+    blocks = F.ceil(F.col("members") / block).cast("int")
+    own, other = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"), F.col("other")
+    units = (index.select("list", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
                   .select(F.xxhash64("list", F.least("own", other), F.greatest("own", other)).alias("unit"), "fingerprint"))
 
     def compare(batches):
@@ -167,6 +176,4 @@ def first_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataF
 
 def unique_rows(docs: DataFrame) -> DataFrame:
     """Of rows that agree in ``_row``, any one."""
-    from pyspark.sql import Window
-
     return docs.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row"))).where("_copy = 1")
