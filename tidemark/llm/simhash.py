@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     The columns of ``docs`` are kept but for ``text``. The result is staged.
     """
     marked = staged(fingerprints(docs, shingle), "fingerprints")
-    links = near_fingerprints(marked.select("fingerprint").distinct(), distance)
+    links = staged(near_fingerprints(marked.select("fingerprint").distinct(), distance), "links")
     groups = staged(connected_components(links, "a", "b", "_print", "_group"), "groups")
     return (marked.join(groups, F.col("fingerprint") == F.col("_print"), "left")
                   .withColumn("component", F.coalesce("_group", "fingerprint")).drop("_print", "_group"))
