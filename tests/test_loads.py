@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import loads as L
 from tidemark.session import fresh_database, fresh_dir, HadoopFS
 from tidemark.sinks.files import land_batch, land_batches
-from tidemark.sinks import tables as T
+from tidemark.sinks import tables
 from tidemark.sinks.tables import BACKUP_SUFFIX, STAGING_SUFFIX, overwrite_rows, run_tag
 from tidemark.sources.files import read_landing_zone
 from tidemark.sources.schemas import CHANGE_LOG, ID_VALUE
@@ -324,12 +324,27 @@ def test_failed_overwrite_keeps_the_rows(spark, db):
 
 def test_rows_being_replaced_when_a_run_breaks_off_are_put_in_by_the_next(spark):
     target = f"{fresh_database(spark, 'replace')}.rows"
-    T.save_table(spark.createDataFrame([(1, "old")], ID_VALUE), target)
+    tables.save_table(spark.createDataFrame([(1, "old")], ID_VALUE), target)
     # What such a run leaves: an emptied table, and its rows ready in a staging table.
-    ready = f"{target}{T.REPLACING}{T.run_tag()}"
-    T.save_table(spark.createDataFrame([(1, "new"), (2, "more")], ID_VALUE), ready, {T.COMPLETE: "true"})
+    ready = f"{target}{tables.REPLACING}{tables.run_tag()}"
+    tables.save_table(spark.createDataFrame([(1, "new"), (2, "more")], ID_VALUE), ready, {tables.COMPLETE: "true"})
     spark.table(target).limit(0).write.mode("append").saveAsTable(f"{target}_empty")
     spark.table(f"{target}_empty").write.insertInto(target, overwrite=True)
     for _ in range(2):
-        T.append_table(spark.createDataFrame([(3, "next")], ID_VALUE), target)
+        tables.append_table(spark.createDataFrame([(3, "next")], ID_VALUE), target)
     assert sorted(map(tuple, spark.table(target).collect())) == [(1, "new"), (2, "more"), (3, "next"), (3, "next")]
+
+
+def test_many_batches_are_listed_by_few_tasks(spark):
+    root = fresh_dir(spark, "many")
+    land_batches(spark.range(80).selectExpr("concat('batch_', id) AS batch", "id AS file_time_ms", "id", "'x' AS value"), root)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        rows = read_landing_zone(spark, root, ID_VALUE)
+        status = context.statusTracker()
+        stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert rows.count() == 80 and rows.where("creation_time = id").count() == 80
