@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import sized
+from tidemark.session import few_listing_tasks, saved
 from tidemark.sinks.tables import STAGING_SUFFIX, replace_table, restore_backup, run_tag, stage, table_exists
 
 
@@ -100,13 +101,17 @@ def compact_by_month(table: str, time_ms: str, spark, file_bytes: int = 128 << 2
     """
     restore_backup(spark, table)
     first_day = F.trunc(F.date_from_unix_date(F.floor(F.col(time_ms) / 86_400_000).cast("int")), "month")
-    rows = spark.table(table).withColumn(month, first_day)
-    files = spark.table(table).select("_metadata.file_path", "_metadata.file_size").distinct()
-    total = files.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
-    months = rows.groupBy(F.col(month).alias("_month")).agg(F.count(F.lit(1)).alias("_rows"))
-    per_file = max(1.0, file_bytes * rows.count() / max(total, 1))  # rows that fill a file
-    months = sized(months.select("_month", F.greatest(F.lit(1), F.floor(F.col("_rows") / per_file)).alias("_files")))
-    spread = rows.join(months, F.col(month).eqNullSafe(F.col("_month")))
-    number = F.pmod(F.xxhash64(*[c for c in rows.columns if c != month]), F.col("_files"))
-    compact = spread.withColumn("_file", number).repartition(month, "_file").select(*rows.columns)
-    replace_table(compact, table, partition_by=[month])
+    with few_listing_tasks(spark):
+        rows = spark.table(table).withColumn(month, first_day)
+        # One pass over the small files gives what each holds of each month.
+        parts = saved(rows.groupBy(F.col(month).alias("_month"), "_metadata.file_path", "_metadata.file_size")
+                          .agg(F.count(F.lit(1)).alias("_rows")), "parts")
+        total = parts.select("file_path", "file_size").distinct().agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
+        months = parts.groupBy("_month").agg(F.sum("_rows").alias("_rows"))
+        count = parts.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
+        per_file = max(1.0, file_bytes * count / max(total, 1))  # rows that fill a file
+        months = sized(months.select("_month", F.greatest(F.lit(1), F.floor(F.col("_rows") / per_file)).alias("_files")))
+        spread = rows.join(months, F.col(month).eqNullSafe(F.col("_month")))
+        number = F.pmod(F.xxhash64(*[c for c in rows.columns if c != month]), F.col("_files"))
+        compact = spread.withColumn("_file", number).repartition(month, "_file").select(*rows.columns)
+        replace_table(compact, table, partition_by=[month])
