@@ -21,7 +21,7 @@ from tidemark.functions.ordering import CHANGE_ORDER, Order
 from tidemark.functions.time import instant_to_ntz, ntz_to_instant
 from tidemark.operators.timelines import join_sessions, sessions
 from tidemark.operators.versions import latest_per_key, merge_newest
-from tidemark.session import HadoopFS, session_conf
+from tidemark.session import HadoopFS, few_listing_tasks, session_conf
 from tidemark.sources.files import batch_of_file
 from tidemark.sinks.tables import BUCKET, key_bucket, merge_into_buckets
 
@@ -31,9 +31,13 @@ from tidemark.sinks.tables import BUCKET, key_bucket, merge_into_buckets
 MAX_FILE_AGE = "100000d"
 
 
-def _run(writer, checkpoint: str):
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return query
+def _run(stream: DataFrame, writer, checkpoint: str, table: str | None = None, confs: dict | None = None) -> None:
+    """Start a query that takes everything available, into ``table`` if given, and wait until it is done."""
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    with few_listing_tasks(stream.sparkSession):
+        with session_conf(stream.sparkSession, confs or {}):
+            query = writer.toTable(table) if table else writer.start()
+        query.awaitTermination()
 
 
 def read_file_stream(spark: SparkSession, root: str, schema: StructType,
@@ -71,9 +75,7 @@ def stream_to_table(stream: DataFrame, table: str, checkpoint: str,
     ``confs`` are session settings the query is started with; a started query
     keeps its own copy of the session, so they are restored right after start.
     """
-    with session_conf(stream.sparkSession, confs or {}):
-        q = _run(stream.writeStream.outputMode("append"), checkpoint).toTable(table)
-    q.awaitTermination()
+    _run(stream, stream.writeStream.outputMode("append"), checkpoint, table, confs)
 
 
 def stream_new_files(spark: SparkSession, root: str, table: str, schema: StructType,
@@ -112,8 +114,7 @@ def stream_validate(stream: DataFrame, clean_path: str, quarantine_path: str,
         write_clean(batch.where(ok), batch_id)
         write_bad(batch.where(~ok), batch_id)
 
-    q = _run(stream.writeStream.foreachBatch(route), checkpoint).start()
-    q.awaitTermination()
+    _run(stream, stream.writeStream.foreachBatch(route), checkpoint)
 
 
 def stream_upsert_latest(stream: DataFrame, table: str, checkpoint: str,
@@ -136,8 +137,7 @@ def stream_upsert_latest(stream: DataFrame, table: str, checkpoint: str,
                            lambda current, staged: merge_newest(current, staged, keys, order),
                            list(keys), buckets)
 
-    q = _run(stream.writeStream.foreachBatch(upsert), checkpoint).start()
-    q.awaitTermination()
+    _run(stream, stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
@@ -184,7 +184,7 @@ def stream_sessions(stream: DataFrame, table: str, checkpoint: str, key: str, ti
         new = sessions(batch, key, time_col, gap).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
         merge_into_buckets(new, table, combine, [key], buckets)
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint).start().awaitTermination()
+    _run(stream, stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def activity_sessions(spark: SparkSession, table: str) -> DataFrame:
@@ -227,8 +227,7 @@ def stream_batch_summaries(stream: DataFrame, path: str, checkpoint: str,
     def summarise(batch: DataFrame, batch_id: int) -> None:
         write(batch.groupBy(*keys).agg(*measures), batch_id)
 
-    q = _run(stream.writeStream.foreachBatch(summarise), checkpoint).start()
-    q.awaitTermination()
+    _run(stream, stream.writeStream.foreachBatch(summarise), checkpoint)
 
 
 HOUR_MS = 3_600_000
