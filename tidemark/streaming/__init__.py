@@ -111,8 +111,12 @@ def stream_validate(stream: DataFrame, clean_path: str, quarantine_path: str,
 
     def route(batch: DataFrame, batch_id: int) -> None:
         ok = F.coalesce(is_valid, F.lit(False))
-        write_clean(batch.where(ok), batch_id)
-        write_bad(batch.where(~ok), batch_id)
+        batch = batch.persist()  # opens each file once for both folders
+        try:
+            write_clean(batch.where(ok), batch_id)
+            write_bad(batch.where(~ok), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(stream, stream.writeStream.foreachBatch(route), checkpoint)
 
