@@ -55,7 +55,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, most):
 def test_vocabulary_counts_letter_runs(spark):
     # texts made up for the test
     docs = spark.createDataFrame([(1, "Straße STRAßE über-Überraschung 12 étude"), (2, None), (3, ""), (4, "straße")], "doc_id long, text string")
-    words = docs.selectExpr("doc_id", "text AS word").select(spelling.letter_runs(docs.text).alias("word")) \
+    words = docs.select(spelling.letter_runs(docs.text).alias("word")) \
                 .selectExpr("explode(word) AS word")
     assert {tuple(r) for r in spelling.vocabulary(words, 6, 3).collect()} == {("straße", 3)}
     assert "Überraschung" in {r.word for r in words.collect()}
