@@ -194,6 +194,44 @@ def _days(n):
     return [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(n)]
 
 
+def _most_tasks(spark, group, action):
+    """The number of tasks of the largest stage that ``action`` runs."""
+    context = spark.sparkContext
+    context.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return max(s.numTasks for s in stages if s is not None)
+
+
+def test_many_small_batches_are_landed_and_listed_by_few_tasks(spark):
+    from tidemark.streaming import read_file_stream
+    root, most = fresh_dir(spark, "many"), 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(1200).selectExpr("concat('batch_', id % 400) AS batch", "1700000000000 + id % 400 AS t", "id",
+                                        "if(id % 3 = 0, NULL, concat('v', id)) AS value")
+    assert _most_tasks(spark, "land", lambda: land_batches(rows, root, "batch", "t")) <= most
+    assert _most_tasks(spark, "list", lambda: read_file_stream(spark, root, ID_VALUE)) <= most
+    got = read_landing_zone(spark, root, ID_VALUE, file_time="t", batch="batch")
+    assert rows_of(got, "batch", "t", "id", "value") == rows_of(rows, "batch", "t", "id", "value")
+
+
+def test_landed_rows_keep_their_types_and_split_batches_their_times(spark):
+    root = fresh_dir(spark, "split")
+    rows = spark.range(900).selectExpr(
+        "if(id < 300, 'one.parquet', 'batch_1') AS batch", "if(id % 2 = 0, 1700000000000, 1600000000000) AS t", "id",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS at", "array(id, NULL) AS list", "cast(id AS decimal(20, 2)) AS amount")
+    land_batches(rows, root, "batch", "t", rows_per_file=100)
+    schema = rows.drop("batch", "t").schema
+    got = read_landing_zone(spark, root, schema, file_time="t", batch="batch")
+    bare = rows.withColumn("t", F.when(F.col("batch") == "one.parquet", 1700000000000).otherwise(F.col("t")))
+    columns = ["batch", "t", *schema.names]
+    assert rows_of(got, *columns) == rows_of(bare, *columns)
+    assert spark.read.parquet(f"{root}/one.parquet").schema.simpleString() == schema.simpleString()
+
+
 # A small made-up history over five arrival days: late versions, ties on the
 # change time, NULL keys, NULL change times and exact repeats.
 HISTORY = [
