@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.bitemporal import known_intervals
+from tidemark.operators.timelines import shared_periods
 from tidemark.operators.versions import validity_intervals
+from tidemark.session import session_conf
+from tidemark.sources.schemas import CHANGE_LOG
 
 START = dt.datetime(2024, 1, 1)
 
+T = dt.datetime
+
 
 def made_up_versions(late, n=400, seed=3):
     """Versions of five ids, the first with a third of them; ``late`` are shares of rows and days that arrivals are behind."""
@@ -48,3 +53,21 @@ def test_arrivals_in_reverse(spark):
 
 def test_nothing_known(spark):
     assert known_intervals(spark.createDataFrame([], "id long, value string, updated_at timestamp_ntz, inserted_at timestamp_ntz")).count() == 0
+
+
+def test_versions_are_moved_once_to_find_their_intervals(spark):
+    log = spark.createDataFrame([(1, "a", T(2024, 1, 1), T(2024, 1, 1))] * 2 + [(1, "b", T(2024, 1, 2), T(2024, 1, 2))], CHANGE_LOG)
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = validity_intervals(log)._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line and "inserted_at" in line]
+    assert not whole  # by key and hour, not by all columns first
+    assert validity_intervals(log).count() == 2
+
+
+def test_long_and_short_values_are_shared_only_with_themselves(spark):
+    long = "x" * 40
+    held = spark.createDataFrame([(1, long, T(2024, 1, 1), None), (2, long, T(2024, 1, 3), T(2024, 1, 5)), (3, long + "y", T(2024, 1, 1), None),
+                                  (1, "", T(2024, 1, 1), T(2024, 1, 2)), (4, "", T(2024, 1, 1), None), (5, " ", T(2024, 1, 1), None)],
+                                 "id long, value string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = sorted(map(tuple, shared_periods(held, "id", "value").collect()))
+    assert got == [("", T(2024, 1, 1), T(2024, 1, 2), 2, 2), (long, T(2024, 1, 3), T(2024, 1, 5), 2, 2)]

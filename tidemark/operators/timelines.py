@@ -19,6 +19,10 @@ from tidemark.session import saved
 _HOUR = 3_600_000_000
 
 
+def _hour_of(time: str) -> Column:
+    return F.coalesce(F.floor(ntz_micros(F.col(time)) / _HOUR), F.lit(-(1 << 62)))
+
+
 def running(events: DataFrame, keys: Sequence[str], time: str, name: str, value: Column, how: str = "max",
             ties: Sequence[Column | str] = (), inclusive: bool = True) -> DataFrame:
     """Add ``name``: the ``max`` or ``sum`` of ``value`` over the events of the same keys up to each one.
@@ -26,9 +30,10 @@ def running(events: DataFrame, keys: Sequence[str], time: str, name: str, value:
     Events are in order of ``time`` (a wall-clock timestamp, null first), then
     ``ties``. Without ``inclusive`` an event's own value does not count. The keys
     must not be null. Null values are passed over; before the first value the result is null.
+    Events already dealt out by the keys and an ``_hour`` of :func:`_hour_of` are not moved again.
     """
     total = {"max": F.max, "sum": F.sum}[how]
-    hour = F.coalesce(F.floor(ntz_micros(F.col(time)) / _HOUR), F.lit(-(1 << 62)))
+    hour = F.col("_hour") if "_hour" in events.columns else _hour_of(time)
     cut = events.withColumns({"_hour": hour, "_value": value})
     earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = cut.groupBy(*keys, "_hour").agg(total("_value").alias("_total"))
@@ -105,22 +110,30 @@ def shared_periods(held: DataFrame, holder: str, value: str, start: str = "valid
     holders are ever paired. A holder is counted in the period it arrives in,
     unless it has been there since the period began.
     """
-    spans = held.where(F.col(value).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))).select(
-        F.md5(value).alias("_v"), F.col(value).alias("_value"), F.col(holder).alias("_holder"), F.col(start).alias("_at"), F.col(end).alias("_end"))
+    # Short values stand for themselves, longer ones are told apart by 16 bytes.
+    text = F.col("_value").cast("string")
+    short_key = F.when(F.octet_length(text) < 16, text.cast("binary")).otherwise(F.unhex(F.md5(text)))
+    spans = saved(held.where(F.col(value).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))).select(
+        F.col(value).alias("_value"), F.col(holder).alias("_holder"), F.col(start).alias("_at"), F.col(end).alias("_end")), "held")
+    spans = spans.withColumn("_v", short_key)
     common = (spans.groupBy("_v").agg(F.min("_holder").alias("_one"), F.max("_holder").alias("_other"), F.first("_value").alias("_value"))
                    .where("_one <> _other").select("_v", "_value"))
     common = saved(common, "common")
     spans = saved(spans.drop("_value").join(common.select("_v"), "_v", "left_semi"), "spans")
 
     last_end = F.coalesce("_end", F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'"))
-    arrivals = running(spans, ["_v", "_holder"], "_at", "_left_before", last_end, inclusive=False)
+    stays = (spans.select("_v", "_holder", "_at", last_end.alias("_until"), _hour_of("_at").alias("_hour"))
+                  .repartition("_v", "_holder", "_hour")
+                  .groupBy("_v", "_holder", "_hour", "_at").agg(F.max("_until").alias("_until")))
+    arrivals = running(stays, ["_v", "_holder"], "_at", "_left_before", F.col("_until"), inclusive=False).select("_v", "_at", "_left_before")
     steps = (spans.select("_v", "_at", F.lit(1).alias("_step"))
                   .unionByName(spans.where("_end IS NOT NULL").select("_v", F.col("_end").alias("_at"), F.lit(-1).alias("_step")))
-                  .groupBy("_v", "_at").agg(F.sum("_step").alias("_step")))
-    counted = saved(running(steps, ["_v"], "_at", "_n", F.col("_step"), how="sum")
-                    .withColumn("_n_before", F.col("_n") - F.col("_step")), "counted")
+                  .withColumn("_hour", _hour_of("_at")).repartition("_v", "_hour")
+                  .groupBy("_v", "_hour", "_at").agg(F.sum("_step").alias("_step")))
+    counted = saved(running(steps, ["_v"], "_at", "_n", F.col("_step"), how="sum").drop("_hour")
+                    .select("_v", "_at", "_n", (F.col("_n") - F.col("_step")).alias("_n_before")).where("_n >= 2 OR _n_before >= 2"), "counted")
     opened = F.when((F.col("_n") >= 2) & (F.col("_n_before") < 2), F.col("_at"))
-    periods = running(counted, ["_v"], "_at", "_from", opened).where("_n >= 2 OR _n_before >= 2")
+    periods = running(counted, ["_v"], "_at", "_from", opened)
     joined = periods.where("_n >= 2").select("_v", "_at", "_from").join(arrivals, ["_v", "_at"]).where(
         (F.col("_at") > F.col("_from")) & (F.col("_left_before").isNull() | (F.col("_left_before") <= F.col("_from"))))
     newcomers = joined.groupBy("_v", "_from").agg(F.count(F.lit(1)).alias("_new"))

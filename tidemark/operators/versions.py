@@ -99,8 +99,9 @@ def validity_intervals(df: DataFrame, key: str = "id", time_col: str = "updated_
     same hour bucket by ``lead``; the last version of a bucket takes the first
     change time of the key's next non-empty bucket.
     """
-    clean = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).distinct()
-    b = _split_key(clean, key, time_col, granularity)
+    clean = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+    # Repeats meet where their versions are put in order, so the rows are moved once.
+    b = _split_key(clean, key, time_col, granularity).repartition("_kn", "_kv", "_b").distinct()
     firsts = b.groupBy("_kn", "_kv", "_b").agg(F.min(time_col).alias("_first"))
     nxt = Window.partitionBy("_kn", "_kv").orderBy("_b")
     bounds = firsts.select("_kn", "_kv", "_b", F.lead("_first").over(nxt).alias("_next_bucket"))
