@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import streaming as S
 from tidemark.operators.versions import latest_per_key, merge_newest
@@ -171,3 +172,34 @@ def test_bucket_merge_redoes_an_interrupted_overwrite(spark):
     got = sorted(map(tuple, S.current_state(spark, target).select("id", "value").collect()))
     assert got == [(1, "a2"), (2, "b")]
     assert T.table_property(spark, left, T.APPLIED) == "true"
+
+
+def test_matches_equal_brute_force_across_restarts_whichever_stream_is_ahead(spark):
+    hours = lambda h: dt.timedelta(hours=h)
+    # Made-up rows: a change at each end of the seven days and just outside, repeats, NULL ids, ids that nothing follows.
+    first = [(i % 7 or None, f"row {i % 60}", T0 + hours(31 * (i % 60))) for i in range(70)] + [(9, "edge", T0), (10, "alone", T0 + hours(400))]
+    second = [(k % 5 or None, f"change {k}", T0 + hours(17 * k)) for k in range(120)] + [(9, w, T0 + hours(168) * n + d) for w, n, d in (
+        ("at once", 0, hours(0)), ("before", 0, -dt.timedelta(microseconds=1)), ("last", 1, hours(0)), ("last", 1, hours(0)),
+        ("after", 1, dt.timedelta(microseconds=1)))]
+    expected = []
+    for k, v, t in first:
+        found = [(u, w) for j, w, u in second if k is not None and j == k and t <= u <= t + hours(168)]
+        expected += [(k, v, t, *f) for f in found or [(None, None)]]
+    end = T0 + hours(9999)  # settles the rows still waiting
+    schema = "id long, value string, at timestamp_ntz"
+    result = "id long, value string, at timestamp_ntz, changed_at timestamp_ntz, new_value string"
+    for ahead in ([1, 1, 2], [2, 1, 2, 1]):
+        feeds, out, ckpt = {n: fresh_dir(spark, f"feed_{n}") for n in (1, 2)}, fresh_dir(spark, "matches"), fresh_dir(spark, "ckpt")
+        left = {1: sorted(first, key=lambda r: r[2]), 2: sorted(second, key=lambda r: r[2])}
+        sizes = {n: -(-len(left[n]) // ahead.count(n)) for n in left}
+        for n in feeds:
+            spark.createDataFrame([], schema).write.parquet(f"{feeds[n]}/none")
+        for n in [*ahead, 0]:
+            for m in [n] if n else [1, 2]:
+                rows = left[m][:sizes[m]] if n else [(None if m == 1 else 0, None, end)]
+                left[m] = left[m][sizes[m]:]
+                spark.createDataFrame(rows, schema).write.mode("append").parquet(feeds[m])
+            S.stream_matches(*[S.read_feed(spark, feeds[m], StructType.fromDDL(schema)) for m in (1, 2)], out, ckpt, "id", "at",
+                             {"changed_at": "at", "new_value": "value"})
+        got = S.matches(spark, out, StructType.fromDDL(result)).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr), ahead

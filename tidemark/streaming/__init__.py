@@ -12,13 +12,14 @@ batch overwrites its own output or re-applies an idempotent merge).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.ordering import CHANGE_ORDER, Order
-from tidemark.functions.time import instant_to_ntz, ntz_to_instant
+from tidemark.functions.time import instant_to_ntz, ntz_micros, ntz_to_instant
 from tidemark.operators.timelines import join_sessions, sessions
 from tidemark.operators.versions import latest_per_key, merge_newest
 from tidemark.session import HadoopFS, few_listing_tasks, session_conf
@@ -197,20 +198,73 @@ def activity_sessions(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).drop(BUCKET, APPLIED_BATCH)
 
 
-def match_within(first: DataFrame, second: DataFrame, key: str, time_col: str, take: dict[str, str],
-                 within: str = "7 days", lateness: str = "1 hour") -> DataFrame:
-    """Rows of one stream with each row of another that has the same key and comes within a span of time after it.
+def stream_matches(first: DataFrame, second: DataFrame, path: str, checkpoint: str, key: str, time_col: str, take: dict[str, str],
+                   within: timedelta = timedelta(days=7), lateness: timedelta = timedelta(hours=1)) -> None:
+    """Match rows of one stream with each row of another that has the same key and comes within a span of time after it.
 
     ``take`` maps new column names to columns of the second stream. A row that
-    nothing follows comes once, with NULLs, when its time is over in both streams; NULL keys match nothing.
-    Rows that can no longer match are forgotten. Each stream may be up to ``lateness`` out of order.
+    nothing follows comes once, with NULLs, when its time is over in the second stream; NULL keys match nothing.
+    Each stream may be up to ``lateness`` out of order. Read the result by :func:`matches`.
+
+    Each micro-batch is matched together with the rows that may still match, which the one before has written
+    under ``path``, so a retried one gives the same again. A run leaves its last two sets of such rows there.
     """
-    a = first.withColumn("_at", ntz_to_instant(F.col(time_col))).withWatermark("_at", lateness)
-    b = (second.where(F.col(key).isNotNull())
-               .select(F.col(key).alias("_key"), ntz_to_instant(F.col(time_col)).alias("_then"), *[F.col(c).alias(n) for n, c in take.items()])
-               .withWatermark("_then", lateness))
-    near = F.expr(f"{key} = _key AND _then >= _at AND _then <= _at + INTERVAL {within}")
-    return a.join(b, near, "left_outer").select(*first.columns, *take)
+    spark = first.sparkSession
+    span, slack = (t // timedelta(microseconds=1) for t in (within, lateness))
+    tagged = [F.col(key).alias("_key"), ntz_micros(F.col(time_col)).alias("_at")]
+    starts = first.select(F.struct(*first.columns).alias("_row"), *tagged)
+    followers = (second.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+                       .select(F.struct(*[F.col(c).alias(n) for n, c in take.items()]).alias("_next"), *tagged))
+    write, keep, kept = _micro_batch_writer(f"{path}/matches"), _micro_batch_writer(f"{path}/waiting"), []
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"_followed": F.lit(False), "_new": F.lit(True)})
+        if batch_id:
+            held = batch.sparkSession.read.schema(rows.schema).parquet(f"{path}/waiting/micro_batch={batch_id - 1}")
+            rows = rows.unionByName(held.withColumn("_new", F.lit(False)))
+        # Time is cut into pieces as long as the span, so a row's span lies in its own piece and the next.
+        rows = rows.withColumn("_piece", F.col("_at") - F.pmod("_at", F.lit(span)))
+        left, right = rows.where("_row IS NOT NULL").drop("_next"), rows.where("_next IS NOT NULL").drop("_row", "_followed")
+        ends = rows.agg(*[F.max(F.when(F.col(c).isNotNull(), F.col("_at"))) for c in ("_row", "_next")]).first()
+        # Nothing older than this is still to come.
+        from_first, from_second = (F.lit(None if end is None else end - slack).cast("long") for end in ends)
+
+        # A row is followed if the last follower in its piece or the first one in the next is in its span.
+        near = (right.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(span))))
+                     .groupBy("_key", (F.col("_piece") - F.col("_back")).alias("_piece"))
+                     .agg(F.max(F.when(F.col("_back") == 0, F.col("_at"))).alias("_last"),
+                          F.min(F.when(F.col("_back") > 0, F.col("_at"))).alias("_first")))
+        followed = F.col("_followed") | F.coalesce(F.col("_last") >= F.col("_at"), F.lit(False)) | F.coalesce(
+            F.col("_first") <= F.col("_at") + span, F.lit(False))
+        over = F.when(F.col("_at").isNull(), True).otherwise(F.coalesce(F.col("_at") + span < from_second, F.lit(False)))
+        marked = (left.join(near, ["_key", "_piece"], "left").withColumns({"_followed": followed, "_over": over})
+                      .drop("_last", "_first").persist())
+        try:
+            pairs = (marked.where("_followed").withColumn("_piece", F.explode(F.array("_piece", F.col("_piece") + span)))
+                           .join(right.select("_key", "_piece", "_next", F.col("_at").alias("_then"), F.col("_new").alias("_new_next")),
+                                 ["_key", "_piece"])
+                           .where((F.col("_new") | F.col("_new_next")) & F.col("_then").between(F.col("_at"), F.col("_at") + span)))
+            alone = marked.where("_over AND NOT _followed")
+            write(pairs.select("_row", "_next").unionByName(alone.select("_row"), allowMissingColumns=True).select("_row.*", "_next.*"), batch_id)
+            # The newest rows of either stream stay, as they tell how far it has come. Those reported as alone match no more.
+            waiting = marked.where(~F.col("_over") | (F.col("_at") >= from_first) | from_first.isNull()).withColumns(
+                {"_key": F.when(~F.col("_over"), F.col("_key")), "_followed": F.col("_followed") | F.col("_over")})
+            recent = right.where(F.coalesce(F.col("_at") >= F.least(from_first, from_second), F.lit(True)) | from_first.isNull())
+            keep(waiting.unionByName(recent, allowMissingColumns=True).select(*batch.columns, F.coalesce("_followed", F.lit(False)).alias("_followed")),
+                 batch_id)
+        finally:
+            marked.unpersist()
+        kept.append(f"{path}/waiting/micro_batch={batch_id}")
+        if len(kept) > 2:
+            HadoopFS(spark, path).delete(kept.pop(0))
+
+    both = starts.unionByName(followers, allowMissingColumns=True)
+    _run(both, both.writeStream.foreachBatch(apply), checkpoint)
+
+
+def matches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The matches and the rows without one so far, from :func:`stream_matches`."""
+    return read_micro_batch_output(spark, f"{path}/matches", schema)
 
 
 def unique_rows(stream: DataFrame, time_col: str, long_text: Sequence[str] = (), remember: str = "1 day") -> DataFrame:
