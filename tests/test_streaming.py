@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import streaming as S
+from tidemark.operators.timelines import join_sessions
 from tidemark.operators.versions import latest_per_key, merge_newest
 from tidemark.session import fresh_database, fresh_dir
 from tidemark.sinks.files import land_batch
@@ -89,6 +90,15 @@ def test_a_retried_micro_batch_counts_its_changes_once(spark):
     assert got == _brute_sessions(rows)
 
 
+def test_joined_sessions_are_joined_again_with_one_exchange(spark):
+    span = lambda k, a, b: (k, T0 + dt.timedelta(minutes=a), T0 + dt.timedelta(minutes=b), 1)
+    rows = [span(1, 0, 10), span(1, 41, 50), span(1, 20, 30), span(1, 1430, 1450), span(1, 1480, 1490), span(None, 0, 0)]
+    parts = spark.createDataFrame(rows, "id long, session_start timestamp_ntz, session_end timestamp_ntz, changes long")
+    joined = join_sessions(parts, "id", joined=True)
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, join_sessions(parts, "id").collect()), key=repr)
+    assert joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_hourly_counts_are_exact_for_timely_rows(spark):
     rows = _changes()
     feed, ckpt = fresh_dir(spark, "feed"), fresh_dir(spark, "ckpt")

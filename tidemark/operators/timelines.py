@@ -79,13 +79,18 @@ def _joined_runs(parts: DataFrame, keys: Sequence[str], gap: str) -> DataFrame:
                       F.sum("changes").alias("changes")).drop("_run"))
 
 
-def join_sessions(parts: DataFrame, key: str, gap: str = "30 minutes") -> DataFrame:
+def join_sessions(parts: DataFrame, key: str, gap: str = "30 minutes", joined: bool = False) -> DataFrame:
     """Sessions from parts of sessions (key, session_start, session_end, changes), whatever rows each part covers.
 
     Parts that lie at most ``gap`` apart belong together. They are joined within
     each day first. What is left of a key is at most one row per ``gap`` of
     time, however many events it has.
+
+    ``joined`` says that the parts are a few sets of sessions that are joined already. A key
+    then has few parts for each ``gap`` of time anyway, and the rows are moved only once.
     """
+    if joined:
+        return _joined_runs(parts, [key], gap)
     days = parts.withColumn("_day", F.to_date("session_start"))
     return _joined_runs(_joined_runs(days, [key, "_day"], gap).drop("_day"), [key], gap)
 

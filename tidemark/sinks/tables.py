@@ -241,10 +241,13 @@ def key_bucket(keys, buckets: int):
 
 
 def _overwrite_buckets(spark: SparkSession, source: str, table: str) -> None:
-    """Replace exactly the partitions present in ``source``; other partitions stay."""
+    """Replace exactly the partitions present in ``source``; other partitions stay.
+
+    The rows of ``source`` already lie together by bucket, so they are copied without moving them between tasks.
+    """
     cols = spark.table(table).columns
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        spark.table(source).select(*cols).hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
+        spark.table(source).select(*cols).write.insertInto(table, overwrite=True)
 
 
 def merge_into_buckets(changes: DataFrame, table: str, combine, keys, buckets: int) -> None:

@@ -185,7 +185,7 @@ def stream_sessions(stream: DataFrame, table: str, checkpoint: str, key: str, ti
             done = (held.where(F.col(APPLIED_BATCH) >= batch_id).select(key_bucket([key], buckets).alias("_b")).distinct())
             fresh = new.withColumn("_b", key_bucket([key], buckets)).join(done, "_b", "left_anti")
             parts = [df.select(key, "session_start", "session_end", "changes") for df in (held, fresh)]
-            return join_sessions(parts[0].unionByName(parts[1]), key, gap).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
+            return join_sessions(parts[0].unionByName(parts[1]), key, gap, joined=True).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
 
         new = sessions(batch, key, time_col, gap).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("long"))
         merge_into_buckets(new, table, combine, [key], buckets)
