@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import compression, editprints, linededup, mixing, packing, sharding, simhash, toxicity
@@ -235,6 +236,24 @@ def test_language_scores_use_all_sequences_of_a_large_corpus(spark, docs, monkey
         assert sorted(r["score"] for r in compression.score(docs, compression.fit(learnt)).collect()) == pytest.approx(want)
 
 
+def test_learnt_sequences_are_looked_up_once(monkeypatch):
+    texts = [prose(seed, 200).encode() for seed in range(3)]
+    key, count = np.unique(np.concatenate([grams for _, _, grams in compression.segments(texts)]).view(np.int64), return_counts=True)
+    trie = compression.Trie([compression._merged([key & ((1 << 8 * n) - 1)], [count]) for n in range(1, compression.ORDER + 2)])
+    find, asked = compression.Trie._find, []
+    monkeypatch.setattr(compression.Trie, "_find", staticmethod(lambda keys, values, wanted: (asked.append(len(wanted)), find(keys, values, wanted))[1]))
+    context = np.array([count[key >> 8 == k >> 8].sum() for k in key])
+    assert trie.log10(key) == pytest.approx(np.log10((count - 0.5) / context))
+    assert sum(asked) == len(key)
+
+
+def test_words_are_split_at_ascii_white_space():
+    texts = ["  A b\tc\x0b\x0cd\x1cE\x85f\xa0g  ", None, "", " \n", "É é b", "b"]  # made up for the test
+    doc, each, words = compression.split_words(compression.lowered(pa.array(["cut off", *texts]).slice(1)))
+    want = [(i, w) for i, text in enumerate(texts) for w in (text or "").encode().lower().split()]
+    assert [(i, words[k]) for i, k in zip(doc, each)] == want and len(set(words)) == len(words)
+
+
 def test_fingerprints_follow_edits(spark, docs):
     text = prose(5, 400)
     own = editprints.fingerprint(text)

@@ -20,11 +20,11 @@ ASCII letters are taken in lower case. A null text is empty: it has its end only
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +39,8 @@ NODES = 1 << 21
 SHORT = 3
 #: Stands before and after every text; no UTF-8 text has this byte.
 EDGE = b"\xff"
-#: Bytes looked at together: gram and position in a chunk fit into one 64-bit number.
-CHUNK = 1 << 15
+#: Bytes looked at together: with more, fewer grams are looked up, but sorting them takes longer.
+CHUNK = 1 << 18
 #: Grams gathered before they are counted.
 GATHERED = 1 << 21
 
@@ -80,6 +80,19 @@ def segments(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.nda
         yield chunk()
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """All words of some texts: for each the number of its text and of its spelling, and the different spellings."""
+    parts = pc.ascii_split_whitespace(texts)
+    words, doc = pc.list_flatten(parts), pc.list_parent_indices(parts)
+    there = pc.greater(pc.binary_length(words), 0)  # a text may begin or end with white space
+    coded = words.filter(there).dictionary_encode()
+    return doc.filter(there).to_numpy(), coded.indices.to_numpy().astype(np.int64), coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def lowered(texts: pa.Array) -> pa.Array:
+    return pc.ascii_lower(pc.fill_null(texts, ""))
+
+
 def word_keys(words) -> np.ndarray:
     import xxhash
 
@@ -112,13 +125,12 @@ def counted(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind), pa.int32()), pa.array(key), pa.array(n)], schema=COUNTS)
 
         for batch in batches:
-            texts = [(x.as_py() or b"").lower() for x in batch.column(0).cast(pa.binary())]
-            words = Counter()
-            for text in texts:
-                words.update(text.split())
+            lower = lowered(batch.column(0))
+            texts = lower.cast(pa.binary()).to_pylist()
+            _, each, words = split_words(lower)
             if words:
                 held[0][0].append(word_keys(words))
-                held[0][1].append(np.fromiter(words.values(), np.int64, len(words)))
+                held[0][1].append(np.bincount(each))
             for _, _, grams in segments(texts):
                 gathered.append(grams.view(np.int64))
                 if sum(map(len, gathered)) >= GATHERED:
@@ -143,35 +155,40 @@ class Trie:
     @classmethod
     def of_arrays(cls, arrays: list[np.ndarray]) -> Trie:
         """The trie that :meth:`arrays` came from."""
-        trie, pairs = cls([]), list(zip(arrays[::2], arrays[1::2]))
+        trie, (trie.likely, *rest) = cls([]), arrays
+        pairs = list(zip(rest[::2], rest[1::2]))
         trie.grams, trie.contexts = pairs[:len(pairs) // 2], pairs[len(pairs) // 2:]
         return trie
 
     def arrays(self) -> list[np.ndarray]:
-        return [array for pair in (*self.grams, *self.contexts) for array in pair]
+        return [self.likely, *(array for pair in (*self.grams, *self.contexts) for array in pair)]
 
     def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]]):
         """``grams``: sorted keys and counts, for one byte, two bytes, and so on."""
-        self.grams, self.contexts = grams, []
+        self.grams, self.contexts, self.likely = grams, [], np.zeros(0)
         for length, (key, count) in enumerate(grams, 1):
             starts = np.flatnonzero(np.r_[True, key[1:] >> 8 != key[:-1] >> 8]) if len(key) else np.zeros(0, int)
             add = lambda x: np.add.reduceat(x, starts) if len(key) else x
             shorter = self._find(*grams[length - 2], key & ((1 << 8 * (length - 1)) - 1))[1] if length > 1 else count * 0
             self.contexts.append((key[starts] >> 8, np.stack([add(count), add(np.ones_like(count)), add(shorter)])))
+            if length == len(grams):  # nothing is ruled out in the longest contexts, so what was seen there has one score
+                total = np.repeat(self.contexts[-1][1][0], np.diff(starts, append=len(key)))
+                self.likely = np.log10((2 * count - 1) / (2 * total))
 
     @staticmethod
     def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each wanted key is there, and its values (0 if not)."""
         if not len(keys):
-            return np.zeros(len(wanted), bool), np.zeros((*values.shape[:-1], len(wanted)), np.int64)
+            return np.zeros(len(wanted), bool), np.zeros((*values.shape[:-1], len(wanted)), values.dtype)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         there = keys[at] == wanted
         return there, values[..., at] * there
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each gram's last byte after the others."""
-        out, left = np.zeros(len(grams)), np.arange(len(grams))
-        ruled_out = np.zeros((2, len(grams)), np.int64)  # for those left: occurrences in this context, and symbols
+        seen, out = self._find(self.grams[-1][0], self.likely, grams)
+        left = np.flatnonzero(~seen)
+        ruled_out = np.zeros((2, len(left)), np.int64)  # for those left: occurrences in this context, and symbols
         for order in range(len(self.grams) - 1, -1, -1):
             gram = grams[left] & ((1 << 8 * (order + 1)) - 1)
             found, n = self._find(*self.grams[order], gram)
@@ -258,13 +275,11 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
         keys, counts, *others = shared.load()
         trie = Trie.of_arrays(others) if whole else None
         for batch in (batch.slice(at, 512) for batch in batches for at in range(0, len(batch), 512)):
-            texts = [(x.as_py() or b"").lower() for x in batch.column(len(rest)).cast(pa.binary())]
-            split = [text.split() for text in texts]
-            numbers: dict[bytes, int] = {}
-            each = np.array([numbers.setdefault(w, len(numbers)) for ws in split for w in ws], np.int64)
-            hashes = word_keys(numbers)
+            lower = lowered(batch.column(len(rest)))
+            texts = lower.cast(pa.binary()).to_pylist()
+            doc, each, words = split_words(lower)
+            hashes = word_keys(words)
             there, count = Trie._find(keys, counts, hashes)
-            doc = np.repeat(np.arange(len(texts)), [len(ws) for ws in split])
             sure = there | all_sent
             base = np.where(sure, np.log10(count + 0.5) - norm, 0.0)
             n = np.bincount(doc, minlength=len(texts)) + 1
@@ -275,10 +290,10 @@ def score(docs: DataFrame, model: tuple[Trie, DataFrame, dict[str, int]], words:
                 rare[doc[i]].append(int(hashes[each[i]]))
             total, left = np.zeros(len(texts)), [[] for _ in texts]
             for chunk, starts, grams in segments(texts):
-                order = np.sort((grams << np.uint64(16)) | np.arange(len(grams), dtype=np.uint64))
-                ordered = (order >> np.uint64(16)).view(np.int64)
+                at = np.argsort(grams)
+                ordered = grams[at].view(np.int64)
                 fresh = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-                value, at, times = np.empty(len(grams)), (order & np.uint64(0xFFFF)).view(np.int64), np.diff(fresh, append=len(grams))
+                value, times = np.empty(len(grams)), np.diff(fresh, append=len(grams))
                 if trie:
                     value[at] = np.repeat(trie.log10(ordered[fresh]), times)
                 else:
