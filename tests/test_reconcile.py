@@ -34,3 +34,20 @@ def test_ranges_that_agree_are_not_written(spark):
     before = files()
     R.repair_copy(spark.createDataFrame([*rows[:1500], (1500, "new", None), *rows[1501:]], SCHEMA), table, width=1000)
     assert {f["_range"] for f in before - files()} == {1}
+
+
+def test_a_copy_of_many_ranges_is_listed_by_few_tasks(spark):
+    context = spark.sparkContext
+    few = 4 * context.defaultParallelism
+    df = spark.createDataFrame([(i * 10, f"v{i}", None) for i in range(few + 20)], SCHEMA)
+    table = f"{fresh_database(spark, 'repair')}.copy"
+    context.setJobGroup(table, "save and repair")
+    try:
+        R.save_in_ranges(df, table, width=10)
+        assert R.repair_copy(df, table, width=10).collect() == []
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(table) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= few
