@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tidemark.loads import reconcile as R
-from tidemark.session import fresh_database
+from tidemark.session import fresh_database, session_conf
 
 SCHEMA = "id long, value string, note string"
 
@@ -36,15 +36,16 @@ def test_ranges_that_agree_are_not_written(spark):
     assert {f["_range"] for f in before - files()} == {1}
 
 
-def test_a_copy_of_many_ranges_is_listed_by_few_tasks(spark):
+def test_a_copy_of_many_ranges_is_listed_and_read_by_few_tasks(spark):
     context = spark.sparkContext
     few = 4 * context.defaultParallelism
     df = spark.createDataFrame([(i * 10, f"v{i}", None) for i in range(few + 20)], SCHEMA)
     table = f"{fresh_database(spark, 'repair')}.copy"
     context.setJobGroup(table, "save and repair")
     try:
-        R.save_in_ranges(df, table, width=10)
-        assert R.repair_copy(df, table, width=10).collect() == []
+        with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            R.save_in_ranges(df, table, width=10)
+            assert R.repair_copy(df, table, width=10).collect() == []
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
         context.setLocalProperty("spark.job.description", None)
