@@ -71,3 +71,37 @@ def test_long_and_short_values_are_shared_only_with_themselves(spark):
                                  "id long, value string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     got = sorted(map(tuple, shared_periods(held, "id", "value").collect()))
     assert got == [("", T(2024, 1, 1), T(2024, 1, 2), 2, 2), (long, T(2024, 1, 3), T(2024, 1, 5), 2, 2)]
+
+
+def test_values_with_few_and_many_spans_are_shared_alike(spark):
+    random = np.random.default_rng(5)
+    held = []  # each holder has one value after the other, sometimes the same again, sometimes none for a while
+    for holder in range(12):
+        hour = 0
+        while hour < 60:
+            until = hour + int(random.integers(1, 9))
+            value = random.choice(["a", "a", "b", "c" * 20, f"of {holder}", ""])
+            held.append((holder, str(value), START + dt.timedelta(hours=hour), START + dt.timedelta(hours=until) if until < 60 else None))
+            hour = until + int(random.choice([0, 0, 3]))
+    held += [(1, None, START, None), (50, "a", START, START)]
+    spans = spark.createDataFrame(held, "id long, value string, valid_from timestamp_ntz, valid_to timestamp_ntz").cache()
+
+    expected = []
+    for value in {v for _, v, _, _ in held if v is not None}:
+        mine = [(i, f, t or T.max) for i, v, f, t in held if v == value and (t is None or t > f)]
+        moments, since = sorted({m for _, f, t in mine for m in (f, t)}), None
+        for m in moments:
+            there = {i for i, f, t in mine if f <= m < t}
+            if len(there) >= 2:
+                since, ids, most = (since or m), (ids if since else set()) | there, max(most if since else 0, len(there))
+            elif since:
+                expected.append((value, since, m if m < T.max else None, len(ids), most))
+                since = None
+    found = lambda df, whole: sorted(map(str, map(tuple, shared_periods(df, "id", "value", whole=whole).collect())))
+    for whole in (1_000_000, 40, 0):
+        assert found(spans, whole) == sorted(map(str, expected))
+    some_unknown = spans.withColumn("id", F.when(F.col("id") != 3, F.col("id")))
+    assert found(some_unknown, 1_000_000) == found(some_unknown, 0)
+    # The spans of all values are moved between tasks once.
+    plan = shared_periods(spans, "id", "value")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

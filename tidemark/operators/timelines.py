shared_value_periods: put the spans of most values in order at once

Symptom: Finding shared periods reads every span about eight times and moves its rows 25 times between tasks.
Evidence: Each value was cut by the hour so that a very common one never fills a task. But nearly every hour of a value holds one span, so the totals per hour were as many rows as the spans, and they were moved and joined again for each running value.
Fix: Values with up to 50,000 spans are now put in order whole: their spans are moved once, and all running values are taken there. More common values are still cut by the hour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2426 -> 1044 s, shuffle 9.93 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.15 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 1275 -> 676 MB; at 6 GB of input CPU 10836 -> 4319 s, shuffle 54.04 -> 18.89 GB, spill 0.00 -> 0.00 GB, read 20.97 -> 12.99 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 908 -> 738 MB; with hot keys, at 1 GB of input CPU 2423 -> 958 s, shuffle 9.56 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.08 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 1275 -> 805 MB.

@@ -17,6 +17,8 @@ from tidemark.functions.time import ntz_micros
 from tidemark.session import saved
 
 _HOUR = 3_600_000_000
+#: A key with up to so many spans of time is put in order by one task, in far less memory than a task has anyway.
+WHOLE = 50_000
 
 
 def _hour_of(time: str) -> Column:
@@ -24,15 +26,21 @@ def _hour_of(time: str) -> Column:
 
 
 def running(events: DataFrame, keys: Sequence[str], time: str, name: str, value: Column, how: str = "max",
-            ties: Sequence[Column | str] = (), inclusive: bool = True) -> DataFrame:
+            ties: Sequence[Column | str] = (), inclusive: bool = True, whole: bool = False) -> DataFrame:
     """Add ``name``: the ``max`` or ``sum`` of ``value`` over the events of the same keys up to each one.
 
     Events are in order of ``time`` (a wall-clock timestamp, null first), then
     ``ties``. Without ``inclusive`` an event's own value does not count. The keys
     must not be null. Null values are passed over; before the first value the result is null.
     Events already dealt out by the keys and an ``_hour`` of :func:`_hour_of` are not moved again.
+
+    ``whole`` says that no key has many events. Each key is then put in order in one piece, which is
+    cheaper, and with ``inclusive`` events of the same time count together.
     """
     total = {"max": F.max, "sum": F.sum}[how]
+    if whole:
+        order = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_first(), *ties)
+        return events.withColumn(name, total(value).over(order if inclusive else order.rowsBetween(Window.unboundedPreceding, -1)))
     hour = F.col("_hour") if "_hour" in events.columns else _hour_of(time)
     cut = events.withColumns({"_hour": hour, "_value": value})
     earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +112,8 @@ def sessions(events: DataFrame, key: str, time: str, gap: str = "30 minutes") ->
     return join_sessions(moments.select(key, F.col(time).alias("session_start"), F.col(time).alias("session_end"), "changes"), key, gap)
 
 
-def shared_periods(held: DataFrame, holder: str, value: str, start: str = "valid_from", end: str = "valid_to") -> DataFrame:
+def shared_periods(held: DataFrame, holder: str, value: str, start: str = "valid_from", end: str = "valid_to",
+                   whole: int = WHOLE) -> DataFrame:
     """The longest unbroken periods in which at least two holders have the same value at every moment.
 
     ``held`` says from when up to when (excluded; NULL: without end) a holder has a
@@ -113,7 +122,7 @@ def shared_periods(held: DataFrame, holder: str, value: str, start: str = "valid
 
     Arrivals and departures are added up along the time of each value, so no two
     holders are ever paired. A holder is counted in the period it arrives in,
-    unless it has been there since the period began.
+    unless it has been there since the period began. Values with more than ``whole`` spans are cut by the hour.
     """
     # Short values stand for themselves, longer ones are told apart by 16 bytes.
     text = F.col("_value").cast("string")
@@ -121,13 +130,46 @@ def shared_periods(held: DataFrame, holder: str, value: str, start: str = "valid
     spans = saved(held.where(F.col(value).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))).select(
         F.col(value).alias("_value"), F.col(holder).alias("_holder"), F.col(start).alias("_at"), F.col(end).alias("_end")), "held")
     spans = spans.withColumn("_v", short_key)
-    common = (spans.groupBy("_v").agg(F.min("_holder").alias("_one"), F.max("_holder").alias("_other"), F.first("_value").alias("_value"))
-                   .where("_one <> _other").select("_v", "_value"))
+    common = (spans.groupBy("_v").agg(F.min("_holder").alias("_one"), F.max("_holder").alias("_other"), F.first("_value").alias("_value"),
+                                      F.count(F.lit(1)).alias("_spans"))
+                   .where("_one <> _other").select("_v", "_value", "_spans"))
     common = saved(common, "common")
-    spans = saved(spans.drop("_value").join(common.select("_v"), "_v", "left_semi"), "spans")
-
-    last_end = F.coalesce("_end", F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'"))
-    stays = (spans.select("_v", "_holder", "_at", last_end.alias("_until"), _hour_of("_at").alias("_hour"))
+    spans = spans.drop("_value").withColumn("_until", F.coalesce("_end", F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'")))
+    few, many = (common.where(which).select("_v") for which in (F.col("_spans") <= whole, F.col("_spans") > whole))
+    periods = _periods_of_whole_values(spans.join(few, "_v", "left_semi"))
+    if not many.isEmpty():
+        periods = periods.unionByName(_periods_by_hour(saved(spans.join(many, "_v", "left_semi"), "spans")))
+    return periods.join(common, "_v").select(F.col("_value").alias(value), F.col("_from").alias("shared_from"), "shared_to", "ids", "most_at_once")
+
+
+def _opened() -> Column:
+    return F.when((F.col("_n") >= 2) & (F.col("_n_before") < 2), F.col("_at"))
+
+
+def _newcomer() -> Column:
+    """Whether an arrival's holder has not been in the period before."""
+    return (F.col("_at") > F.col("_from")) & (F.col("_left_before").isNull() | (F.col("_left_before") <= F.col("_from")))
+
+
+def _periods_of_whole_values(spans: DataFrame) -> DataFrame:
+    """(_v, _from, shared_to, ids, most_at_once) of values with few spans each, which are moved only once."""
+    arrivals = running(spans.repartition("_v"), ["_v", "_holder"], "_at", "_left_before", F.col("_until"), inclusive=False, whole=True)
+    # Like spans cut by the hour, those without a holder count as present but never as newcomers.
+    left = F.when(F.col("_holder").isNull(), F.col("_until")).otherwise(F.col("_left_before")).alias("_left_before")
+    steps = (arrivals.select("_v", left, F.stack(F.lit(2), F.col("_at"), F.lit(1), F.col("_end"), F.lit(-1)).alias("_at", "_step"))
+                     .where("_step = 1 OR _at IS NOT NULL"))
+    counted = (running(steps, ["_v"], "_at", "_n", F.col("_step"), how="sum", whole=True)
+               .withColumn("_n_before", F.col("_n") - F.sum("_step").over(Window.partitionBy("_v", "_at"))).where("_n >= 2 OR _n_before >= 2"))
+    periods = running(counted, ["_v"], "_at", "_from", _opened(), whole=True)
+    new = F.count(F.when((F.col("_step") == 1) & (F.col("_n") >= 2) & _newcomer(), 1))
+    return periods.groupBy("_v", "_from").agg(
+        F.max(F.when(F.col("_n") < 2, F.col("_at"))).alias("shared_to"), F.max("_n").alias("most_at_once"),
+        (F.max(F.when(F.col("_at") == F.col("_from"), F.col("_n"))) + new).alias("ids"))
+
+
+def _periods_by_hour(spans: DataFrame) -> DataFrame:
+    """The same as :func:`_periods_of_whole_values`, for values with any number of spans."""
+    stays = (spans.select("_v", "_holder", "_at", "_until", _hour_of("_at").alias("_hour"))
                   .repartition("_v", "_holder", "_hour")
                   .groupBy("_v", "_holder", "_hour", "_at").agg(F.max("_until").alias("_until")))
     arrivals = running(stays, ["_v", "_holder"], "_at", "_left_before", F.col("_until"), inclusive=False).select("_v", "_at", "_left_before")
@@ -137,14 +179,11 @@ def shared_periods(held: DataFrame, holder: str, value: str, start: str = "valid
                   .groupBy("_v", "_hour", "_at").agg(F.sum("_step").alias("_step")))
     counted = saved(running(steps, ["_v"], "_at", "_n", F.col("_step"), how="sum").drop("_hour")
                     .select("_v", "_at", "_n", (F.col("_n") - F.col("_step")).alias("_n_before")).where("_n >= 2 OR _n_before >= 2"), "counted")
-    opened = F.when((F.col("_n") >= 2) & (F.col("_n_before") < 2), F.col("_at"))
-    periods = running(counted, ["_v"], "_at", "_from", opened)
-    joined = periods.where("_n >= 2").select("_v", "_at", "_from").join(arrivals, ["_v", "_at"]).where(
-        (F.col("_at") > F.col("_from")) & (F.col("_left_before").isNull() | (F.col("_left_before") <= F.col("_from"))))
+    periods = running(counted, ["_v"], "_at", "_from", _opened())
+    joined = periods.where("_n >= 2").select("_v", "_at", "_from").join(arrivals, ["_v", "_at"]).where(_newcomer())
     newcomers = joined.groupBy("_v", "_from").agg(F.count(F.lit(1)).alias("_new"))
     return (periods.groupBy("_v", "_from")
                    .agg(F.max(F.when(F.col("_n") < 2, F.col("_at"))).alias("shared_to"), F.max("_n").alias("most_at_once"),
                         F.max(F.when(F.col("_at") == F.col("_from"), F.col("_n"))).alias("_at_first"))
-                   .join(newcomers, ["_v", "_from"], "left").join(common, "_v")
-                   .select(F.col("_value").alias(value), F.col("_from").alias("shared_from"), "shared_to",
-                           (F.col("_at_first") + F.coalesce("_new", F.lit(0))).alias("ids"), "most_at_once"))
+                   .join(newcomers, ["_v", "_from"], "left")
+                   .select("_v", "_from", "shared_to", "most_at_once", (F.col("_at_first") + F.coalesce("_new", F.lit(0))).alias("ids")))
