@@ -213,3 +213,24 @@ def test_matches_equal_brute_force_across_restarts_whichever_stream_is_ahead(spa
                              {"changed_at": "at", "new_value": "value"})
         got = S.matches(spark, out, StructType.fromDDL(result)).collect()
         assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr), ahead
+
+
+def test_changes_far_ahead_of_all_inserts_are_read_once_and_not_moved(spark):
+    schema = StructType.fromDDL("id long, value string, at timestamp_ntz")
+    feeds = [fresh_dir(spark, "feed") for _ in range(2)]
+    out, ckpt, ahead = fresh_dir(spark, "matches"), fresh_dir(spark, "ckpt"), 5000
+    spark.createDataFrame([(i, "row", T0) for i in range(9)], schema).write.parquet(feeds[0])
+    spark.createDataFrame([(i % 9, "change", T0 + dt.timedelta(days=30, minutes=i)) for i in range(ahead)], schema).write.parquet(feeds[1])
+    jvm, store = spark._jvm, spark.sparkContext._jsc.sc().statusStore()
+    none, quantiles = jvm.java.util.ArrayList(), spark.sparkContext._gateway.new_array(jvm.double, 0)
+
+    def stages():
+        listed = store.stageList(none, False, False, quantiles, none)
+        return {s.stageId(): s for s in map(listed.apply, range(listed.size()))}
+
+    before = stages()
+    S.stream_matches(*[S.read_feed(spark, f, schema) for f in feeds], out, ckpt, "id", "at", {"changed_at": "at"})
+    new = [s for n, s in stages().items() if n not in before]
+    assert S.matches(spark, out, StructType.fromDDL("id long, value string, at timestamp_ntz, changed_at timestamp_ntz")).count() == 9
+    assert ahead <= sum(s.inputRecords() for s in new) < 2 * ahead
+    assert sum(s.shuffleWriteRecords() for s in new) < ahead

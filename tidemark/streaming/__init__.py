@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -223,14 +224,27 @@ def stream_matches(first: DataFrame, second: DataFrame, path: str, checkpoint: s
             held = batch.sparkSession.read.schema(rows.schema).parquet(f"{path}/waiting/micro_batch={batch_id - 1}")
             rows = rows.unionByName(held.withColumn("_new", F.lit(False)))
         # Time is cut into pieces as long as the span, so a row's span lies in its own piece and the next.
-        rows = rows.withColumn("_piece", F.col("_at") - F.pmod("_at", F.lit(span)))
+        # The rows are read several times. They are kept on disk, as many may be waiting.
+        rows = rows.withColumn("_piece", F.col("_at") - F.pmod("_at", F.lit(span))).persist(StorageLevel.DISK_ONLY)
+        try:
+            match(rows, batch.columns, batch_id)
+        finally:
+            rows.unpersist()
+        kept.append(f"{path}/waiting/micro_batch={batch_id}")
+        if len(kept) > 2:
+            HadoopFS(spark, path).delete(kept.pop(0))
+
+    def match(rows: DataFrame, columns: Sequence[str], batch_id: int) -> None:
         left, right = rows.where("_row IS NOT NULL").drop("_next"), rows.where("_next IS NOT NULL").drop("_row", "_followed")
-        ends = rows.agg(*[F.max(F.when(F.col(c).isNotNull(), F.col("_at"))) for c in ("_row", "_next")]).first()
+        at_first, at_second = (F.when(F.col(c).isNotNull(), F.col("_at")) for c in ("_row", "_next"))
+        oldest, *ends = rows.agg(F.min(at_first), F.max(at_first), F.max(at_second)).first()
         # Nothing older than this is still to come.
         from_first, from_second = (F.lit(None if end is None else end - slack).cast("long") for end in ends)
+        # One stream may be far ahead of the other. Only these can follow a row that is here already.
+        near_enough = right.where(F.col("_at").between(F.lit(oldest), F.lit(None if oldest is None else ends[0] + span)))
 
         # A row is followed if the last follower in its piece or the first one in the next is in its span.
-        near = (right.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(span))))
+        near = (near_enough.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(span))))
                      .groupBy("_key", (F.col("_piece") - F.col("_back")).alias("_piece"))
                      .agg(F.max(F.when(F.col("_back") == 0, F.col("_at"))).alias("_last"),
                           F.min(F.when(F.col("_back") > 0, F.col("_at"))).alias("_first")))
@@ -241,7 +255,7 @@ def stream_matches(first: DataFrame, second: DataFrame, path: str, checkpoint: s
                       .drop("_last", "_first").persist())
         try:
             pairs = (marked.where("_followed").withColumn("_piece", F.explode(F.array("_piece", F.col("_piece") + span)))
-                           .join(right.select("_key", "_piece", "_next", F.col("_at").alias("_then"), F.col("_new").alias("_new_next")),
+                           .join(near_enough.select("_key", "_piece", "_next", F.col("_at").alias("_then"), F.col("_new").alias("_new_next")),
                                  ["_key", "_piece"])
                            .where((F.col("_new") | F.col("_new_next")) & F.col("_then").between(F.col("_at"), F.col("_at") + span)))
             alone = marked.where("_over AND NOT _followed")
@@ -250,13 +264,10 @@ def stream_matches(first: DataFrame, second: DataFrame, path: str, checkpoint: s
             waiting = marked.where(~F.col("_over") | (F.col("_at") >= from_first) | from_first.isNull()).withColumns(
                 {"_key": F.when(~F.col("_over"), F.col("_key")), "_followed": F.col("_followed") | F.col("_over")})
             recent = right.where(F.coalesce(F.col("_at") >= F.least(from_first, from_second), F.lit(True)) | from_first.isNull())
-            keep(waiting.unionByName(recent, allowMissingColumns=True).select(*batch.columns, F.coalesce("_followed", F.lit(False)).alias("_followed")),
+            keep(waiting.unionByName(recent, allowMissingColumns=True).select(*columns, F.coalesce("_followed", F.lit(False)).alias("_followed")),
                  batch_id)
         finally:
             marked.unpersist()
-        kept.append(f"{path}/waiting/micro_batch={batch_id}")
-        if len(kept) > 2:
-            HadoopFS(spark, path).delete(kept.pop(0))
 
     both = starts.unionByName(followers, allowMissingColumns=True)
     _run(both, both.writeStream.foreachBatch(apply), checkpoint)
